@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.functions.ordering import global_rank, top_k
+from almanac.functions.rows import single_row
 from almanac.functions.timeutil import TimeLike, cutoff, to_datetime, ts_lit
 
 SYSTEM_ID = "SYSTEM"
@@ -46,19 +47,24 @@ def in_window(log: DataFrame, as_of: TimeLike, days: int) -> Column:
     """Predicate of a trailing window: ``timestamp >= as_of - days``, no upper bound.
 
     Rows stamped after ``as_of`` (skewed clocks) stay in.  When the log is
-    stored partitioned by ``log_date``, the same bound is stated on the
-    partition column so whole days are pruned before any file is opened.
+    stored partitioned by ``log_month``, the same bound is stated on the
+    partition column so whole months are pruned before any file is opened.
     """
     start = cutoff(as_of, days)
     pred = F.col("timestamp") >= ts_lit(start)
-    if "log_date" in log.columns:
-        pred = pred & (F.col("log_date") >= F.lit(start.date()))
+    if "log_month" in log.columns:
+        pred = pred & (F.col("log_month") >= F.lit(start.strftime("%Y-%m")))
     return pred
 
 
+def log_columns(log: DataFrame) -> list[str]:
+    """The log's own columns, without storage partition columns."""
+    return [c for c in log.columns if c not in ("log_month", "batch")]
+
+
 def log_window(log: DataFrame, as_of: TimeLike, days: int = 1) -> DataFrame:
     """Log rows of the trailing window, ranked newest first (ties by id descending)."""
-    rows = log.filter(in_window(log, as_of, days)).select(*[c for c in log.columns if c != "log_date"])
+    rows = log.filter(in_window(log, as_of, days)).select(*log_columns(log))
     return global_rank(rows, [F.col("timestamp").desc(), F.col("id").desc()], "newest_rank")
 
 
@@ -154,21 +160,17 @@ def _row_count(df: DataFrame | None) -> Column:
 
 def table_counts(metadata: DataFrame | None, values: DataFrame | None) -> DataFrame:
     """Row counts of the metadata and values tables; a missing table counts 0."""
-    spark = (metadata if metadata is not None else values)
+    present = metadata if metadata is not None else values
+    if present is None:
+        raise ValueError("table_counts needs at least one table to get a session from")
+    spark = present.sparkSession
     parts = []
     for name, df in (("metadata_rows", metadata), ("values_rows", values)):
         if df is None:
-            parts.append(None)
+            parts.append(spark.range(1).select(F.lit(0).cast("bigint").alias(name)))
         else:
             parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias(name)))
-    if spark is None:
-        raise ValueError("table_counts needs at least one table to get a session from")
-    session = spark.sparkSession
-    one = session.range(1).select()
-    out = one
-    for name, part in zip(("metadata_rows", "values_rows"), parts):
-        out = out.crossJoin(part) if part is not None else out.withColumn(name, F.lit(0).cast("bigint"))
-    return out.select("metadata_rows", "values_rows")
+    return single_row(parts)
 
 
 def frequency_distribution(metadata: DataFrame) -> DataFrame:
@@ -252,8 +254,8 @@ def error_analysis(log: DataFrame, as_of: TimeLike, days: int = 1, k: int = 10)
     msgs = _as_array(top_errors(log, as_of, days, k), "message", "error_count", k, _MSG_COUNT)
     series = _as_array(top_error_series(log, as_of, days, k), "series_id", "error_count", k,
                        _SERIES_COUNT)
-    return (summary.crossJoin(msgs.withColumnRenamed("a", "top_errors"))
-            .crossJoin(series.withColumnRenamed("a", "top_error_series")))
+    return single_row([summary, msgs.withColumnRenamed("a", "top_errors"),
+                       series.withColumnRenamed("a", "top_error_series")])
 
 
 def error_alert(log: DataFrame, as_of: TimeLike, threshold: int = DEFAULT_ALERT_THRESHOLD,
@@ -290,7 +292,7 @@ def series_stats(metadata: DataFrame | None, values: DataFrame | None,
                              .alias("frequencies"))
     else:
         freqs = counts.sparkSession.range(1).select(F.array().cast(freq_type).alias("frequencies"))
-    return counts.crossJoin(last).crossJoin(freqs)
+    return single_row([counts, last, freqs])
 
 
 def table_integrity_audit(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
