@@ -63,32 +63,37 @@ def _fields(line: Column) -> Column:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``lines`` (data lines) and ``payload_ok`` to rows with a ``payload``.
+    """Add ``lines`` (data lines), ``payload_error`` and ``payload_ok`` to rows with a ``payload``.
 
     The first non-blank line is the header whatever it says.  A payload
     fails when it has no data line, when its header has one field, or when
     any data line has more fields than the header; ``payload_error`` says
-    which.
+    which.  Lambdas only see their own line, so a payload is split once and
+    each line once, whatever its length.
     """
-    lines = _split_lines(F.col("payload"))
-    header_fields = F.size(_fields(F.element_at(F.col("_all"), 1)))
-    data = F.slice(F.col("_all"), 2, F.greatest(F.size(F.col("_all")) - 1, F.lit(1)))
-    return (payloads.withColumn("_all", lines)
-            .withColumn("lines", F.when(F.size("_all") > 1, data).otherwise(F.array().cast("array<string>")))
-            .withColumn("_hdr", header_fields)
+    widths = F.transform("lines", lambda ln: F.size(_fields(ln)))
+    return (payloads.withColumn("_all", _split_lines(F.col("payload")))
+            .withColumn("lines", F.when(F.size("_all") > 1, F.slice("_all", 2, F.size("_all")))
+                        .otherwise(F.array().cast("array<string>")))
+            .withColumn("_hdr", F.size(_fields(F.element_at("_all", 1))))
+            .withColumn("_widest", F.array_max(widths))
             .withColumn("payload_error",
                         F.when(F.size("lines") == 0, F.lit("no observations in payload"))
                         .when(F.col("_hdr") <= 1, F.lit("payload has a single column"))
-                        .when(F.exists("lines", lambda ln: F.size(_fields(ln)) > F.col("_hdr")),
+                        .when(F.col("_widest") > F.col("_hdr"),
                               F.lit("payload line has more fields than its header")))
             .withColumn("payload_ok", F.col("payload_error").isNull())
-            .drop("_all", "_hdr"))
+            .drop("_all", "_hdr", "_widest"))
 
 
 def explode_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per data line of the payloads that parsed: line_no, date_text, value_text."""
-    rows = parsed.filter(F.col("payload_ok")).select(
-        *keep, F.posexplode("lines").alias("_i", "_line"))
+    """One row per data line of the payloads that parsed: line_no, date_text, value_text.
+
+    A failed payload contributes an empty array instead of being filtered
+    out, so the parse is not repeated inside a pushed-down filter.
+    """
+    good = F.when(F.col("payload_ok"), F.col("lines")).otherwise(F.array().cast("array<string>"))
+    rows = parsed.select(*keep, F.posexplode(good).alias("_i", "_line"))
     fields = _fields(F.col("_line"))
     return rows.select(
         *keep, (F.col("_i") + 1).cast("int").alias("line_no"),
@@ -105,13 +110,13 @@ def coerce_value(text: Column) -> tuple[Column, Column]:
     """(value, kept) of a value text: missing tokens give NULL and are kept; numbers parse."""
     missing = text.isNull() | text.isin(MISSING_TOKENS)
     number = text.rlike(NUMBER_PATTERN)
-    value = F.when(~missing & number, F.try_cast(text, "double"))
+    value = F.when(~missing & number, text.try_cast("double"))
     return value, missing | number
 
 
 def parse_date(text: Column) -> Column:
     """A valid yyyy-MM-dd calendar date, else NULL."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def coerce_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.operators import monitor as M
 from almanac.plans.settings import STORE_CLOCK
@@ -95,3 +96,57 @@ def series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.series_stats(read_table(spark, tables_dir, "series_metadata"),
                           read_table(spark, tables_dir, "series_values"),
                           _log(spark, tables_dir))
+
+
+def table_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence, missing required columns and size of each store table in the folder."""
+    from almanac.sources.tables import table_path
+    import os
+
+    tables = {}
+    for name in M.REQUIRED_COLUMNS:
+        path = table_path(tables_dir, name)
+        tables[name] = spark.read.parquet(path) if os.path.exists(path) else None
+    return M.table_integrity_audit(spark, tables)
+
+
+def error_alert(spark: SparkSession, tables_dir: str,
+                threshold: int = M.DEFAULT_ALERT_THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """The alert row of the last day, written when raised; no row below the threshold."""
+    from almanac.sources.workspace import new_folder
+
+    alert = M.error_alert(_log(spark, tables_dir), STORE_CLOCK, threshold).checkpoint(eager=True)
+    if not alert.isEmpty():
+        alert.write.mode("errorifexists").parquet(out_dir or new_folder(spark, "error_alert"))
+    return alert
+
+
+def daily_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily report rows at the store clock, written partitioned by report_date."""
+    from almanac.operators.report import daily_report as report
+    from almanac.sources.workspace import new_folder
+
+    rows = report(read_table(spark, tables_dir, "series_metadata"),
+                  read_table(spark, tables_dir, "series_values"), _log(spark, tables_dir), STORE_CLOCK)
+    out = out_dir or new_folder(spark, "daily_report")
+    rows.write.mode("errorifexists").partitionBy("report_date").parquet(out)
+    return spark.read.parquet(out).select("report_date", "section", "rank", "label", "value")
+
+
+def daily_report_backfill(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Log-based report sections for every day from the log's second day to the store clock."""
+    import datetime as dt
+
+    from almanac.functions.timeutil import to_datetime
+    from almanac.operators.report import report_backfill
+    from almanac.sources.workspace import new_folder
+
+    log = _log(spark, tables_dir)
+    first = log.agg(F.min("timestamp")).first()[0]
+    last_day = to_datetime(STORE_CLOCK).date()
+    first_day = (first.date() if first is not None else last_day) + dt.timedelta(days=1)
+    rows = report_backfill(log, min(first_day, last_day), last_day)
+    out = out_dir or new_folder(spark, "daily_report_backfill")
+    rows.write.mode("errorifexists").partitionBy("report_date").parquet(out)
+    return spark.read.parquet(out).select("report_date", "section", "rank", "label", "value")
