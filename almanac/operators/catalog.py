@@ -191,3 +191,20 @@ def crawl_progress(graph: CrawlGraph, walk: DataFrame, catalog: DataFrame) -> Da
     subs = graph.subcategory_links.join(processed, "src").agg(
         F.count(F.lit(1)).cast("bigint").alias("subcategory_links"))
     return single_row([done, pending, links, distinct, subs])
+
+
+def progress_snapshots(graph: CrawlGraph, walk: DataFrame, catalog: DataFrame,
+                       every: int = 10) -> DataFrame:
+    """Incremental progress snapshots, one per ``every`` visited pages.
+
+    Each catalog row is tagged ``visited_pages``: the first multiple of
+    ``every`` at or after the number of pages visited when it was first
+    seen.  The snapshot after N pages is every row tagged N or less, so the
+    snapshots are written once each instead of rewriting the catalog.
+    """
+    visited = walk.filter(F.col("processed")).select(F.col("url").alias("source_category"),
+                                                     "visit_rank")
+    ordered = global_rank(visited, [F.col("visit_rank").asc()], "page_no")
+    tag = (F.ceil(F.col("page_no") / F.lit(every)) * F.lit(every)).cast("bigint")
+    return (catalog.join(ordered.select("source_category", "page_no"), "source_category")
+            .withColumn("visited_pages", tag).drop("page_no"))
