@@ -199,10 +199,12 @@ class RefreshInputs:
     run: I.RunPages
 
 
-def _refresh_inputs(spark, tables_dir, metadata: DataFrame, limit: int = 0) -> RefreshInputs:
+def _refresh_inputs(spark, tables_dir, metadata: DataFrame, limit: int = 0,
+                    scanned: DataFrame | None = None) -> RefreshInputs:
     ids = R.considered_ids(metadata, _t(spark, tables_dir, "catalog_snapshot"), limit)
     labelled = R.due_check(ids, metadata, SETTINGS.as_of)
-    return RefreshInputs(labelled=labelled, run=I.RunPages.parse(_scan(spark, tables_dir)))
+    pages = scanned if scanned is not None else _scan(spark, tables_dir)
+    return RefreshInputs(labelled=labelled, run=I.RunPages.parse(pages))
 
 
 def change_detect(spark, tables_dir):
@@ -223,10 +225,14 @@ def series_assemble(spark, tables_dir):
 
 
 def refresh_result(spark, tables_dir, metadata: DataFrame | None = None,
-                   limit: int = 0) -> I.RunResult:
-    """Outcomes and stored rows of the latest refresh run over the given tables."""
+                   limit: int = 0, scanned: DataFrame | None = None) -> I.RunResult:
+    """Outcomes and stored rows of the latest refresh run over the given tables.
+
+    ``scanned`` replaces the run's landed-page scan, e.g. with the pages a
+    stream has delivered so far.
+    """
     meta = metadata if metadata is not None else _t(spark, tables_dir, "series_metadata")
-    inp = _refresh_inputs(spark, tables_dir, meta, limit)
+    inp = _refresh_inputs(spark, tables_dir, meta, limit, scanned)
     site = SETTINGS.site
     res = I.refresh_run(inp.labelled, meta, inp.run, SETTINGS.as_of, site.series_page_fmt,
                         site.series_csv_fmt, SETTINGS.publisher)
