@@ -154,16 +154,12 @@ def last_success(log: DataFrame) -> DataFrame:
         F.date_trunc("second", F.max("timestamp")).cast("timestamp_ntz").alias("last_success"))
 
 
-def _row_count(df: DataFrame | None) -> Column:
-    return F.lit(0).cast("bigint") if df is None else F.count(F.lit(1)).cast("bigint")
-
-
-def table_counts(metadata: DataFrame | None, values: DataFrame | None) -> DataFrame:
+def table_counts(metadata: DataFrame | None, values: DataFrame | None, spark=None) -> DataFrame:
     """Row counts of the metadata and values tables; a missing table counts 0."""
     present = metadata if metadata is not None else values
-    if present is None:
-        raise ValueError("table_counts needs at least one table to get a session from")
-    spark = present.sparkSession
+    if present is None and spark is None:
+        raise ValueError("table_counts needs a table or a session")
+    spark = spark or present.sparkSession
     parts = []
     for name, df in (("metadata_rows", metadata), ("values_rows", values)):
         if df is None:
@@ -273,7 +269,7 @@ def error_alert(log: DataFrame, as_of: TimeLike, threshold: int = DEFAULT_ALERT_
 def series_stats(metadata: DataFrame | None, values: DataFrame | None,
                  log: DataFrame | None) -> DataFrame:
     """Store summary: row counts, latest success and the frequency mix as an array."""
-    counts = table_counts(metadata, values)
+    counts = table_counts(metadata, values, log.sparkSession if log is not None else None)
     if log is not None:
         last = last_success(log)
     else:

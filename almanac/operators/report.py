@@ -41,7 +41,7 @@ def daily_report(metadata: DataFrame | None, values: DataFrame | None, log: Data
     audit = M.table_integrity_audit(spark, {"series_metadata": metadata, "series_values": values,
                                             "update_log": log})
     ok = audit.agg(F.min(F.col("tables_ok").cast("int")).alias("ok"))
-    counts = M.table_counts(metadata, values)
+    counts = M.table_counts(metadata, values, spark)
     integrity = single_row([ok, counts])
     parts = [_stack(integrity, [("integrity", "tables_ok", F.col("ok")),
                                 ("integrity", "metadata_rows", F.col("metadata_rows")),
