@@ -78,10 +78,15 @@ def latest_outcomes(spark: SparkSession, outcomes_dir: str) -> DataFrame:
     return rows.filter(F.col("epoch") == last).select("series_id", "outcome", "points")
 
 
-def stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
-                   run_id: int, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """Run the refresh over the landed-pages stream until it is drained; return outcomes."""
-    store = Store(spark, f"{work_dir}/store", name=None)
+def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
+                       run_id: int, file_glob: str = "*",
+                       files_per_batch: int = 1) -> tuple[DataFrame, Store]:
+    """Run the refresh over the landed-pages stream until it is drained.
+
+    Returns the outcome rows and the store the stream wrote.  Running it
+    again on the same ``work_dir`` resumes from the checkpoint.
+    """
+    store = Store(spark, f"{work_dir}/store", name=f"stream_{abs(hash(work_dir)) % 10**12}")
     store.import_tables(tables_dir)
     staging = f"{work_dir}/staged_pages"
     outcomes_dir = f"{work_dir}/outcomes"
@@ -98,4 +103,12 @@ def stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, wor
              .option("checkpointLocation", f"{work_dir}/_checkpoints/refresh")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_outcomes(spark, outcomes_dir)
+    return latest_outcomes(spark, outcomes_dir), store
+
+
+def stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
+                   run_id: int, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
+    """Run the refresh over the landed-pages stream until it is drained; return outcomes."""
+    outcomes, _ = run_stream_refresh(spark, tables_dir, landed_folder, work_dir, run_id, file_glob,
+                                     files_per_batch)
+    return outcomes
