@@ -115,8 +115,8 @@ def catalog_build(spark, tables_dir, out_dir: str | None = None):
     csv_io.write_single_csv(catalog.withColumnRenamed("crawl_rank", "line_no"),
                             csv_io.CATALOG_CSV_COLUMNS, ["line_no"], f"{out}/catalog")
     C.frontier_anti_join(graph).write.mode("errorifexists").parquet(f"{out}/frontier")
-    C.progress_snapshots(graph, walk, catalog, PROGRESS_EVERY).write.mode("errorifexists") \
-        .partitionBy("visited_pages").parquet(f"{out}/progress")
+    (C.progress_snapshots(graph, walk, catalog, PROGRESS_EVERY).repartition("visited_pages")
+     .write.mode("errorifexists").partitionBy("visited_pages").parquet(f"{out}/progress"))
     C.crawl_progress(graph, walk, catalog).write.mode("errorifexists").parquet(f"{out}/counts")
     return catalog
 

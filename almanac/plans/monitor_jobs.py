@@ -129,7 +129,7 @@ def daily_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     rows = report(read_table(spark, tables_dir, "series_metadata"),
                   read_table(spark, tables_dir, "series_values"), _log(spark, tables_dir), STORE_CLOCK)
     out = out_dir or new_folder(spark, "daily_report")
-    rows.write.mode("errorifexists").partitionBy("report_date").parquet(out)
+    rows.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(out)
     return spark.read.parquet(out).select("report_date", "section", "rank", "label", "value")
 
 
@@ -148,5 +148,5 @@ def daily_report_backfill(spark: SparkSession, tables_dir: str,
     first_day = (first.date() if first is not None else last_day) + dt.timedelta(days=1)
     rows = report_backfill(log, min(first_day, last_day), last_day)
     out = out_dir or new_folder(spark, "daily_report_backfill")
-    rows.write.mode("errorifexists").partitionBy("report_date").parquet(out)
+    rows.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(out)
     return spark.read.parquet(out).select("report_date", "section", "rank", "label", "value")

@@ -33,7 +33,7 @@ def monitor_full_run(spark: SparkSession, tables_dir: str,
 
     log = store.log(with_partitions=True)
     report = daily_report(store.metadata(), store.values(), log, STORE_CLOCK)
-    report.write.mode("errorifexists").partitionBy("report_date").parquet(f"{out}/report")
+    report.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(f"{out}/report")
     alert = M.error_alert(log, STORE_CLOCK, threshold).checkpoint(eager=True)
     if not alert.isEmpty():
         alert.write.mode("errorifexists").parquet(f"{out}/alert")
