@@ -1,6 +1,7 @@
 import pytest
 
 from almanac.operators import catalog_sql as C
+from almanac.operators import observations_sql as O
 from almanac.operators import refresh_sql as R
 from almanac.plans import catalog_jobs, refresh_jobs
 from tests.oracle import assert_matches_sql, duck
@@ -21,6 +22,13 @@ CASES = [
     (catalog_jobs.catalog_slice, C.CATALOG_SLICE_SQL),
     (catalog_jobs.id_column_resolve, C.ID_COLUMN_RESOLVE_SQL),
     (catalog_jobs.catalog_csv_sink, C.CATALOG_CSV_SINK_SQL),
+    (refresh_jobs.payload_unwrap, O.PAYLOAD_UNWRAP_SQL),
+    (refresh_jobs.observation_csv_parse, O.OBSERVATION_CSV_PARSE_SQL),
+    (refresh_jobs.observation_value_coerce, O.OBSERVATION_VALUE_COERCE_SQL),
+    (refresh_jobs.observation_extract, O.OBSERVATION_EXTRACT_SQL),
+    (refresh_jobs.observation_rejects, O.OBSERVATION_REJECTS_SQL),
+    (refresh_jobs.observation_delta, O.OBSERVATION_DELTA_SQL),
+    (refresh_jobs.values_upsert, O.VALUES_UPSERT_SQL),
 ]
 
 
