@@ -115,3 +115,90 @@ FROM (SELECT 'series_metadata' AS table_name, CAST(count(*) AS BIGINT) AS row_co
       UNION ALL SELECT 'series_values', CAST(count(*) AS BIGINT) FROM series_values
       UNION ALL SELECT 'update_log', CAST(count(*) AS BIGINT) FROM update_log) t
 """
+
+_WINDOW_1D = """"timestamp" >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 1 DAY"""
+
+ERROR_ANALYSIS_SQL = f"""
+WITH w AS (SELECT * FROM update_log WHERE {_WINDOW_1D}),
+m AS (SELECT message, count(*) AS c FROM w WHERE status = 'ERROR' AND message IS NOT NULL
+      GROUP BY message ORDER BY c DESC, message LIMIT 10),
+s AS (SELECT series_id, count(*) AS c FROM w WHERE status = 'ERROR' AND series_id IS NOT NULL
+      GROUP BY series_id ORDER BY c DESC, series_id LIMIT 10)
+SELECT CAST(1 AS INTEGER) AS days, CAST(count(*) AS BIGINT) AS total,
+       CAST(count_if(status = 'ERROR') AS BIGINT) AS errors,
+       CAST(count_if(status = 'SUCCESS') AS BIGINT) AS successes,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if(status = 'ERROR') / count(*) END AS error_rate,
+       COALESCE((SELECT list({{'message': message, 'count': CAST(c AS BIGINT)}} ORDER BY c DESC, message)
+                 FROM m), []) AS top_errors,
+       COALESCE((SELECT list({{'series_id': series_id, 'count': CAST(c AS BIGINT)}}
+                              ORDER BY c DESC, series_id) FROM s), []) AS top_error_series
+FROM w
+"""
+
+HEALTH_BAND_SQL = f"""
+WITH r AS (SELECT CASE WHEN count(*) = 0 THEN 0.0
+                       ELSE count_if(status = 'ERROR') / count(*) END AS error_rate
+           FROM update_log WHERE {_WINDOW_1D})
+SELECT error_rate,
+       CASE WHEN error_rate < 0.05 THEN 'success' WHEN error_rate < 0.2 THEN 'warning'
+            ELSE 'error' END AS band,
+       printf('%.2f', error_rate * 100) || '%' AS percent
+FROM r
+"""
+
+SERIES_STATS_SQL = """
+WITH f AS (SELECT frequency, count(*) AS c FROM series_metadata GROUP BY frequency)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM series_metadata) AS metadata_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM series_values) AS values_rows,
+       (SELECT date_trunc('second', max("timestamp")) FROM update_log WHERE status = 'SUCCESS')
+         AS last_success,
+       COALESCE((SELECT list({'frequency': frequency, 'series_count': CAST(c AS BIGINT)}
+                             ORDER BY c DESC, frequency ASC NULLS LAST) FROM f), []) AS frequencies
+"""
+
+DAILY_REPORT_SQL = f"""
+WITH w1 AS (SELECT * FROM update_log WHERE {_WINDOW_1D}),
+w7 AS (SELECT * FROM update_log
+       WHERE "timestamp" >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 7 DAY),
+s1 AS (SELECT count(*) AS total, count_if(status = 'ERROR') AS errors,
+              count_if(status = 'SUCCESS') AS successes,
+              CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if(status = 'ERROR') / count(*) END AS rate
+       FROM w1),
+s7 AS (SELECT count(*) AS total, count_if(status = 'ERROR') AS errors,
+              count_if(status = 'SUCCESS') AS successes,
+              CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if(status = 'ERROR') / count(*) END AS rate
+       FROM w7),
+rows AS (
+  SELECT 'integrity' AS section, 0 AS rank, 'tables_ok' AS label, 1.0 AS value
+  UNION ALL SELECT 'integrity', 0, 'metadata_rows', (SELECT count(*) FROM series_metadata)
+  UNION ALL SELECT 'integrity', 0, 'values_rows', (SELECT count(*) FROM series_values)
+  UNION ALL SELECT 'errors_1d', 0, 'total', total FROM s1
+  UNION ALL SELECT 'errors_1d', 0, 'errors', errors FROM s1
+  UNION ALL SELECT 'errors_1d', 0, 'successes', successes FROM s1
+  UNION ALL SELECT 'errors_1d', 0, 'error_rate', rate FROM s1
+  UNION ALL SELECT 'errors_7d', 0, 'total', total FROM s7
+  UNION ALL SELECT 'errors_7d', 0, 'errors', errors FROM s7
+  UNION ALL SELECT 'errors_7d', 0, 'successes', successes FROM s7
+  UNION ALL SELECT 'errors_7d', 0, 'error_rate', rate FROM s7
+  UNION ALL SELECT 'updated_1d', 0, 'series', count(DISTINCT series_id) FROM w1
+    WHERE status = 'SUCCESS' AND series_id IS NOT NULL AND series_id <> 'SYSTEM'
+  UNION ALL SELECT 'health', 0, CASE WHEN rate < 0.05 THEN 'success' WHEN rate < 0.2 THEN 'warning'
+                                     ELSE 'error' END, rate FROM s1
+  UNION ALL SELECT 'top_errors', rank, message, c FROM (
+    SELECT message, count(*) AS c, row_number() OVER (ORDER BY count(*) DESC, message) AS rank
+    FROM w1 WHERE status = 'ERROR' AND message IS NOT NULL GROUP BY message) t WHERE rank <= 10
+  UNION ALL SELECT 'top_error_series', rank, series_id, c FROM (
+    SELECT series_id, count(*) AS c, row_number() OVER (ORDER BY count(*) DESC, series_id) AS rank
+    FROM w1 WHERE status = 'ERROR' AND series_id IS NOT NULL GROUP BY series_id) t WHERE rank <= 10
+  UNION ALL SELECT 'top_updated_series', rank, series_id, c FROM (
+    SELECT series_id, count(*) AS c, row_number() OVER (ORDER BY count(*) DESC, series_id) AS rank
+    FROM update_log WHERE status = 'SUCCESS' AND series_id IS NOT NULL AND series_id <> 'SYSTEM'
+    GROUP BY series_id) t WHERE rank <= 10
+  UNION ALL SELECT 'frequency', rank, COALESCE(NULLIF(frequency, ''), 'unknown'), c FROM (
+    SELECT frequency, count(*) AS c,
+           row_number() OVER (ORDER BY count(*) DESC, frequency ASC NULLS LAST) AS rank
+    FROM series_metadata GROUP BY frequency) t)
+SELECT DATE '2025-01-01' AS report_date, section, CAST(rank AS INTEGER) AS rank, label,
+       CAST(value AS DOUBLE) AS value
+FROM rows
+"""

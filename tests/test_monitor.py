@@ -18,6 +18,11 @@ CASES = [
     (J.top_errors, S.TOP_ERRORS_SQL),
     (J.top_error_series, S.TOP_ERROR_SERIES_SQL),
     (J.top_updated_series, S.TOP_UPDATED_SERIES_SQL),
+    (J.error_analysis, S.ERROR_ANALYSIS_SQL),
+    (J.health_band, S.HEALTH_BAND_SQL),
+    (J.series_stats, S.SERIES_STATS_SQL),
+    (J.daily_report, S.DAILY_REPORT_SQL),
+    (J.table_integrity_audit, S.TABLE_INTEGRITY_AUDIT_SQL),
 ]
 
 
