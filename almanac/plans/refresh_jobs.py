@@ -276,10 +276,17 @@ def open_store(spark: SparkSession, tables_dir: str, root: str | None = None) ->
 
 
 def apply_values(store: Store, incoming: DataFrame) -> None:
-    """Upsert observations, rewriting only the buckets they touch."""
-    inc = incoming.withColumn("bucket", bucket_of(F.col("series_id"), store.buckets))
-    touched = inc.select("bucket").distinct()
-    stored = store.values(with_bucket=True).join(touched, "bucket", "left_semi")
+    """Upsert observations, rewriting only the buckets they touch.
+
+    The touched bucket numbers are at most the store's bucket count, so
+    they are collected and become a static partition filter: the scan of
+    the stored values opens only those buckets' files.
+    """
+    inc = incoming.withColumn("bucket", bucket_of(F.col("series_id"), store.buckets)).checkpoint(eager=True)
+    touched = [r["bucket"] for r in inc.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    stored = store.values(with_bucket=True).filter(F.col("bucket").isin(touched))
     merged = U.values_upsert(stored, inc).withColumn(
         "bucket", bucket_of(F.col("series_id"), store.buckets))
     store.write_values_buckets(merged.checkpoint(eager=True))
