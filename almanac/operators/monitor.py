@@ -322,3 +322,28 @@ def table_integrity_audit(spark, tables: dict[str, DataFrame | None]) -> DataFra
     return (issues.join(counts, "table_name")
             .select("table_name", "present", "missing_columns", "row_count",
                     F.lit(ok).alias("tables_ok")))
+
+
+def series_health(log: DataFrame) -> DataFrame:
+    """Per real series over the whole log: successes, errors, retries, last success and error,
+    and the errors logged since its last success (all of them if it never succeeded).
+
+    Two grouped aggregates with map-side combining; the second joins the
+    per-series last success back to the log on ``series_id``, where AQE
+    splits a hot series' partition instead of handing it to one task.
+    """
+    rows = log.filter(_is_series(F.col("series_id")))
+    firsts = rows.groupBy("series_id").agg(
+        F.count_if(F.col("status") == "SUCCESS").cast("bigint").alias("successes"),
+        F.count_if(F.col("status") == "ERROR").cast("bigint").alias("errors"),
+        F.count_if(F.col("action") == "RETRY").cast("bigint").alias("retries"),
+        F.max(F.when(F.col("status") == "SUCCESS", F.col("timestamp"))).alias("last_success"),
+        F.max(F.when(F.col("status") == "ERROR", F.col("timestamp"))).alias("last_error"))
+    since = (rows.filter(F.col("status") == "ERROR").select("series_id", "timestamp")
+             .join(firsts.select("series_id", "last_success"), "series_id")
+             .filter(F.col("last_success").isNull() | (F.col("timestamp") > F.col("last_success")))
+             .groupBy("series_id").agg(F.count(F.lit(1)).cast("bigint").alias("errors_since_success")))
+    return (firsts.join(since, "series_id", "left")
+            .select("series_id", "successes", "errors", "retries", "last_success", "last_error",
+                    F.coalesce(F.col("errors_since_success"), F.lit(0)).cast("bigint")
+                    .alias("errors_since_success")))

@@ -202,3 +202,18 @@ SELECT DATE '2025-01-01' AS report_date, section, CAST(rank AS INTEGER) AS rank,
        CAST(value AS DOUBLE) AS value
 FROM rows
 """
+
+SERIES_HEALTH_SQL = """
+WITH r AS (SELECT * FROM update_log WHERE series_id IS NOT NULL AND series_id <> 'SYSTEM'),
+f AS (SELECT series_id, CAST(count_if(status = 'SUCCESS') AS BIGINT) AS successes,
+             CAST(count_if(status = 'ERROR') AS BIGINT) AS errors,
+             CAST(count_if(action = 'RETRY') AS BIGINT) AS retries,
+             max(CASE WHEN status = 'SUCCESS' THEN "timestamp" END) AS last_success,
+             max(CASE WHEN status = 'ERROR' THEN "timestamp" END) AS last_error
+      FROM r GROUP BY series_id)
+SELECT f.series_id, successes, errors, retries, last_success, last_error,
+       CAST((SELECT count(*) FROM r WHERE r.series_id = f.series_id AND r.status = 'ERROR'
+             AND (f.last_success IS NULL OR r."timestamp" > f.last_success)) AS BIGINT)
+         AS errors_since_success
+FROM f
+"""

@@ -150,3 +150,8 @@ def daily_report_backfill(spark: SparkSession, tables_dir: str,
     out = out_dir or new_folder(spark, "daily_report_backfill")
     rows.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(out)
     return spark.read.parquet(out).select("report_date", "section", "rank", "label", "value")
+
+
+def series_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-series success and error history over the whole log, with errors since the last success."""
+    return M.series_health(_log(spark, tables_dir))

@@ -22,6 +22,7 @@ CASES = [
     (J.health_band, S.HEALTH_BAND_SQL),
     (J.series_stats, S.SERIES_STATS_SQL),
     (J.daily_report, S.DAILY_REPORT_SQL),
+    (J.series_health, S.SERIES_HEALTH_SQL),
     (J.table_integrity_audit, S.TABLE_INTEGRITY_AUDIT_SQL),
 ]
 
