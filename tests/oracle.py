@@ -22,12 +22,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
 
 
