@@ -1,30 +1,60 @@
 """The daily refresh applied to landed pages as they arrive.
 
-State lives in tables, not in Spark's state store: every micro-batch first
-lands its rows in a staging table (its own partition, replaced on a
-replay), then recomputes the run's decisions from the stored tables as they
-were before the run plus every page staged so far, and writes values,
-metadata, log and outcomes.  A series whose page and CSV arrive in
-different batches is therefore decided as if they came together, a later
-attempt for a URL replaces an earlier one exactly as the batch scan
-chooses, and after the last batch the tables equal the batch refresh.
-Values are rewritten only in the buckets of series the run mentions,
-always starting from the stored rows, so a replay cannot stack changes.
+State lives in tables, not in Spark's state store.  When the stream starts,
+the run's considered series are labelled from the stored tables and every
+one gets a provisional outcome as if none of its pages had landed.  Each
+micro-batch then:
+
+1. lands its rows in a staging table (its own partition, replaced on a
+   replay);
+2. takes the series its rows mention and re-decides only those, from their
+   page and CSV among everything staged so far (so a page and a CSV landing
+   in different batches are decided together, and a later attempt replaces
+   an earlier one exactly as the batch scan chooses);
+3. replaces those series' rows in the run-state and run-observation tables,
+   which are partitioned by the same hash bucket as the values table;
+4. rebuilds only the touched value buckets from the stored rows plus the
+   run's observations, writes a new metadata version, and rewrites the run's
+   log partition from the run state.
+
+Every step starts from the stored tables and the staged pages, so replays and
+restarts are idempotent, and after the last batch the tables equal the batch
+refresh.  Work per batch grows with the pages it brings, not with the run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from almanac.functions.timeutil import ts_lit
 from almanac.operators import ingest as I
+from almanac.operators import refresh as R
 from almanac.operators import upsert as U
 from almanac.operators.observations import series_id_of_csv
 from almanac.operators.pages import last_segment
 from almanac.plans import refresh_jobs as RJ
 from almanac.sources.landed import landed_page_scan
 from almanac.sources.store import Store, bucket_of
-from almanac.sources.tables import LANDED_PAGES_SCHEMA, read_table
+from almanac.sources.tables import LANDED_PAGES_SCHEMA, SERIES_VALUES_SCHEMA, read_table
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("points", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("touched", T.BooleanType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("frequency", T.StringType()),
+    T.StructField("units", T.StringType()),
+    T.StructField("seasonal_adjustment", T.StringType()),
+    T.StructField("last_updated", T.StringType()),
+    T.StructField("data_source", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+OBS_SCHEMA = T.StructType(SERIES_VALUES_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+STAGED_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("epoch", T.IntegerType())])
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -40,42 +70,128 @@ def _mentioned_ids(landed: DataFrame) -> DataFrame:
     return landed.select(sid.alias("series_id")).filter(F.col("series_id").isNotNull()).distinct()
 
 
-def apply_staged(spark: SparkSession, tables_dir: str, store: Store, staged: DataFrame,
-                 run_id: int, outcomes_dir: str, epoch: int) -> None:
-    """Recompute the run from the stored tables and all staged pages; write every table."""
-    base_meta = read_table(spark, tables_dir, "series_metadata")
-    base_vals = read_table(spark, tables_dir, "series_values").dropDuplicates(["series_id", "date"])
-    scanned = landed_page_scan(staged, run_id)
-    res = RJ.refresh_result(spark, tables_dir, base_meta, scanned=scanned)
-
-    touched = (_mentioned_ids(staged).select(bucket_of(F.col("series_id"), store.buckets).alias("bucket"))
-               .distinct())
-    stored = (base_vals.withColumn("bucket", bucket_of(F.col("series_id"), store.buckets))
-              .join(touched, "bucket", "left_semi"))
-    merged = U.values_upsert(stored, res.values).withColumn(
-        "bucket", bucket_of(F.col("series_id"), store.buckets))
-    store.write_values_buckets(merged.checkpoint(eager=True))
-
-    meta = U.last_checked_touch(U.metadata_upsert(base_meta, res.metadata), res.touched,
-                                RJ.SETTINGS.as_of)
-    store.replace_metadata(meta.checkpoint(eager=True))
-
-    rows = U.update_log_rows(res.outcomes, RJ.SETTINGS.as_of).unionByName(
-        U.run_log_row(I.outcome_counts(res.outcomes, None, spark), RJ.SETTINGS.as_of))
-    batch = f"refresh-{run_id}"
-    rows = store.next_log_ids(rows, batch, ["action", "series_id"]).checkpoint(eager=True)
-    store.write_log_batch(rows, batch)
-
-    (res.outcomes.select("series_id", "outcome", "points").withColumn("epoch", F.lit(int(epoch)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-     .parquet(outcomes_dir))
-
-
-def latest_outcomes(spark: SparkSession, outcomes_dir: str) -> DataFrame:
-    """Outcome rows of the newest micro-batch (each batch recomputes the whole run)."""
-    rows = spark.read.parquet(outcomes_dir)
-    last = rows.agg(F.max("epoch")).first()[0]
-    return rows.filter(F.col("epoch") == last).select("series_id", "outcome", "points")
+def _write_buckets(df: DataFrame, path: str) -> None:
+    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+class RunState:
+    """Per-series decisions and observations of one streamed run, under ``work_dir``."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, store: Store, work_dir: str,
+                 run_id: int):
+        self.spark, self.tables_dir, self.store, self.run_id = spark, tables_dir, store, run_id
+        self.staging = f"{work_dir}/staged_pages"
+        self.state_path = f"{work_dir}/run_state"
+        self.obs_path = f"{work_dir}/run_observations"
+        self.labelled_path = f"{work_dir}/labelled"
+        self.site = RJ.SETTINGS.site
+
+    # -- inputs ---------------------------------------------------------------------
+
+    def base_metadata(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "series_metadata")
+
+    def labelled(self) -> DataFrame:
+        return self.spark.read.parquet(self.labelled_path)
+
+    def state(self) -> DataFrame:
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+
+    def observations(self) -> DataFrame:
+        return self.spark.read.schema(OBS_SCHEMA).parquet(self.obs_path)
+
+    # -- decisions --------------------------------------------------------------------
+
+    def _decide(self, ids: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """State rows and observations of ``ids`` given their landed pages."""
+        meta = self.base_metadata()
+        labelled = self.labelled().join(ids, "series_id", "left_semi")
+        run = I.RunPages.parse(landed_page_scan(pages, self.run_id))
+        res = I.refresh_run(labelled, meta, run, RJ.SETTINGS.as_of, self.site.series_page_fmt,
+                            self.site.series_csv_fmt, RJ.SETTINGS.publisher)
+        touched = res.touched.select("series_id", F.lit(True).alias("touched"))
+        fields = res.metadata.select("series_id", "title", "frequency", "units",
+                                     "seasonal_adjustment", "last_updated", "data_source")
+        state = (res.outcomes.join(touched, "series_id", "left").join(fields, "series_id", "left")
+                 .withColumn("touched", F.coalesce(F.col("touched"), F.lit(False)))
+                 .withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
+                 .select(*[f.name for f in STATE_SCHEMA.fields]))
+        obs = res.values.withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
+        return state, obs
+
+    def observed_buckets(self) -> list[int]:
+        """Buckets holding run observations (at most the store's bucket count)."""
+        return [r["bucket"] for r in self.observations().select("bucket").distinct().collect()]
+
+    def start(self) -> None:
+        """Label the run's series and give each its outcome with no pages landed (once)."""
+        meta = self.base_metadata()
+        ids = R.considered_ids(meta, read_table(self.spark, self.tables_dir, "catalog_snapshot"))
+        R.due_check(ids, meta, RJ.SETTINGS.as_of).write.mode("ignore").parquet(self.labelled_path)
+        no_pages = self.spark.createDataFrame([], LANDED_PAGES_SCHEMA)
+        state, _ = self._decide(self.labelled().select("series_id"), no_pages)
+        state.write.mode("ignore").partitionBy("bucket").parquet(self.state_path)
+        self.spark.createDataFrame([], OBS_SCHEMA).write.mode("ignore").partitionBy("bucket") \
+            .parquet(self.obs_path)
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        """Stage one micro-batch and re-decide the series it mentions."""
+        rows = batch.filter(F.col("run_id") == int(self.run_id))
+        (rows.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.staging))
+        mentioned = (_mentioned_ids(self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
+                                    .filter(F.col("epoch") == int(epoch)))
+                     .join(self.labelled().select("series_id"), "series_id", "left_semi")
+                     .withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
+                     .checkpoint(eager=True))
+        # Bucket numbers are bounded by the store's bucket count.
+        buckets = [r["bucket"] for r in mentioned.select("bucket").distinct().collect()]
+        if buckets:
+            urls = (mentioned.select(F.format_string(self.site.series_page_fmt, "series_id").alias("url"))
+                    .unionByName(mentioned.select(
+                        F.format_string(self.site.series_csv_fmt, "series_id").alias("url"))))
+            staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging).drop("epoch")
+            pages = staged.join(urls, "url", "left_semi")
+            state_m, obs_m = self._decide(mentioned.select("series_id"), pages)
+            in_buckets = F.col("bucket").isin(buckets)
+            ids = mentioned.select("series_id")
+            new_state = (self.state().filter(in_buckets).join(ids, "series_id", "left_anti")
+                         .unionByName(state_m)).checkpoint(eager=True)
+            new_obs = (self.observations().filter(in_buckets).join(ids, "series_id", "left_anti")
+                       .unionByName(obs_m)).checkpoint(eager=True)
+            _write_buckets(new_state, self.state_path)
+            _write_buckets(new_obs, self.obs_path)
+        self.publish(buckets)
+
+    def publish(self, buckets: list[int]) -> None:
+        """Write values (touched buckets), metadata and the run's log from the run state."""
+        if buckets:
+            in_buckets = F.col("bucket").isin(buckets)
+            base = (read_table(self.spark, self.tables_dir, "series_values")
+                    .dropDuplicates(["series_id", "date"])
+                    .withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
+                    .filter(in_buckets))
+            run_obs = self.observations().filter(in_buckets).drop("bucket")
+            merged = U.values_upsert(base.drop("bucket"), run_obs).withColumn(
+                "bucket", bucket_of(F.col("series_id"), self.store.buckets))
+            self.store.write_values_buckets(merged.checkpoint(eager=True))
+        state = self.state()
+        updated = state.filter(F.col("outcome") == "updated").select(
+            "series_id", "title", "frequency", "units", "seasonal_adjustment", "last_updated",
+            ts_lit(RJ.SETTINGS.as_of).alias("last_checked"),
+            F.lit(RJ.SETTINGS.publisher).alias("source"), "data_source",
+            F.lit(None).cast("string").alias("notes"))
+        meta = U.last_checked_touch(U.metadata_upsert(self.base_metadata(), updated),
+                                    state.filter(F.col("touched")).select("series_id"),
+                                    RJ.SETTINGS.as_of)
+        self.store.replace_metadata(meta.checkpoint(eager=True))
+        outcomes = state.select("series_id", "outcome", "points", "reason")
+        rows = U.update_log_rows(outcomes, RJ.SETTINGS.as_of).unionByName(
+            U.run_log_row(I.outcome_counts(outcomes, None, self.spark), RJ.SETTINGS.as_of))
+        batch = f"refresh-{self.run_id}"
+        rows = self.store.next_log_ids(rows, batch, ["action", "series_id"]).checkpoint(eager=True)
+        self.store.write_log_batch(rows, batch)
 
 
 def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
@@ -88,22 +204,15 @@ def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str,
     """
     store = Store(spark, f"{work_dir}/store", name=f"stream_{abs(hash(work_dir)) % 10**12}")
     store.import_tables(tables_dir)
-    staging = f"{work_dir}/staged_pages"
-    outcomes_dir = f"{work_dir}/outcomes"
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        (batch.filter(F.col("run_id") == int(run_id)).withColumn("epoch", F.lit(int(epoch)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(staging))
-        staged = spark.read.schema(LANDED_PAGES_SCHEMA).parquet(staging)
-        apply_staged(spark, tables_dir, store, staged, run_id, outcomes_dir, epoch)
-
+    run = RunState(spark, tables_dir, store, work_dir, run_id)
+    run.start()
+    run.publish(run.observed_buckets())
     query = (landed_stream(spark, landed_folder, file_glob, files_per_batch)
-             .writeStream.foreachBatch(each)
+             .writeStream.foreachBatch(run.apply)
              .option("checkpointLocation", f"{work_dir}/_checkpoints/refresh")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_outcomes(spark, outcomes_dir), store
+    return run.state().select("series_id", "outcome", "points"), store
 
 
 def stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
