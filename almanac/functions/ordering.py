@@ -29,10 +29,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     ``order`` must be a total order (break ties explicitly), so the rank is
     a function of the data and not of the partitioning.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input; merged ranges stay contiguous, so order is kept.
+    ranged = (df.repartitionByRange(int(partitions), *order) if partitions
+              else df.repartitionByRange(*order))
     numbered = (
-        df.repartitionByRange(max(n, 1), *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_rank_part", F.spark_partition_id())
         .withColumn("_rank_mono", F.monotonically_increasing_id())

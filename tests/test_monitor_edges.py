@@ -93,7 +93,7 @@ def test_backfill_matches_daily_report_per_day(spark):
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 1000)), min_size=0, max_size=60),
-       st.integers(1, 7))
+       st.one_of(st.none(), st.integers(1, 7)))
 def test_global_rank_matches_sorting(spark, pairs, parts):
     rows = [(a, b, i) for i, (a, b) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "a int, b int, i int")
