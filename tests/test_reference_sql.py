@@ -2,6 +2,7 @@ import pytest
 
 from almanac.operators import catalog_sql as C
 from almanac.operators import observations_sql as O
+from almanac.operators import pages_sql as P
 from almanac.operators import refresh_sql as R
 from almanac.plans import catalog_jobs, refresh_jobs
 from tests.oracle import assert_matches_sql, duck
@@ -29,6 +30,10 @@ CASES = [
     (refresh_jobs.observation_rejects, O.OBSERVATION_REJECTS_SQL),
     (refresh_jobs.observation_delta, O.OBSERVATION_DELTA_SQL),
     (refresh_jobs.values_upsert, O.VALUES_UPSERT_SQL),
+    (catalog_jobs.series_link_extract, P.SERIES_LINK_EXTRACT_SQL),
+    (catalog_jobs.category_link_extract, P.CATEGORY_LINK_EXTRACT_SQL),
+    (catalog_jobs.next_page_extract, P.NEXT_PAGE_EXTRACT_SQL),
+    (catalog_jobs.batch_union, P.BATCH_UNION_SQL),
 ]
 
 
