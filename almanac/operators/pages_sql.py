@@ -77,3 +77,60 @@ n AS (SELECT fetch_id, arg_min(link, i) AS next_url FROM r
       WHERE name = 'Next' AND link <> page_url GROUP BY fetch_id)
 SELECT c.fetch_id, c.page_url AS url, n.next_url FROM c LEFT JOIN n ON c.fetch_id = n.fetch_id
 """
+
+_SERIES_PAGES = f"""
+c AS (SELECT fetch_id, url, {_CLEAN} AS b
+      FROM landed_pages WHERE kind = 'series' AND body IS NOT NULL AND fetch_error IS NULL)
+"""
+
+_TITLE = ("""'(?is)<h1(\\s[^>]*)?>.*?</h1>|<(div|span|p|h2)\\s[^>]*class="([^"]*\\s)?series-title"""
+          """(\\s[^"]*)?"[^>]*>.*?</(div|span|p|h2)>'""")
+
+TITLE_EXTRACT_SQL = f"""
+WITH {_SERIES_PAGES}
+SELECT fetch_id,
+       COALESCE({_text("regexp_extract(b, " + _TITLE + ", 0)")}, '') AS title
+FROM c
+"""
+
+_PAIR = ("""'(?s)<span class="series-meta-label"[^>]*>(.*?)</span>\\s*"""
+         """<span class="series-meta-value"[^>]*>(.*?)</span>'""")
+
+_PAIRS = f"""
+p AS (SELECT fetch_id, url, regexp_extract_all(b, {_PAIR}, 1) AS labels,
+             regexp_extract_all(b, {_PAIR}, 2) AS vals, b FROM c),
+q AS (SELECT fetch_id, i, lower({_text('labels[i]')}) AS label, {_text('vals[i]')} AS value
+      FROM (SELECT *, unnest(generate_series(1, len(labels))) AS i FROM p) s),
+k AS (SELECT *, CASE WHEN contains(label, 'frequency') THEN 'frequency'
+                     WHEN contains(label, 'units') THEN 'units'
+                     WHEN contains(label, 'adjustment') THEN 'seasonal_adjustment'
+                     WHEN contains(label, 'last updated') THEN 'last_updated'
+                     WHEN contains(label, 'source') THEN 'data_source' END AS col FROM q)
+"""
+
+META_LABEL_PIVOT_SQL = f"""
+WITH {_SERIES_PAGES}, {_PAIRS}
+SELECT c.fetch_id,
+  (SELECT arg_max(value, i) FROM k WHERE k.fetch_id = c.fetch_id AND col = 'frequency') AS frequency,
+  (SELECT arg_max(value, i) FROM k WHERE k.fetch_id = c.fetch_id AND col = 'units') AS units,
+  (SELECT arg_max(value, i) FROM k WHERE k.fetch_id = c.fetch_id AND col = 'seasonal_adjustment')
+    AS seasonal_adjustment,
+  (SELECT arg_max(value, i) FROM k WHERE k.fetch_id = c.fetch_id AND col = 'last_updated')
+    AS last_updated,
+  (SELECT arg_max(value, i) FROM k WHERE k.fetch_id = c.fetch_id AND col = 'data_source')
+    AS data_source
+FROM c
+"""
+
+WEB_STAMP_EXTRACT_SQL = f"""
+WITH {_SERIES_PAGES}, {_PAIRS},
+item AS (SELECT fetch_id,
+           {_text("regexp_extract(b, '(?s)<div class=\"series-meta-item\"[^>]*>(.*?)</div>', 1)")} AS t
+         FROM c)
+SELECT c.fetch_id, c.url,
+  COALESCE((SELECT arg_min(value, i) FROM k WHERE k.fetch_id = c.fetch_id
+            AND contains(label, 'last updated')),
+           (SELECT trim(substr(t, strpos(t, 'Last Updated:') + 13)) FROM item
+            WHERE item.fetch_id = c.fetch_id AND contains(t, 'Last Updated:'))) AS web_stamp
+FROM c
+"""

@@ -34,6 +34,9 @@ CASES = [
     (catalog_jobs.category_link_extract, P.CATEGORY_LINK_EXTRACT_SQL),
     (catalog_jobs.next_page_extract, P.NEXT_PAGE_EXTRACT_SQL),
     (catalog_jobs.batch_union, P.BATCH_UNION_SQL),
+    (refresh_jobs.title_extract, P.TITLE_EXTRACT_SQL),
+    (refresh_jobs.meta_label_pivot, P.META_LABEL_PIVOT_SQL),
+    (refresh_jobs.web_stamp_extract, P.WEB_STAMP_EXTRACT_SQL),
 ]
 
 
