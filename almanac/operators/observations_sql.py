@@ -35,32 +35,35 @@ _MISSING = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan
 _NUMBER = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
-def _lines(source: str) -> str:
-    """Data lines (fetch_id, csv_url, line_no, date_text, value_text) and failed payloads."""
+def _lines(source: str, prefix: str = "") -> str:
+    """CTEs over ``source`` (fetch_id, url, body): ``{prefix}k`` holds each payload's
+    lines and ``ok`` flag, ``{prefix}l`` the data lines (fetch_id, url, line_no,
+    date_text, value_text) and ``{prefix}v`` the typed lines with ``kept``."""
+    n = {x: prefix + x for x in "pshklcv"}
     return rf"""
-p AS (SELECT fetch_id, url, {_PAYLOAD} AS payload FROM {source}),
-s AS (SELECT fetch_id, url,
+{n['p']} AS (SELECT fetch_id, url, {_PAYLOAD} AS payload FROM {source}),
+{n['s']} AS (SELECT fetch_id, url,
         list_filter(string_split_regex(regexp_replace(payload, '^\x{{FEFF}}', ''), '\r?\n'),
-                    lambda x: NOT regexp_matches(x, '^\s*$')) AS all_lines FROM p),
-h AS (SELECT fetch_id, url, all_lines[2:] AS lines,
-        len(string_split(all_lines[1], ',')) AS hdr FROM s),
-k AS (SELECT fetch_id, url, lines,
+                    lambda x: NOT regexp_matches(x, '^\s*$')) AS all_lines FROM {n['p']}),
+{n['h']} AS (SELECT fetch_id, url, all_lines[2:] AS lines,
+        len(string_split(all_lines[1], ',')) AS hdr FROM {n['s']}),
+{n['k']} AS (SELECT fetch_id, url, lines,
         (len(lines) > 0 AND hdr > 1
          AND COALESCE(list_max(list_transform(lines, lambda x: len(string_split(x, ',')))), 0) <= hdr)
-        AS ok FROM h),
-l AS (SELECT fetch_id, url, CAST(i AS INTEGER) AS line_no,
+        AS ok FROM {n['h']}),
+{n['l']} AS (SELECT fetch_id, url, CAST(i AS INTEGER) AS line_no,
         {_STRIP.format(x="string_split(lines[i], ',')[1]")} AS date_text,
         CASE WHEN len(string_split(lines[i], ',')) >= 2
              THEN {_STRIP.format(x="string_split(lines[i], ',')[2]")} END AS value_text
-      FROM (SELECT *, unnest(generate_series(1, len(lines))) AS i FROM k WHERE ok) q),
-c AS (SELECT *,
+      FROM (SELECT *, unnest(generate_series(1, len(lines))) AS i FROM {n['k']} WHERE ok) q),
+{n['c']} AS (SELECT *,
         CASE WHEN regexp_matches(date_text, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
              THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS date,
         (value_text IS NULL OR value_text IN ({_MISSING})) AS missing,
         COALESCE(regexp_matches(value_text, {_NUMBER}), false) AS number
-      FROM l),
-v AS (SELECT *, CASE WHEN NOT missing AND number THEN TRY_CAST(value_text AS DOUBLE) END AS value,
-        (missing OR number) AS kept FROM c)
+      FROM {n['l']}),
+{n['v']} AS (SELECT *, CASE WHEN NOT missing AND number THEN TRY_CAST(value_text AS DOUBLE) END AS value,
+        (missing OR number) AS kept FROM {n['c']})
 """
 
 

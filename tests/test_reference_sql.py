@@ -3,6 +3,7 @@ import pytest
 from almanac.operators import catalog_sql as C
 from almanac.operators import observations_sql as O
 from almanac.operators import pages_sql as P
+from almanac.operators import refresh_run_sql as RR
 from almanac.operators import refresh_sql as R
 from almanac.plans import catalog_jobs, refresh_jobs
 from tests.oracle import assert_matches_sql, duck
@@ -37,6 +38,14 @@ CASES = [
     (refresh_jobs.title_extract, P.TITLE_EXTRACT_SQL),
     (refresh_jobs.meta_label_pivot, P.META_LABEL_PIVOT_SQL),
     (refresh_jobs.web_stamp_extract, P.WEB_STAMP_EXTRACT_SQL),
+    (refresh_jobs.daily_refresh, RR.DAILY_REFRESH_SQL),
+    (refresh_jobs.change_detect, RR.CHANGE_DETECT_SQL),
+    (refresh_jobs.record_defaults, RR.RECORD_DEFAULTS_SQL),
+    (refresh_jobs.metadata_upsert, RR.METADATA_UPSERT_SQL),
+    (refresh_jobs.last_checked_touch, RR.LAST_CHECKED_TOUCH_SQL),
+    (refresh_jobs.series_assemble, RR.SERIES_ASSEMBLE_SQL),
+    (refresh_jobs.retry_run, RR.RETRY_RUN_SQL),
+    (refresh_jobs.run_outcome_counts, RR.RUN_OUTCOME_COUNTS_SQL),
 ]
 
 
