@@ -217,3 +217,31 @@ SELECT f.series_id, successes, errors, retries, last_success, last_error,
          AS errors_since_success
 FROM f
 """
+
+ERROR_ALERT_SQL = f"""
+WITH w AS (SELECT * FROM update_log WHERE {_WINDOW_1D}),
+m AS (SELECT message, count(*) AS c FROM w WHERE status = 'ERROR' AND message IS NOT NULL
+      GROUP BY message ORDER BY c DESC, message LIMIT 5),
+s AS (SELECT series_id, count(*) AS c FROM w WHERE status = 'ERROR' AND series_id IS NOT NULL
+      GROUP BY series_id ORDER BY c DESC, series_id LIMIT 5),
+a AS (SELECT CAST(count(*) AS BIGINT) AS total, CAST(count_if(status = 'ERROR') AS BIGINT) AS errors,
+             CAST(count_if(status = 'SUCCESS') AS BIGINT) AS successes,
+             CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if(status = 'ERROR') / count(*) END AS error_rate
+      FROM w)
+SELECT TIMESTAMP '2025-01-01 00:00:00' AS as_of, total, errors, successes, error_rate,
+       COALESCE((SELECT list({{'message': message, 'count': CAST(c AS BIGINT)}} ORDER BY c DESC, message)
+                 FROM m), []) AS top_errors,
+       COALESCE((SELECT list({{'series_id': series_id, 'count': CAST(c AS BIGINT)}}
+                              ORDER BY c DESC, series_id) FROM s), []) AS top_error_series
+FROM a WHERE errors >= 100
+"""
+
+STREAM_ERROR_ALERT_SQL = """
+WITH h AS (SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS total,
+                  count_if(status = 'ERROR') AS errors FROM update_log GROUP BY 1),
+w AS (SELECT h.hour - INTERVAL 1 HOUR * k AS window_start, total, errors
+      FROM h, range(0, 24) r(k))
+SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end,
+       CAST(sum(errors) AS BIGINT) AS errors, CAST(sum(total) AS BIGINT) AS total
+FROM w GROUP BY window_start HAVING sum(errors) >= 100
+"""

@@ -100,3 +100,19 @@ SELECT fetch_id, url,
   (contains(body, 'Access Denied') OR contains(body, 'You don''t have permission to access')) AS blocked
 FROM landed_pages WHERE body IS NOT NULL
 """
+
+TABLE_INIT_SQL = """
+SELECT * FROM (VALUES
+  ('series_metadata', 'series_id', 1, 'string'), ('series_metadata', 'title', 2, 'string'),
+  ('series_metadata', 'frequency', 3, 'string'), ('series_metadata', 'units', 4, 'string'),
+  ('series_metadata', 'seasonal_adjustment', 5, 'string'),
+  ('series_metadata', 'last_updated', 6, 'string'),
+  ('series_metadata', 'last_checked', 7, 'timestamp_ntz'), ('series_metadata', 'source', 8, 'string'),
+  ('series_metadata', 'data_source', 9, 'string'), ('series_metadata', 'notes', 10, 'string'),
+  ('series_values', 'series_id', 1, 'string'), ('series_values', 'date', 2, 'date'),
+  ('series_values', 'value', 3, 'double'),
+  ('update_log', 'id', 1, 'bigint'), ('update_log', 'timestamp', 2, 'timestamp_ntz'),
+  ('update_log', 'series_id', 3, 'string'), ('update_log', 'action', 4, 'string'),
+  ('update_log', 'status', 5, 'string'), ('update_log', 'message', 6, 'string'))
+  AS t(table_name, column_name, position, data_type)
+"""
