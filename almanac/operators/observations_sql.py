@@ -47,10 +47,12 @@ def _lines(source: str, prefix: str = "") -> str:
                     lambda x: NOT regexp_matches(x, '^\s*$')) AS all_lines FROM {n['p']}),
 {n['h']} AS (SELECT fetch_id, url, all_lines[2:] AS lines,
         len(string_split(all_lines[1], ',')) AS hdr FROM {n['s']}),
-{n['k']} AS (SELECT fetch_id, url, lines,
-        (len(lines) > 0 AND hdr > 1
-         AND COALESCE(list_max(list_transform(lines, lambda x: len(string_split(x, ',')))), 0) <= hdr)
-        AS ok FROM {n['h']}),
+{n['k']} AS (SELECT fetch_id, url, lines, err IS NULL AS ok, err FROM (
+        SELECT *, CASE WHEN len(lines) = 0 THEN 'no observations in payload'
+                       WHEN hdr <= 1 THEN 'payload has a single column'
+                       WHEN COALESCE(list_max(list_transform(lines, lambda x: len(string_split(x, ',')))),
+                                     0) > hdr THEN 'payload line has more fields than its header'
+                  END AS err FROM {n['h']}) e),
 {n['l']} AS (SELECT fetch_id, url, CAST(i AS INTEGER) AS line_no,
         {_STRIP.format(x="string_split(lines[i], ',')[1]")} AS date_text,
         CASE WHEN len(string_split(lines[i], ',')) >= 2

@@ -19,7 +19,10 @@ scan AS (SELECT url, kind, fetch_id, fetched_at, body, fetch_error FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY (fetch_error IS NULL) DESC, fetched_at DESC,
                                fetch_id DESC) AS rn
   FROM landed_pages WHERE run_id = {run}) s WHERE rn = 1),
-st AS (SELECT url, kind, body IS NOT NULL AND fetch_error IS NULL
+st AS (SELECT url, kind, fetch_error, body IS NOT NULL AS has_body,
+              COALESCE(contains(body, 'Access Denied')
+                       OR contains(body, 'You don''t have permission to access'), false) AS blocked,
+              body IS NOT NULL AND fetch_error IS NULL
               AND NOT contains(body, 'Access Denied')
               AND NOT contains(body, 'You don''t have permission to access') AS ok FROM scan),
 c AS (SELECT s.fetch_id, s.url, {_CLEAN} AS b FROM scan s JOIN st USING (url)
@@ -55,12 +58,27 @@ obs AS (SELECT url, date, value FROM (
           SELECT url, date, value, row_number() OVER (PARTITION BY url, date
                                                       ORDER BY fetch_id DESC, line_no DESC) AS rn
           FROM csv_v WHERE kept AND date IS NOT NULL) o WHERE rn = 1),
-payload AS (SELECT url, ok FROM csv_k)
+payload AS (SELECT url, ok, err FROM csv_k)
 """
 
 
 _SCAN = _scan(RUN)
 
+# Why a series got no document: its page first, then its CSV, then its frequency.
+_REASON = """CASE
+  WHEN NOT COALESCE(ps.ok, false) THEN
+    CASE WHEN ps.url IS NULL THEN 'series page not landed'
+         WHEN ps.fetch_error IS NOT NULL THEN 'page failed to load: ' || ps.fetch_error
+         WHEN ps.blocked THEN 'Access Denied page returned'
+         ELSE 'series page has no body' END
+  WHEN NOT (COALESCE(cs.ok, false) AND COALESCE(pl.ok, false)) THEN
+    CASE WHEN cs.url IS NULL THEN 'observations CSV not landed'
+         WHEN cs.fetch_error IS NOT NULL THEN 'CSV failed to load: ' || cs.fetch_error
+         WHEN cs.blocked THEN 'Access Denied page returned'
+         WHEN pl.err IS NOT NULL THEN pl.err
+         ELSE 'observations CSV has no body' END
+  ELSE 'frequency not refreshed: ' || COALESCE(f.frequency, '') END AS reason"""
+
 _DECIDED = f"""
 WITH {_SCAN},
 lbl AS ({_DUE}),
@@ -72,7 +90,7 @@ d AS (SELECT l.series_id, l.label,
 x AS (SELECT d.*, COALESCE(ps.ok, false) AS page_ok,
              COALESCE(cs.ok, false) AND COALESCE(pl.ok, false) AS csv_ok,
              f.title, f.frequency, f.units, f.seasonal_adjustment, f.last_updated, f.data_source,
-             f.web_stamp, m.stored_stamp,
+             f.web_stamp, m.stored_stamp, {_REASON},
              (SELECT count(*) FROM obs WHERE obs.url = d.csv_url) AS n
       FROM d
       LEFT JOIN st ps ON ps.url = d.page_url AND ps.kind = 'series'
@@ -154,7 +172,7 @@ el AS (SELECT series_id FROM update_log
          AND series_id IS NOT NULL AND series_id <> 'SYSTEM'
        GROUP BY series_id HAVING count_if(status = 'ERROR') > 0 AND count_if(action = 'RETRY') < 3),
 x AS (SELECT el.series_id, COALESCE(ps.ok, false) AS page_ok,
-             COALESCE(cs.ok, false) AND COALESCE(pl.ok, false) AS csv_ok, f.frequency,
+             COALESCE(cs.ok, false) AND COALESCE(pl.ok, false) AS csv_ok, f.frequency, {_REASON},
              (SELECT count(*) FROM obs WHERE obs.url = 'https://stats.example/graph/series.csv?id='
                                                       || el.series_id) AS n
       FROM el
@@ -183,3 +201,36 @@ SELECT 'retry', CAST(count(*) AS BIGINT), CAST(COALESCE(count_if(outcome = 'succ
        CAST(0 AS BIGINT), CAST(COALESCE(count_if(outcome IN ('no_data', 'error')), 0) AS BIGINT)
 FROM ({RETRY_RUN_SQL}) t
 """
+
+UPDATE_LOG_APPEND_SQL = f"""
+{_DECIDED},
+top AS (SELECT max(id) AS top FROM update_log)
+SELECT CAST((SELECT top FROM top) + 1 + row_number() OVER (ORDER BY series_id) AS BIGINT) AS id,
+       TIMESTAMP '2025-01-01 00:00:00' AS "timestamp", series_id, 'UPDATE' AS action,
+       CASE WHEN outcome = 'updated' THEN 'SUCCESS' ELSE 'ERROR' END AS status,
+       CASE WHEN outcome = 'updated' THEN 'Updated with ' || n || ' data points' ELSE reason END
+         AS message
+FROM y WHERE outcome IN ('updated', 'failed')
+"""
+
+RUN_LOG_APPEND_SQL = f"""
+{_DECIDED}
+SELECT CAST((SELECT max(id) FROM update_log) + 1 AS BIGINT) AS id,
+       TIMESTAMP '2025-01-01 00:00:00' AS "timestamp", 'SYSTEM' AS series_id,
+       'DAILY_UPDATE' AS action, 'SUCCESS' AS status,
+       'Daily update finished: total=' || count(*) || ', updated=' || count_if(outcome = 'updated')
+       || ', skipped=' || count_if(outcome IN ('not_due', 'unchanged', 'filtered'))
+       || ', failed=' || count_if(outcome = 'failed') AS message
+FROM y
+"""
+
+RETRY_LOG_APPEND_SQL = f"""
+{_RETRY_DECIDED}
+SELECT CAST((SELECT max(id) FROM update_log) + row_number() OVER (ORDER BY series_id) AS BIGINT) AS id,
+       TIMESTAMP '2025-01-01 00:00:00' AS "timestamp", series_id, 'RETRY' AS action,
+       CASE WHEN outcome = 'success' THEN 'SUCCESS' ELSE 'ERROR' END AS status,
+       CASE WHEN outcome = 'success' THEN 'Retry succeeded with ' || n || ' data points'
+            WHEN outcome = 'no_data' THEN 'Retry failed: no data returned'
+            ELSE 'Retry failed: ' || reason END AS message
+FROM y
+"""

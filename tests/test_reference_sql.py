@@ -46,6 +46,10 @@ CASES = [
     (refresh_jobs.series_assemble, RR.SERIES_ASSEMBLE_SQL),
     (refresh_jobs.retry_run, RR.RETRY_RUN_SQL),
     (refresh_jobs.run_outcome_counts, RR.RUN_OUTCOME_COUNTS_SQL),
+    (refresh_jobs.update_log_append, RR.UPDATE_LOG_APPEND_SQL),
+    (refresh_jobs.run_log_append, RR.RUN_LOG_APPEND_SQL),
+    (refresh_jobs.retry_log_append, RR.RETRY_LOG_APPEND_SQL),
+    (refresh_jobs.table_init, R.TABLE_INIT_SQL),
 ]
 
 
