@@ -245,3 +245,57 @@ SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end,
        CAST(sum(errors) AS BIGINT) AS errors, CAST(sum(total) AS BIGINT) AS total
 FROM w GROUP BY window_start HAVING sum(errors) >= 100
 """
+
+DAILY_REPORT_BACKFILL_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS report_date
+              FROM generate_series(DATE '2021-01-02', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+l AS (SELECT *, CAST("timestamp" AS DATE) AS day FROM update_log
+      WHERE "timestamp" < TIMESTAMP '2025-01-01 00:00:00'),
+daily AS (SELECT day, count(*) AS total, count_if(status = 'ERROR') AS errors,
+                 count_if(status = 'SUCCESS') AS successes FROM l GROUP BY day),
+f AS (SELECT d.report_date,
+        COALESCE(sum(CASE WHEN x.day = d.report_date - 1 THEN x.total END), 0) AS t1,
+        COALESCE(sum(CASE WHEN x.day = d.report_date - 1 THEN x.errors END), 0) AS e1,
+        COALESCE(sum(CASE WHEN x.day = d.report_date - 1 THEN x.successes END), 0) AS s1,
+        COALESCE(sum(x.total), 0) AS t7, COALESCE(sum(x.errors), 0) AS e7,
+        COALESCE(sum(x.successes), 0) AS s7
+      FROM days d LEFT JOIN daily x ON x.day >= d.report_date - 7 AND x.day < d.report_date
+      GROUP BY d.report_date),
+r AS (SELECT *, CASE WHEN t1 = 0 THEN 0.0 ELSE e1 / t1 END AS r1,
+             CASE WHEN t7 = 0 THEN 0.0 ELSE e7 / t7 END AS r7 FROM f),
+upd AS (SELECT day, count(DISTINCT series_id) AS n FROM l
+        WHERE status = 'SUCCESS' AND series_id IS NOT NULL AND series_id <> 'SYSTEM' GROUP BY day),
+msgs AS (SELECT day + 1 AS report_date, message AS label, count(*) AS c FROM l
+         WHERE status = 'ERROR' AND message IS NOT NULL GROUP BY day, message),
+sers AS (SELECT day + 1 AS report_date, series_id AS label, count(*) AS c FROM l
+         WHERE status = 'ERROR' AND series_id IS NOT NULL GROUP BY day, series_id),
+per AS (SELECT series_id, day, count(*) AS c FROM l
+        WHERE status = 'SUCCESS' AND series_id IS NOT NULL AND series_id <> 'SYSTEM'
+        GROUP BY series_id, day),
+cum AS (SELECT d.report_date, p.series_id AS label, sum(p.c) AS c
+        FROM days d JOIN per p ON p.day < d.report_date GROUP BY d.report_date, p.series_id),
+rows AS (
+  SELECT report_date, 'errors_1d' AS section, 0 AS rank, 'total' AS label, t1 AS value FROM r
+  UNION ALL SELECT report_date, 'errors_1d', 0, 'errors', e1 FROM r
+  UNION ALL SELECT report_date, 'errors_1d', 0, 'successes', s1 FROM r
+  UNION ALL SELECT report_date, 'errors_1d', 0, 'error_rate', r1 FROM r
+  UNION ALL SELECT report_date, 'errors_7d', 0, 'total', t7 FROM r
+  UNION ALL SELECT report_date, 'errors_7d', 0, 'errors', e7 FROM r
+  UNION ALL SELECT report_date, 'errors_7d', 0, 'successes', s7 FROM r
+  UNION ALL SELECT report_date, 'errors_7d', 0, 'error_rate', r7 FROM r
+  UNION ALL SELECT report_date, 'health', 0,
+    CASE WHEN r1 < 0.05 THEN 'success' WHEN r1 < 0.2 THEN 'warning' ELSE 'error' END, r1 FROM r
+  UNION ALL SELECT d.report_date, 'updated_1d', 0, 'series', COALESCE(u.n, 0)
+    FROM days d LEFT JOIN upd u ON u.day = d.report_date - 1
+  UNION ALL SELECT report_date, 'top_errors', rank, label, c FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY c DESC, label) AS rank FROM msgs) t
+    WHERE rank <= 10
+  UNION ALL SELECT report_date, 'top_error_series', rank, label, c FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY c DESC, label) AS rank FROM sers) t
+    WHERE rank <= 10
+  UNION ALL SELECT report_date, 'top_updated_series', rank, label, c FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY c DESC, label) AS rank FROM cum) t
+    WHERE rank <= 10)
+SELECT report_date, section, CAST(rank AS INTEGER) AS rank, label, CAST(value AS DOUBLE) AS value
+FROM rows WHERE report_date BETWEEN DATE '2021-01-02' AND DATE '2025-01-01'
+"""
