@@ -134,3 +134,35 @@ SELECT c.fetch_id, c.url,
             WHERE item.fetch_id = c.fetch_id AND contains(t, 'Last Updated:'))) AS web_stamp
 FROM c
 """
+
+_CRAWL_RUN = 1734660000
+
+FRONTIER_ANTI_JOIN_SQL = f"""
+WITH scan AS (SELECT url, kind, body, fetch_error FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY (fetch_error IS NULL) DESC, fetched_at DESC,
+                               fetch_id DESC) AS rn
+  FROM landed_pages WHERE run_id = {_CRAWL_RUN}) s WHERE rn = 1 AND kind = 'category'),
+done AS (SELECT url FROM scan WHERE body IS NOT NULL AND fetch_error IS NULL
+         AND NOT contains(body, 'Access Denied')
+         AND NOT contains(body, 'You don''t have permission to access')),
+c AS (SELECT s.url AS page_url, {_CLEAN} AS b FROM scan s JOIN done USING (url)),
+a AS (SELECT page_url, regexp_extract_all(b, {_ANCHOR}, 1) AS hrefs,
+             regexp_extract_all(b, {_ANCHOR}, 2) AS inners FROM c),
+e AS (SELECT page_url, i, {_decode('hrefs[i]')} AS href, inners[i] AS inner_html
+      FROM (SELECT *, unnest(generate_series(1, len(hrefs))) AS i FROM a) q),
+r AS (SELECT *, {_RESOLVE} AS link FROM e),
+u AS (SELECT page_url,
+             unnest(regexp_extract_all(b, '(?s)<ul\\s[^>]*class="[^"]*\\bpagination\\b[^"]*"[^>]*>(.*?)</ul>', 1))
+               AS block FROM c),
+pa AS (SELECT page_url, generate_subscripts(hrefs, 1) AS i, hrefs, inners FROM (
+        SELECT page_url, regexp_extract_all(block, {_ANCHOR}, 1) AS hrefs,
+               regexp_extract_all(block, {_ANCHOR}, 2) AS inners FROM u) q),
+pe AS (SELECT page_url, i, {_decode('hrefs[i]')} AS href, inners[i] AS inner_html FROM pa),
+pr AS (SELECT *, {_RESOLVE} AS link, {_text('inner_html')} AS name FROM pe),
+nxt AS (SELECT page_url, arg_min(link, i) AS link FROM pr
+        WHERE name = 'Next' AND link <> page_url GROUP BY page_url),
+targets AS (SELECT link FROM r WHERE contains(href, '/categories/')
+              AND link <> 'https://stats.example/categories' AND link <> page_url
+            UNION SELECT link FROM nxt)
+SELECT DISTINCT link AS url FROM targets WHERE link NOT IN (SELECT url FROM done)
+"""
