@@ -14,6 +14,8 @@ Both keep a checkpoint, so a restart resumes where the last batch ended.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,24 @@ def log_stream(spark: SparkSession, folder: str, file_glob: str = "*",
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
+@contextmanager
+def utc_session(spark: SparkSession):
+    """Run with the session time zone at UTC, restoring it afterwards.
+
+    Watermarks need a time-zone-aware timestamp, so the naive log times are
+    cast to one; under UTC the cast keeps wall-clock hours, and a streaming
+    query keeps the settings it was started with.
+    """
+    key = "spark.sql.session.timeZone"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "UTC")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _windowed(stream: DataFrame) -> DataFrame:
-    # Watermarks need a time-zone-aware timestamp; the session is pinned to UTC.
     return stream.withColumn("_ts", F.col("timestamp").cast("timestamp"))
 
 
@@ -78,6 +96,12 @@ def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
 def stream_error_alert(spark: SparkSession, log_folder: str, work_dir: str,
                        threshold: int = DEFAULT_ALERT_THRESHOLD, file_glob: str = "*") -> DataFrame:
     """Run both queries to the end of the available log; return windows at the threshold."""
+    with utc_session(spark):
+        return _stream_error_alert(spark, log_folder, work_dir, threshold, file_glob)
+
+
+def _stream_error_alert(spark: SparkSession, log_folder: str, work_dir: str, threshold: int,
+                        file_glob: str) -> DataFrame:
     alerts = closed_window_alerts(log_stream(spark, log_folder, file_glob),
                                   f"{work_dir}/closed_alerts",
                                   f"{work_dir}/_checkpoints/closed_alerts", threshold)
@@ -86,5 +110,6 @@ def stream_error_alert(spark: SparkSession, log_folder: str, work_dir: str,
                                    f"{work_dir}/_checkpoints/window_counts")
     alerts.awaitTermination()
     counts.awaitTermination()
+    # Materialised while the session is at UTC, so the result does not depend on it.
     return (latest_window_counts(spark, f"{work_dir}/window_counts")
-            .filter(F.col("errors") >= int(threshold)))
+            .filter(F.col("errors") >= int(threshold)).checkpoint(eager=True))
