@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "almanac") -> SparkSession:
+                  app_name: str = "almanac", driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume.
 
     Timestamps in the store are naive local times, so the session time zone
@@ -24,6 +24,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the driver is the executor).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
