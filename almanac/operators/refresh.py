@@ -7,7 +7,7 @@ broadcast or sort-merge at run time from the actual sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.frequency import check_interval_days, is_frequent, priority_class
@@ -142,8 +142,3 @@ def latest_date(metadata: DataFrame, values: DataFrame) -> DataFrame:
     """Latest stored observation date per stored series (NULL-valued points count)."""
     latest = values.groupBy("series_id").agg(F.max("date").alias("latest_date"))
     return metadata.select("series_id").join(latest, "series_id", "left")
-
-
-def _changed_text(stored: Column, web: Column) -> Column:
-    both_set = (stored.isNotNull() & (stored != "") & web.isNotNull() & (web != ""))
-    return ~(both_set & (stored == web))

@@ -319,12 +319,32 @@ def apply_retry(store: Store, res: I.RunResult, batch: str) -> DataFrame:
     return rows
 
 
+def run_refresh(spark: SparkSession, tables_dir: str, store: Store, limit: int = 0) -> I.RunResult:
+    """Apply the latest refresh run to ``store``.
+
+    A run that stops as a whole (any error before its rows are written)
+    leaves one ERROR run row in the log, then re-raises.  A limited run
+    bypasses the run row, as a manual partial run should.
+    """
+    run_id = latest_run(spark, tables_dir, "refresh")
+    batch = f"refresh-{run_id}"
+    limited = bool(limit and limit > 0)
+    try:
+        res = refresh_result(spark, tables_dir, store.metadata(), limit)
+        apply_refresh(store, res, batch, with_run_row=not limited)
+    except Exception as err:
+        if not limited:
+            row = U.run_failure_row(str(err).splitlines()[0][:500] if str(err) else type(err).__name__,
+                                    SETTINGS.as_of, spark)
+            store.write_log_batch(store.next_log_ids(row, batch, ["action", "series_id"]), batch)
+        raise
+    return res
+
+
 def daily_refresh(spark, tables_dir, limit: int = 0):
     """Run the latest refresh run against a store copy; return one outcome row per series."""
     store = open_store(spark, tables_dir)
-    res = refresh_result(spark, tables_dir, store.metadata(), limit)
-    run_id = latest_run(spark, tables_dir, "refresh")
-    apply_refresh(store, res, f"refresh-{run_id}", with_run_row=not (limit and limit > 0))
+    res = run_refresh(spark, tables_dir, store, limit)
     return res.outcomes.select("series_id", "outcome", "points")
 
 

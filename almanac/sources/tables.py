@@ -94,8 +94,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with a store table's declared schema."""
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])

@@ -84,3 +84,28 @@ def test_table_init_is_repeatable(spark):
     assert sorted(store.init_tables().collect()) == first
     assert store.log().count() == 1
     assert ("update_log", "timestamp", 2, "timestamp_ntz") in [tuple(r) for r in first]
+
+
+def test_a_failed_run_logs_one_error_row(spark, tables_dir):
+    import pytest
+
+    from almanac.plans import refresh_jobs as RJ
+
+    store = RJ.open_store(spark, tables_dir)
+    before = store.log().count()
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("made-up failure for the test")
+
+    original = RJ.refresh_result
+    RJ.refresh_result = broken
+    try:
+        with pytest.raises(RuntimeError):
+            RJ.run_refresh(spark, tables_dir, store)
+    finally:
+        RJ.refresh_result = original
+    rows = store.log(with_partitions=True).filter(F.col("batch") != "import").collect()
+    assert len(rows) == 1
+    assert (rows[0].series_id, rows[0].action, rows[0].status) == ("SYSTEM", "DAILY_UPDATE", "ERROR")
+    assert rows[0].message.startswith("Daily update failed: ")
+    assert store.log().count() == before + 1
