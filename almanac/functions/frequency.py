@@ -56,3 +56,18 @@ def priority_class(col: Column | str) -> Column:
         expr = F.when(low.contains(word), F.lit(cls)) if expr is None else expr.when(
             low.contains(word), F.lit(cls))
     return expr.cast("int")
+
+# Days between two observations a frequency promises, by the first word found;
+# 'semiannual' and 'biweekly' are tested before the words they contain.
+OBSERVATION_PERIODS = [("daily", 1), ("biweekly", 14), ("weekly", 7), ("monthly", 31),
+                       ("quarterly", 92), ("semiannual", 183), ("annual", 366)]
+
+
+def observation_period_days(col: Column | str) -> Column:
+    """Expected days between observations for a frequency text; NULL when none matches."""
+    low = _lower(col)
+    expr = None
+    for word, days in OBSERVATION_PERIODS:
+        expr = F.when(low.contains(word), F.lit(days)) if expr is None else expr.when(
+            low.contains(word), F.lit(days))
+    return expr.cast("int")

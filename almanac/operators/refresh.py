@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.functions.frequency import check_interval_days, is_frequent, priority_class
+from almanac.functions.frequency import (check_interval_days, is_frequent, observation_period_days,
+                                         priority_class)
 from almanac.functions.ordering import global_rank
 from almanac.functions.timeutil import TimeLike, cutoff, ts_lit
 
@@ -142,3 +143,27 @@ def latest_date(metadata: DataFrame, values: DataFrame) -> DataFrame:
     """Latest stored observation date per stored series (NULL-valued points count)."""
     latest = values.groupBy("series_id").agg(F.max("date").alias("latest_date"))
     return metadata.select("series_id").join(latest, "series_id", "left")
+
+
+def series_staleness(metadata: DataFrame, values: DataFrame, as_of: TimeLike,
+                     periods_allowed: int = 2) -> DataFrame:
+    """How far each stored series' latest observation lags the store clock.
+
+    lag_days counts calendar days from the latest observation date to the
+    clock's date; a series is stale when the lag exceeds ``periods_allowed``
+    periods of its frequency, or when it has no observation at all.  Series
+    whose frequency names no period get NULL ``period_days`` and are never
+    stale by lag.  One grouped max over the values, then a join to the
+    dimension.
+    """
+    latest = values.groupBy("series_id").agg(F.max("date").alias("latest_date"))
+    clock = ts_lit(as_of).cast("date")
+    period = observation_period_days("frequency")
+    rows = (metadata.select("series_id", "frequency", period.alias("period_days"))
+            .join(latest, "series_id", "left")
+            .withColumn("lag_days", F.datediff(clock, F.col("latest_date")).cast("int")))
+    stale = (F.col("latest_date").isNull()
+             | (F.col("period_days").isNotNull()
+                & (F.col("lag_days") > F.col("period_days") * int(periods_allowed))))
+    return rows.select("series_id", "frequency", "period_days", "latest_date", "lag_days",
+                       stale.alias("stale"))

@@ -116,3 +116,21 @@ SELECT * FROM (VALUES
   ('update_log', 'status', 5, 'string'), ('update_log', 'message', 6, 'string'))
   AS t(table_name, column_name, position, data_type)
 """
+
+SERIES_STALENESS_SQL = """
+WITH m AS (SELECT series_id, frequency,
+             CAST(CASE WHEN lower(frequency) LIKE '%daily%' THEN 1
+                       WHEN lower(frequency) LIKE '%biweekly%' THEN 14
+                       WHEN lower(frequency) LIKE '%weekly%' THEN 7
+                       WHEN lower(frequency) LIKE '%monthly%' THEN 31
+                       WHEN lower(frequency) LIKE '%quarterly%' THEN 92
+                       WHEN lower(frequency) LIKE '%semiannual%' THEN 183
+                       WHEN lower(frequency) LIKE '%annual%' THEN 366 END AS INTEGER) AS period_days
+           FROM series_metadata),
+v AS (SELECT series_id, max(date) AS latest_date FROM series_values GROUP BY series_id)
+SELECT m.series_id, m.frequency, m.period_days, v.latest_date,
+       CAST(DATE '2025-01-01' - v.latest_date AS INTEGER) AS lag_days,
+       (v.latest_date IS NULL OR (m.period_days IS NOT NULL
+                                  AND DATE '2025-01-01' - v.latest_date > m.period_days * 2)) AS stale
+FROM m LEFT JOIN v ON m.series_id = v.series_id
+"""

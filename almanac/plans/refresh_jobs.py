@@ -409,3 +409,9 @@ def table_init(spark, tables_dir):
     store = Store(spark, new_folder(spark, "store"))
     store.init_tables()
     return store.init_tables()
+
+
+def series_staleness(spark, tables_dir):
+    """Lag of each stored series' latest observation behind the store clock, flagged when stale."""
+    return R.series_staleness(_t(spark, tables_dir, "series_metadata"),
+                              _t(spark, tables_dir, "series_values"), SETTINGS.as_of)

@@ -18,6 +18,7 @@ CASES = [
     (refresh_jobs.fetch_manifest, R.FETCH_MANIFEST_SQL),
     (refresh_jobs.refresh_fetch_plan, R.REFRESH_FETCH_PLAN_SQL),
     (refresh_jobs.latest_date, R.LATEST_DATE_SQL),
+    (refresh_jobs.series_staleness, R.SERIES_STALENESS_SQL),
     (refresh_jobs.landed_page_scan, R.LANDED_PAGE_SCAN_SQL),
     (refresh_jobs.blocked_page_flag, R.BLOCKED_PAGE_FLAG_SQL),
     (catalog_jobs.catalog_dedup, C.CATALOG_DEDUP_SQL),

@@ -96,3 +96,15 @@ def test_priority_ranks(spark):
            for r in R.refresh_priority(meta).collect()}
     assert got == {"d1": (1, 1, 1), "d2": (1, 2, 2), "w": (2, 1, 3), "m": (3, 1, 4), "q": (4, 1, 5)}
     assert {r.series_id for r in R.refresh_limit(meta, 2).collect()} == {"d1", "d2"}
+
+
+def test_staleness(spark):
+    from tests.helpers import values
+    meta = metadata(spark, [("d", "Daily", None, None), ("m", "Monthly", None, None),
+                            ("n", "Not Applicable", None, None), ("e", "Weekly", None, None)])
+    vals = values(spark, [("d", dt.date(2024, 12, 29), 1.0), ("d", dt.date(2024, 12, 30), None),
+                          ("m", dt.date(2024, 11, 30), 2.0), ("n", dt.date(2000, 1, 1), 3.0)])
+    got = {r.series_id: (r.period_days, r.lag_days, r.stale)
+           for r in R.series_staleness(meta, vals, AS_OF).collect()}
+    assert got == {"d": (1, 2, False), "m": (31, 32, False), "n": (None, 9132, False),
+                   "e": (7, None, True)}
