@@ -9,7 +9,7 @@ space collapsed.  Site root https://stats.example.
 _CLEAN = r"""regexp_replace(regexp_replace(regexp_replace(body, '(?s)<!--.*?-->', '', 'g'),
   '(?s)<script.*?</script>', '', 'g'), '(?s)<style.*?</style>', '', 'g')"""
 
-_ANCHOR = r"""'(?s)<a\s[^>]*href="([^"]*)"[^>]*>(.*?)</a>'"""
+_ANCHOR = r"""'(?is)<a\s[^>]*href="([^"]*)"[^>]*>(.*?)</a>'"""
 
 
 def _decode(x: str) -> str:
