@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import anomaly, decontaminate, language_id, lattice_lm, notices, source_mix, url_rules
+from almanac.llm import anomaly, decontaminate, language_id, lattice_lm, notices, repeats, shingle_join, source_mix, url_rules
 from almanac.llm.texts import bucket
 
 
@@ -60,3 +60,14 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontaminate.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return shingle_join.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document when all strings of 200 bytes that occur twice are removed."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
