@@ -6,7 +6,8 @@ share that part (their anchor) and travel as one fragment.  Only fragments
 whose anchor occurs twice or more are sent on.  A task that receives all
 fragments of an anchor sorts what follows the anchors with a suffix array;
 neighbours' common prefixes then tell which windows agree to the right of
-their anchor, and a hash of the bytes before it tells the rest.
+their anchor, and a hash of the bytes before it tells the rest.  Of fragments
+that are equal throughout only one brings its bytes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from almanac.llm.keyset import KeyFilter
 from almanac.llm.suffix_array import suffix_array
+from almanac.llm.tables import saved
 from almanac.llm.texts import CHUNK_BYTES, RangeHash, mix, record_batch, whole_groups
 
 LENGTH = 200
@@ -31,8 +33,8 @@ SYMBOL = 40
 REACH = LENGTH - ANCHOR
 
 FRAGMENTS = pa.schema([("anchor", pa.int64()), ("row_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
-                       ("lead", pa.int32()), ("body", pa.binary()), ("many", pa.bool_())])
-FRAGMENTS_SCHEMA = "anchor long, row_key long, start long, stop long, lead int, body binary, many boolean"
+                       ("lead", pa.int32()), ("content", pa.int64()), ("body", pa.binary()), ("many", pa.bool_())])
+FRAGMENTS_SCHEMA = "anchor long, row_key long, start long, stop long, lead int, content long, body binary, many boolean"
 SPANS = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
 
@@ -82,12 +84,42 @@ def fragments(parts: list[bytes]) -> tuple[np.ndarray, ...]:
     return hashes, part[new], window[new], window[last], anchor[new], grams[anchor[new]].view(np.int64)
 
 
+def contents(hashes, first: np.ndarray, last: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One hash for a fragment's bytes and its anchor's place in them."""
+    return mix(hashes(first, last + LENGTH) + (at - first).astype(np.uint64))
+
+
+def bringer(content: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A key for a row that brings the bytes of a content."""
+    return mix(content + mix(rows.view(np.uint64))).view(np.int64)
+
+
 def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchor hashes of a batch, each with its number of fragments."""
+    """Anchor, content and row key of every fragment; of equal contents in a portion, two at most."""
     for batch in batches:
-        found = [fragments(parts)[-1] for _, _, parts in pieces(batch.column("body").to_pylist())]
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["anchor", "n"])
+        keys = batch.column("row_key").to_numpy()
+        for rows, _, parts in pieces(batch.column("body").to_pylist()):
+            hashes, part, first, last, at, anchor = fragments(parts)
+            content = contents(hashes, first, last, at)
+            order = np.argsort(content, kind="stable")
+            third = np.zeros(len(order), bool)
+            third[order[2:]] = content[order[2:]] == content[order[:-2]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[~third]), pa.array(bringer(content, keys[np.array(rows)[part]])[~third]),
+                 pa.array(content.view(np.int64)[~third])], names=["anchor", "bringer", "content"])
+
+
+def repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors that stand twice or more, with one bringer for each of their contents; only where contents differ."""
+    for table in whole_groups(batches, "anchor"):
+        anchor, key, content = (table.column(c).to_numpy() for c in ("anchor", "bringer", "content"))
+        _, inverse, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+        hit = np.flatnonzero(counts[inverse] > 1)
+        _, one = np.unique(content[hit], return_index=True)
+        one = hit[one]
+        _, group, kinds = np.unique(anchor[one], return_inverse=True, return_counts=True)
+        differ = kinds[group] > 1
+        yield pa.RecordBatch.from_arrays([pa.array(anchor[one]), pa.array(key[one], mask=~differ)], names=["anchor", "bringer"])
 
 
 def merged(starts: np.ndarray, stops: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -99,8 +131,8 @@ def merged(starts: np.ndarray, stops: np.ndarray, rows: np.ndarray) -> tuple[np.
     return starts[first], stops[np.append(first[1:], len(starts)) - 1], rows[first]
 
 
-def repeated_fragments(wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments with a wanted anchor.
+def repeated_fragments(wanted, bringers, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fragments with a wanted anchor, those of ``bringers`` with their bytes.
 
     Fragments that the same portion holds twice are repeated as a whole: their
     spans are given without bytes, and one copy, of no row, stands for them.
@@ -114,18 +146,20 @@ def repeated_fragments(wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             begin = np.cumsum([0, *map(len, parts)])[part]
             shift = np.array(offsets, np.int64)[part] - begin
             row = keys[np.array(rows)[part]] if len(part) else np.zeros(0, np.int64)
-            same = mix(hashes(first, last + LENGTH) + (at - first).astype(np.uint64))
+            same = contents(hashes, first, last, at)
             _, one, inverse, counts = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
             many = counts[inverse] > 1
             spans = merged((first + shift)[many], (last + LENGTH + shift)[many], row[many])
             none = pa.nulls(len(spans[0]), pa.int32())
             yield record_batch(FRAGMENTS, mix(spans[2].view(np.uint64)).view(np.int64), spans[2], spans[0], spans[1], none,
-                               pa.nulls(len(none), pa.binary()), pa.nulls(len(none), pa.bool_()))
-            one = np.sort(one)
+                               pa.nulls(len(none), pa.int64()), pa.nulls(len(none), pa.binary()), pa.nulls(len(none), pa.bool_()))
+            brings = (np.bincount(inverse, bringers(bringer(same, row)), len(one)) > 0).tolist()
             buffer = b"".join(parts)
             yield record_batch(FRAGMENTS, anchor[one], pa.array(row[one], mask=many[one]), (first + shift)[one],
                                (last + LENGTH + shift)[one], (at - first)[one].astype(np.int32),
-                               [buffer[a:b + LENGTH] for a, b in zip(first[one].tolist(), last[one].tolist(), strict=True)], many[one])
+                               same[one].view(np.int64),
+                               [buffer[a:b + LENGTH] if own else None
+                                for a, b, own in zip(first[one].tolist(), last[one].tolist(), brings, strict=True)], many[one])
 
 
 def right_order(rights: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -175,24 +209,24 @@ def repeated_windows(bodies: list[bytes], leads: np.ndarray) -> tuple[np.ndarray
 def spans_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans of rows, from fragments sorted by anchor."""
     for table in whole_groups(batches, "anchor"):
-        ready = table.filter(pc.is_null(table.column("body")))
+        ready = table.filter(pc.is_null(table.column("content")))
         yield record_batch(SPANS, *(ready.column(c).combine_chunks() for c in SPANS.names))
-        table = table.filter(pc.is_valid(table.column("body")))
+        table = table.filter(pc.is_valid(table.column("content")))
         if not table.num_rows:
             continue
-        anchor, start, stop, lead, many = (table.column(c).to_numpy() for c in ("anchor", "start", "stop", "lead", "many"))
-        number: dict[tuple, int] = {}
-        same = np.array([number.setdefault(k, len(number)) for k in zip(
-            anchor.tolist(), lead.tolist(), table.column("body").to_pylist(), strict=True)])
-        whole = (np.bincount(same) > 1) | (np.bincount(same, many) > 0)
-        keys = np.array([k[0] for k in number])
-        first, last = np.full(len(keys), LENGTH), np.full(len(keys), -1)
-        _, inverse, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-        several = np.flatnonzero(sizes[inverse] > 1)
+        anchor, start, stop, lead, content, many = (
+            table.column(c).to_numpy() for c in ("anchor", "start", "stop", "lead", "content", "many"))
+        _, one, same, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+        whole = (times > 1) | (np.bincount(same, many) > 0)
+        brought = np.flatnonzero(table.column("body").is_valid().to_numpy())
+        source = np.full(len(one), -1)
+        source[same[brought]] = brought
+        first, last = np.full(len(one), LENGTH), np.full(len(one), -1)
+        _, inverse, kinds = np.unique(anchor[one], return_inverse=True, return_counts=True)
+        several = np.flatnonzero(kinds[inverse] > 1)
         if len(several):
-            distinct = list(number)
             first[several], last[several] = repeated_windows(
-                [distinct[i][2] for i in several], np.array([distinct[i][1] for i in several]))
+                table.column("body").take(source[several]).to_pylist(), lead[one[several]])
         begin = np.where(whole[same], start, start + first[same])
         end = np.where(whole[same], stop, start + last[same] + LENGTH)
         rows = table.column("row_key").combine_chunks()  # null where a copy stands for others
@@ -203,9 +237,12 @@ def spans_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row_key, start, stop): byte spans covered by repeated strings, possibly overlapping, of keyed texts."""
     texts = texts.select("row_key", "body")
-    counts = texts.select("body").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter(counts.where("n > 1"), "anchor"))
-    found = texts.mapInArrow(lambda batches: repeated_fragments(wanted.value, batches), FRAGMENTS_SCHEMA)
+    repeated = saved(texts.mapInArrow(anchors, "anchor long, bringer long, content long").repartition("anchor")
+                     .sortWithinPartitions("anchor").mapInArrow(repeated_anchors, "anchor long, bringer long"), "repeated_anchors")
+    context = texts.sparkSession.sparkContext
+    wanted = context.broadcast(KeyFilter(repeated, "anchor"))
+    bringers = context.broadcast(KeyFilter(repeated.where("bringer is not null"), "bringer"))
+    found = texts.mapInArrow(lambda batches: repeated_fragments(wanted.value, bringers.value, batches), FRAGMENTS_SCHEMA)
     return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         spans_of_groups, "row_key long, start long, stop long")
 
