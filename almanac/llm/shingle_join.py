@@ -23,8 +23,8 @@ from almanac.llm.keyset import KeyFilter
 from almanac.llm.tables import saved
 from almanac.llm.texts import keyed, mix, record_batch, shingle_sets, whole_groups
 
-#: Shingles that are sorted last, at most: those with at least this fraction of all occurrences.
-FREQUENT = 1_000_000
+#: Shingles found in so many sets are sorted last, so that few sets are indexed under them.
+FREQUENT = 10
 
 PROFILE = pa.schema([("row_key", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("set_key", pa.int64()),
                      ("bits", pa.binary()), ("shingle", pa.int64())])
@@ -62,7 +62,7 @@ def may_be_similar(bits_a: bytes, n_a: int, bits_b: bytes, n_b: int) -> bool:
 
 
 def profiles(texts: DataFrame) -> DataFrame:
-    """A row for each text, and rows of shingles that are frequent in one batch with their counts in ``n``."""
+    """A row for each text, and rows of shingles that a batch holds twice or more with their counts in ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,15 +77,20 @@ def profiles(texts: DataFrame) -> DataFrame:
             every = np.sort(np.concatenate(every)) if every else np.zeros(0, np.uint64)
             starts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, int)
             counts = np.diff(np.append(starts, len(every)))
-            often = counts >= max(2, len(every) // FREQUENT)
+            often = counts > 1
             none = pa.nulls(int(often.sum()), pa.int64())
             yield record_batch(PROFILE, none, none, counts[often], none, pa.nulls(len(none), pa.binary()), every[starts[often]].view(np.int64))
 
     return texts.mapInArrow(run, "row_key long, doc_id long, n long, set_key long, bits binary, shingle long")
 
 
-def prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Index entries of every distinct set of a batch."""
+def prefixes(texts: DataFrame, frequent) -> DataFrame:
+    """Index entries of every distinct set of a batch.
+
+    Shingles that the broadcast filter ``frequent`` answers for come last,
+    the others by their hash: any filter gives one order for all sets, and
+    the result does not depend on which.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,9 +101,7 @@ def prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if not n or key in done:
                     continue
                 done.add(key)
-                last = np.zeros(n, bool)
-                if len(frequent):
-                    last = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+                last = frequent.value(shingles)
                 ordered = np.concatenate((shingles[~last], shingles[last]))[:n - -(-4 * n // 5) + 1]
                 parts.append((ordered.view(np.int64), np.full(len(ordered), n, np.int32), np.full(len(ordered), key),
                               np.arange(len(ordered), dtype=np.int32)))
@@ -132,11 +135,21 @@ def _pairs(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets that follow one another in an index list sorted by size."""
+    """Pairs of sets that follow one another in an index list sorted by size, and of each set with the list's centre.
+
+    The centre is the set with the most entries in shared lists: of a text
+    and its altered copies it is the text itself, to which all are similar
+    even where two copies are not.
+    """
     for table in whole_groups(batches, "shingle"):
-        shingle, n, key, pos = (table.column(c).to_numpy() for c in INDEX.names)
-        at = np.flatnonzero((shingle[1:] == shingle[:-1]) & fit(n[1:].astype(int), pos[1:], n[:-1].astype(int), pos[:-1]))
-        yield _pairs([key[at]], [key[at + 1]])
+        shingle, n, key, pos, shared = (table.column(c).to_numpy() for c in [*INDEX.names, "shared"])
+        n = n.astype(np.int64)
+        at = np.flatnonzero((shingle[1:] == shingle[:-1]) & fit(n[1:], pos[1:], n[:-1], pos[:-1]))
+        starts = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
+        sizes = np.diff(np.append(starts, len(shingle)))
+        centre = np.repeat(np.lexsort((key, shared, shingle))[starts + sizes - 1], sizes)
+        own = np.flatnonzero((np.arange(len(key)) != centre) & fit(n, pos, n[centre], pos[centre]))
+        yield _pairs([key[at], key[own]], [key[at + 1], key[centre[own]]])
 
 
 def across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,14 +234,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     profile = saved(profiles(texts), "shingle_profiles")
     rows = profile.where("set_key is not null")
     counted = profile.where("set_key is null").groupBy("shingle").agg(F.sum("n").alias("n"))
-    total = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counted.where(F.col("n") > max(10, total // FREQUENT)).select("shingle").toArrow()
-    frequent = np.sort(frequent.column(0).to_numpy().view(np.uint64))
+    frequent = spark.sparkContext.broadcast(KeyFilter(counted.where(F.col("n") >= FREQUENT), "shingle"))
     sets = saved(rows.where("n > 0").groupBy("set_key").agg(
         F.first("n").alias("n"), F.first("bits").alias("bits"), F.min("row_key").alias("row_key")), "shingle_sets")
 
     index = saved(sorted_index(prefixes(texts.select("body"), frequent), shared_entries, INDEX_SCHEMA), "shingle_index")
-    near = links(sorted_index(index, neighbours, "a long, b long"), sets, texts)
+    entries = index.groupBy("set_key").agg(F.count("*").alias("shared"))
+    near = links(sorted_index(index.join(entries, "set_key").select(*INDEX.names, "shared"), neighbours, "a long, b long"), sets, texts)
     groups = components(near)
     labelled = index.join(groups, index.set_key == groups.node, "left").select(
         *INDEX.names, F.coalesce("component", "set_key").alias("component"))
