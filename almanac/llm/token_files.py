@@ -52,9 +52,9 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, width: int = 2
     stitched = found.select(
         "file", "ends", (F.col("first_token") + F.col("tokens")).alias("stop"),
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("docs_before"),
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier) + 1, F.lit(0)).alias("open_since"),
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier) + 1, F.lit(0)).alias("open_since"),
         F.count("block").over(later).alias("blocks_after"))
-    rest = F.col("stop") > F.coalesce(F.element_at("ends", -1) + 1, F.col("open_since"))
+    rest = F.col("stop") > F.coalesce(F.try_element_at("ends", F.lit(-1)) + 1, F.col("open_since"))
     closed = F.when((F.col("blocks_after") == 0) & rest, F.concat("ends", F.array("stop"))).otherwise(F.col("ends"))
     return (stitched.withColumn("ends", closed)
             .select("file", "docs_before", F.posexplode(F.arrays_zip(

@@ -39,9 +39,9 @@ def test_text_counts_by_hand():
 def test_anomalies_and_fixed_rules(spark):
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("abcdefgh"), 5))
-    good = [(i, " ".join(word() for _ in range(80))) for i in range(150)]
+    good = [(i, " ".join(word() for _ in range(80))) for i in range(10, 160)]
     bad = [(500 + i, " ".join(word() + "$$$" for _ in range(80))) for i in range(5)]
-    labels = spark.createDataFrame([(i, 1) for i in range(0, 150, 2)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, 1) for i in range(10, 160, 2)], "doc_id long, quality int")
     found = {r.doc_id: r for r in anomaly.quality_verdicts(frame(spark, good + bad + ODD + [(900, "spam spam " * 60)]), labels).collect()}
     assert all(found[i].kept for i, _ in good) and not any(found[i].kept for i, _ in bad)
     assert found[900].base_failed and found[1].base_failed and not found[None].kept
