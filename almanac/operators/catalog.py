@@ -22,8 +22,7 @@ from almanac.functions.ordering import global_rank
 from almanac.functions.rows import single_row
 from almanac.operators.pages import (category_link_extract, is_blocked, next_page_extract,
                                      series_link_extract, usable)
-
-MAX_CRAWL_LEVELS = 100_000
+from almanac.sources.workspace import new_folder
 
 
 def _non_empty(col: Column) -> Column:
@@ -116,20 +115,26 @@ class CrawlGraph:
         self.subcategory_links = category_link_extract(good, base, elements).join(urls, "fetch_id")
 
 
-def category_reachability(graph: CrawlGraph, start: str,
-                          max_levels: int = MAX_CRAWL_LEVELS) -> DataFrame:
+def category_reachability(graph: CrawlGraph, start: str) -> DataFrame:
     """Breadth-first walk from ``start``: url, depth, visit_rank, processed.
 
     One row per distinct URL ever queued.  A URL whose page is missing,
-    failed or blocked is popped but neither processed nor expanded.
+    failed or blocked is popped but neither processed nor expanded.  Every
+    level is written once, beside those before it; the walk ends with the
+    first level that finds no new URL.
     """
     spark = graph.edges.sparkSession
+    folder = new_folder(spark, "crawl_walk")
+
+    def written(rows: DataFrame, depth: int) -> DataFrame:
+        rows.write.parquet(f"{folder}/level-{depth}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/level-{depth}")
+
     level = (spark.range(1).select(F.lit(start).alias("url"), F.lit(0).alias("depth"),
                                    F.lit(1).cast("bigint").alias("visit_rank")))
     level = level.join(graph.pages, "url", "left").withColumn(
         "processed", F.coalesce(F.col("usable"), F.lit(False))).drop("usable")
-    level = level.checkpoint(eager=True)
-    seen = level
+    level = seen = written(level, 0)
     queued = 1
     depth = 0
     while True:
@@ -142,20 +147,16 @@ def category_reachability(graph: CrawlGraph, start: str,
                  .select(F.col("dst").alias("url"), F.col("k.parent_rank").alias("parent_rank"),
                          F.col("k.link_pos").alias("link_pos")))
         ranked = global_rank(first, [F.col("parent_rank").asc(), F.col("link_pos").asc()], "_r")
-        nxt = (ranked.join(graph.pages, "url", "left")
+        level = written(ranked.join(graph.pages, "url", "left")
                .select("url", F.lit(depth + 1).alias("depth"),
                        (F.col("_r") + F.lit(queued)).cast("bigint").alias("visit_rank"),
-                       F.coalesce(F.col("usable"), F.lit(False)).alias("processed"))
-               .checkpoint(eager=True))
-        added = nxt.count()
+                       F.coalesce(F.col("usable"), F.lit(False)).alias("processed")), depth + 1)
+        added = level.count()
         if added == 0:
             break
         depth += 1
-        if depth > max_levels:
-            raise RuntimeError(f"crawl did not finish within {max_levels} levels")
         queued += added
-        seen = seen.unionByName(nxt).checkpoint(eager=True)
-        level = nxt
+        seen = spark.read.schema(level.schema).parquet(f"{folder}/*")
     return seen.select("url", F.col("depth").cast("int").alias("depth"), "visit_rank", "processed")
 
 

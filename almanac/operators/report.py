@@ -34,12 +34,16 @@ def _stack(df: DataFrame, entries: list[tuple[str, str, Column]]) -> DataFrame:
 
 
 def daily_report(metadata: DataFrame | None, values: DataFrame | None, log: DataFrame,
-                 as_of: TimeLike, k: int = 10) -> DataFrame:
-    """Report rows for ``as_of``: integrity, error figures, updated series, health, lists, mix."""
+                 as_of: TimeLike, k: int = 10, audit: DataFrame | None = None) -> DataFrame:
+    """Report rows for ``as_of``: integrity, error figures, updated series, health, lists, mix.
+
+    ``audit`` is the integrity audit to report; by default the given tables are audited.
+    """
     spark = log.sparkSession
     report_date = F.lit(to_datetime(as_of).date())
-    audit = M.table_integrity_audit(spark, {"series_metadata": metadata, "series_values": values,
-                                            "update_log": log})
+    if audit is None:
+        audit = M.table_integrity_audit(spark, {"series_metadata": metadata, "series_values": values,
+                                                "update_log": log})
     ok = audit.agg(F.min(F.col("tables_ok").cast("int")).alias("ok"))
     counts = M.table_counts(metadata, values, spark)
     integrity = single_row([ok, counts])

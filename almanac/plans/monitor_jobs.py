@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import monitor as M
 from almanac.plans.settings import STORE_CLOCK
-from almanac.sources.tables import read_table
+from almanac.sources.tables import read_table, store_tables, stored_table, table_or_none
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def last_success(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the metadata and values tables."""
-    return M.table_counts(read_table(spark, tables_dir, "series_metadata"),
-                          read_table(spark, tables_dir, "series_values"))
+    return M.table_counts(stored_table(spark, tables_dir, "series_metadata"),
+                          stored_table(spark, tables_dir, "series_values"), spark)
 
 
 def frequency_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,14 +100,7 @@ def series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence, missing required columns and size of each store table in the folder."""
-    from almanac.sources.tables import table_path
-    import os
-
-    tables = {}
-    for name in M.REQUIRED_COLUMNS:
-        path = table_path(tables_dir, name)
-        tables[name] = spark.read.parquet(path) if os.path.exists(path) else None
-    return M.table_integrity_audit(spark, tables)
+    return M.table_integrity_audit(spark, store_tables(spark, tables_dir))
 
 
 def error_alert(spark: SparkSession, tables_dir: str,
@@ -126,8 +119,9 @@ def daily_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     from almanac.operators.report import daily_report as report
     from almanac.sources.workspace import new_folder
 
-    rows = report(read_table(spark, tables_dir, "series_metadata"),
-                  read_table(spark, tables_dir, "series_values"), _log(spark, tables_dir), STORE_CLOCK)
+    rows = report(table_or_none(spark, tables_dir, "series_metadata"),
+                  table_or_none(spark, tables_dir, "series_values"), _log(spark, tables_dir), STORE_CLOCK,
+                  audit=M.table_integrity_audit(spark, store_tables(spark, tables_dir)))
     out = out_dir or new_folder(spark, "daily_report")
     rows.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(out)
     return spark.read.parquet(out).select("report_date", "section", "rank", "label", "value")

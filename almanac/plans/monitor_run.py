@@ -9,6 +9,7 @@ from almanac.operators import monitor as M
 from almanac.operators.report import daily_report
 from almanac.plans import refresh_jobs as RJ
 from almanac.plans.settings import STORE_CLOCK, latest_run
+from almanac.sources.tables import store_tables
 from almanac.sources.workspace import new_folder
 
 
@@ -22,17 +23,15 @@ def monitor_full_run(spark: SparkSession, tables_dir: str,
     and in the alert.  Returns the report rows.
     """
     out = out_dir or new_folder(spark, "monitor_full_run")
+    M.table_integrity_audit(spark, store_tables(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out}/audit")
+    audit = spark.read.parquet(f"{out}/audit")
     store = RJ.open_store(spark, tables_dir, f"{out}/store")
-    audit = M.table_integrity_audit(spark, {"series_metadata": store.metadata(),
-                                            "series_values": store.values(),
-                                            "update_log": store.log()})
-    audit.write.mode("errorifexists").parquet(f"{out}/audit")
 
     res = RJ.retry_result(spark, tables_dir, store.log())
     RJ.apply_retry(store, res, f"retry-{latest_run(spark, tables_dir, 'retry')}")
 
     log = store.log(with_partitions=True)
-    report = daily_report(store.metadata(), store.values(), log, STORE_CLOCK)
+    report = daily_report(store.metadata(), store.values(), log, STORE_CLOCK, audit=audit)
     report.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(f"{out}/report")
     alert = M.error_alert(log, STORE_CLOCK, threshold).checkpoint(eager=True)
     if not alert.isEmpty():

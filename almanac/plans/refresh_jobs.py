@@ -8,8 +8,11 @@ folder is only ever read.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,10 +244,15 @@ def refresh_result(spark, tables_dir, metadata: DataFrame | None = None,
                        metadata=res.metadata.checkpoint(eager=True), touched=res.touched)
 
 
-def retry_result(spark, tables_dir, log: DataFrame | None = None) -> I.RunResult:
-    """Outcomes and stored rows of the latest retry run over the given tables."""
+def retry_result(spark, tables_dir, log: DataFrame | None = None, days: int = 1,
+                 max_retries: int = M.DEFAULT_MAX_RETRIES) -> I.RunResult:
+    """Outcomes and stored rows of the latest retry run over the given tables.
+
+    Series that failed in the last ``days`` are retried if they were retried
+    fewer than ``max_retries`` times.
+    """
     log = log if log is not None else _t(spark, tables_dir, "update_log")
-    eligible = M.retry_eligible(log, SETTINGS.as_of, 1, M.DEFAULT_MAX_RETRIES).select("series_id")
+    eligible = M.retry_eligible(log, SETTINGS.as_of, days, max_retries).select("series_id")
     site = SETTINGS.site
     res = I.retry_run(eligible, I.RunPages.parse(_scan(spark, tables_dir, "retry")),
                       SETTINGS.as_of, site.series_page_fmt, site.series_csv_fmt, SETTINGS.publisher)
@@ -292,68 +300,109 @@ def apply_values(store: Store, incoming: DataFrame) -> None:
     store.write_values_buckets(merged.checkpoint(eager=True))
 
 
-def apply_refresh(store: Store, res: I.RunResult, batch: str, with_run_row: bool = True) -> DataFrame:
-    """Write a refresh to the store: values, then metadata, then the log. Returns log rows."""
-    apply_values(store, res.values)
-    meta = U.metadata_upsert(store.metadata(), res.metadata)
-    meta = U.last_checked_touch(meta, res.touched, SETTINGS.as_of)
-    store.replace_metadata(meta)
+def refresh_log_rows(res: I.RunResult, spark: SparkSession, with_run_row: bool = True) -> DataFrame:
+    """The rows (without ids) a refresh appends to the log."""
     rows = U.update_log_rows(res.outcomes, SETTINGS.as_of)
     if with_run_row:
-        counts = I.outcome_counts(res.outcomes, None, store.spark)
-        rows = rows.unionByName(U.run_log_row(counts, SETTINGS.as_of))
-    rows = store.next_log_ids(rows, batch, ["action", "series_id"]).checkpoint(eager=True)
-    store.write_log_batch(rows, batch)
+        rows = rows.unionByName(U.run_log_row(I.outcome_counts(res.outcomes, None, spark), SETTINGS.as_of))
     return rows
 
 
-def apply_retry(store: Store, res: I.RunResult, batch: str) -> DataFrame:
-    """Write a retry to the store: recovered values and metadata, then RETRY and UPDATE rows."""
-    apply_values(store, res.values)
-    store.replace_metadata(U.metadata_upsert(store.metadata(), res.metadata))
+def retry_log_rows(res: I.RunResult) -> DataFrame:
+    """The RETRY and UPDATE rows (without ids) a retry appends to the log."""
     success = res.outcomes.filter(F.col("outcome") == "success").withColumn("outcome", F.lit("updated"))
-    rows = U.retry_log_rows(res.outcomes, SETTINGS.as_of).unionByName(
-        U.update_log_rows(success, SETTINGS.as_of))
-    rows = store.next_log_ids(rows, batch, ["action", "series_id"]).checkpoint(eager=True)
+    return U.retry_log_rows(res.outcomes, SETTINGS.as_of).unionByName(U.update_log_rows(success, SETTINGS.as_of))
+
+
+LOG_ORDER = ["action", "series_id"]
+
+
+def write_run(store: Store, res: I.RunResult, rows: DataFrame, batch: str) -> DataFrame:
+    """Write a run to the store: values, then metadata, then its log rows, which are returned."""
+    apply_values(store, res.values)
+    meta = U.metadata_upsert(store.metadata(), res.metadata)
+    store.replace_metadata(U.last_checked_touch(meta, res.touched, SETTINGS.as_of))
     store.write_log_batch(rows, batch)
     return rows
 
 
+def apply_refresh(store: Store, res: I.RunResult, batch: str, with_run_row: bool = True) -> DataFrame:
+    """Write a refresh to the store. Returns its log rows."""
+    rows = store.next_log_ids(refresh_log_rows(res, store.spark, with_run_row), batch, LOG_ORDER)
+    return write_run(store, res, rows.checkpoint(eager=True), batch)
+
+
+def apply_retry(store: Store, res: I.RunResult, batch: str) -> DataFrame:
+    """Write a retry to the store. Returns its log rows."""
+    return write_run(store, res, store.next_log_ids(retry_log_rows(res), batch, LOG_ORDER).checkpoint(eager=True), batch)
+
+
+def decided_run(store: Store, batch: str, decide: Callable[[], I.RunResult],
+                log_rows: Callable[[I.RunResult], DataFrame]) -> tuple[I.RunResult, DataFrame]:
+    """What a run decided and the rows it logs, saved before the run first writes to the store.
+
+    The first call decides and saves; later calls for the same batch, after a
+    stop or as a repetition, read what was saved.  So they write the same
+    rows again instead of judging series by tables the run has already
+    changed.
+    """
+    spark, folder = store.spark, f"{store.root}/runs/{batch}"
+    try:
+        saved = spark.read.schema("attempt string").parquet(f"{folder}/decided").first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        saved = None
+    if saved is None:
+        attempt = f"{folder}/{uuid.uuid4().hex}"
+        res = decide()
+        rows = store.next_log_ids(log_rows(res), batch, LOG_ORDER)
+        parts = {"outcomes": res.outcomes, "values": res.values, "metadata": res.metadata,
+                 "touched": res.touched.select("series_id"), "log": rows}
+        for name, df in parts.items():
+            df.write.parquet(f"{attempt}/{name}")
+        store.reserve_log_ids(spark.read.parquet(f"{attempt}/log"), batch)
+        spark.createDataFrame([(attempt,)], "attempt string").write.mode("overwrite").parquet(f"{folder}/decided")
+    else:
+        attempt = saved["attempt"]
+    part = {name: spark.read.parquet(f"{attempt}/{name}") for name in ("outcomes", "values", "metadata", "touched", "log")}
+    return I.RunResult(**{k: v for k, v in part.items() if k != "log"}), part["log"]
+
+
 def run_refresh(spark: SparkSession, tables_dir: str, store: Store, limit: int = 0) -> I.RunResult:
-    """Apply the latest refresh run to ``store``.
+    """Apply the latest refresh run to ``store``; repeating or restarting it leaves the same tables.
 
-    A run that stops as a whole (any error before its rows are written)
-    leaves one ERROR run row in the log, then re-raises.  A limited run
-    bypasses the run row, as a manual partial run should.
+    A run that stops as a whole logs one ERROR run row with the whole error,
+    in a partition of its own, then re-raises.  A limited run bypasses the
+    run rows, as a manual partial run should.
     """
-    run_id = latest_run(spark, tables_dir, "refresh")
-    batch = f"refresh-{run_id}"
     limited = bool(limit and limit > 0)
+    batch = f"refresh-{latest_run(spark, tables_dir, 'refresh')}" + (f"-first-{limit}" if limited else "")
     try:
-        res = refresh_result(spark, tables_dir, store.metadata(), limit)
-        apply_refresh(store, res, batch, with_run_row=not limited)
+        res, rows = decided_run(store, batch, lambda: refresh_result(spark, tables_dir, store.metadata(), limit),
+                                lambda res: refresh_log_rows(res, spark, with_run_row=not limited))
+        write_run(store, res, rows, batch)
     except Exception as err:
         if not limited:
-            row = U.run_failure_row(str(err).splitlines()[0][:500] if str(err) else type(err).__name__,
-                                    SETTINGS.as_of, spark)
-            store.write_log_batch(store.next_log_ids(row, batch, ["action", "series_id"]), batch)
+            failure = f"{batch}-failure-{uuid.uuid4().hex}"
+            row = U.run_failure_row(str(err) or type(err).__name__, SETTINGS.as_of, spark)
+            store.write_log_batch(store.next_log_ids(row, failure, LOG_ORDER), failure)
         raise
     return res
 
 
 def daily_refresh(spark, tables_dir, limit: int = 0):
     """Run the latest refresh run against a store copy; return one outcome row per series."""
-    store = open_store(spark, tables_dir)
-    res = run_refresh(spark, tables_dir, store, limit)
+    res = run_refresh(spark, tables_dir, open_store(spark, tables_dir), limit)
     return res.outcomes.select("series_id", "outcome", "points")
 
 
-def retry_run(spark, tables_dir):
+def retry_run(spark, tables_dir, days: int = 1, max_retries: int = M.DEFAULT_MAX_RETRIES):
     """Run the latest retry run against a store copy; return one outcome row per series."""
     store = open_store(spark, tables_dir)
-    res = retry_result(spark, tables_dir, store.log())
-    run_id = latest_run(spark, tables_dir, "retry")
-    apply_retry(store, res, f"retry-{run_id}")
+    batch = f"retry-{latest_run(spark, tables_dir, 'retry')}"
+    res, rows = decided_run(store, batch, lambda: retry_result(spark, tables_dir, store.log(), days, max_retries), retry_log_rows)
+    write_run(store, res, rows, batch)
     return res.outcomes.select("series_id", "outcome", "points")
 
 
@@ -405,10 +454,8 @@ def values_upsert(spark, tables_dir):
 
 
 def table_init(spark, tables_dir):
-    """Declared store schemas, after creating missing tables in a store over the folder's copy."""
-    store = Store(spark, new_folder(spark, "store"))
-    store.init_tables()
-    return store.init_tables()
+    """Declared store schemas, after creating the tables that the folder's store lacks; present ones keep their rows."""
+    return open_store(spark, tables_dir).init_tables()
 
 
 def series_staleness(spark, tables_dir):

@@ -6,6 +6,7 @@ columns and types the store path writes, and the raw inputs keep theirs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -94,3 +95,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One table with the columns it really has, or None when it is absent, on any storage Spark reads."""
+    try:
+        return spark.read.parquet(table_path(folder, name))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def store_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame | None]:
+    """The store tables of a folder as they are, for audits."""
+    return {name: stored_table(spark, folder, name) for name in STORE_SCHEMAS}
+
+
+def table_or_none(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One table with its declared schema, or None when it is absent."""
+    return None if stored_table(spark, folder, name) is None else read_table(spark, folder, name)

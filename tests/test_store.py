@@ -2,11 +2,15 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from almanac.operators import upsert as U
+from almanac.plans import monitor_jobs as MJ
 from almanac.plans import refresh_jobs
+from almanac.plans import refresh_jobs as RJ
 from almanac.sources.store import Store, bucket_of
+from almanac.sources.tables import read_table
 from almanac.sources.workspace import new_folder
 from tests.helpers import AS_OF, log, metadata, values
 
@@ -87,9 +91,7 @@ def test_table_init_is_repeatable(spark):
 
 
 def test_a_failed_run_logs_one_error_row(spark, tables_dir):
-    import pytest
 
-    from almanac.plans import refresh_jobs as RJ
 
     store = RJ.open_store(spark, tables_dir)
     before = store.log().count()
@@ -109,3 +111,51 @@ def test_a_failed_run_logs_one_error_row(spark, tables_dir):
     assert (rows[0].series_id, rows[0].action, rows[0].status) == ("SYSTEM", "DAILY_UPDATE", "ERROR")
     assert rows[0].message.startswith("Daily update failed: ")
     assert store.log().count() == before + 1
+
+
+def _tables(store):
+    failed = "message NOT LIKE 'Daily update failed%'"
+    return [sorted(map(tuple, df.collect()), key=repr) for df in (store.values(), store.metadata(), store.log().where(failed))]
+
+
+def test_a_repeated_or_restarted_refresh_leaves_the_same_tables(spark, small_dir, monkeypatch):
+    whole = RJ.open_store(spark, small_dir)
+    RJ.run_refresh(spark, small_dir, whole)
+    want = _tables(whole)
+    RJ.run_refresh(spark, small_dir, whole)
+    assert _tables(whole) == want
+
+    stopped = RJ.open_store(spark, small_dir)
+    for step in ("write_values_buckets", "replace_metadata", "write_log_batch"):
+        write, calls = getattr(Store, step), []
+
+        def stop_after(self, *args, write=write, calls=calls):
+            write(self, *args)
+            calls.append(1)
+            if len(calls) == 1:
+                raise RuntimeError("stopped\nhere")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Store, step, stop_after)
+            with pytest.raises(RuntimeError):
+                RJ.run_refresh(spark, small_dir, stopped)
+    RJ.run_refresh(spark, small_dir, stopped)
+    assert _tables(stopped) == want
+    failures = stopped.log().where("message LIKE 'Daily update failed: stopped%'")
+    assert [r.message for r in failures.collect()] == ["Daily update failed: stopped\nhere"] * 3
+    assert stopped.log().groupBy("id").count().where("count > 1").isEmpty()
+
+
+def test_missing_tables_and_columns_show_in_audit_and_report(spark, small_dir, tmp_path):
+    for name in ("series_metadata", "update_log"):
+        df = read_table(spark, small_dir, name)
+        (df.drop("units") if name == "series_metadata" else df).write.parquet(f"{tmp_path}/{name}.parquet")
+    audit = {r.table_name: r for r in MJ.table_integrity_audit(spark, str(tmp_path)).collect()}
+    assert not audit["series_values"].present and not audit["series_metadata"].tables_ok
+    assert MJ.table_counts(spark, str(tmp_path)).first().values_rows == 0
+    report = MJ.daily_report(spark, str(tmp_path)).where("label = 'tables_ok'").collect()
+    assert [r.value for r in report] == [0.0]
+    store = RJ.open_store(spark, str(tmp_path))
+    rows = store.log().count()
+    store.init_tables()
+    assert store.log().count() == rows > 0 and store.values().isEmpty()
