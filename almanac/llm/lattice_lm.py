@@ -49,6 +49,7 @@ class Lattice:
         self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.bytes = [pieces[f"<0x{b:02X}>"] for b in range(256)]
+        self.spelt: dict[str, float] = {}
 
     @classmethod
     def of(cls, model: sentencepiece.SentencePieceProcessor, uses: dict[int, int], ends: int) -> Lattice:
@@ -73,7 +74,9 @@ class Lattice:
         for end in range(1, len(text) + 1):
             terms = [reach[start] + p for start in range(max(0, end - longest), end)
                      if (p := get(text[start:end])) is not None]
-            terms.append(reach[end - 1] + sum(self.bytes[b] for b in text[end - 1].encode("utf-8", "replace")))
+            if (spelt := self.spelt.get(text[end - 1])) is None:
+                spelt = self.spelt[text[end - 1]] = sum(self.bytes[b] for b in text[end - 1].encode("utf-8", "replace"))
+            terms.append(reach[end - 1] + spelt)
             top = max(terms)
             reach[end] = top + math.log(sum(math.exp(t - top) for t in terms)) if len(terms) > 1 else top
         return reach[-1]
