@@ -47,7 +47,8 @@ class Lattice:
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        #: Every beginning of a piece; 0 where it is no piece itself.
+        self.starts = {piece[:i]: 0.0 for piece in pieces for i in range(1, len(piece))} | pieces
         self.bytes = [pieces[f"<0x{b:02X}>"] for b in range(256)]
         self.spelt: dict[str, float] = {}
 
@@ -69,16 +70,23 @@ class Lattice:
 
         Characters that no piece holds are spelt with the byte pieces.
         """
-        text, get, longest = MARK + word, self.pieces.get, self.longest
-        reach = [0.0] + [None] * len(text)
-        for end in range(1, len(text) + 1):
-            terms = [reach[start] + p for start in range(max(0, end - longest), end)
-                     if (p := get(text[start:end])) is not None]
-            if (spelt := self.spelt.get(text[end - 1])) is None:
-                spelt = self.spelt[text[end - 1]] = sum(self.bytes[b] for b in text[end - 1].encode("utf-8", "replace"))
-            terms.append(reach[end - 1] + spelt)
-            top = max(terms)
-            reach[end] = top + math.log(sum(math.exp(t - top) for t in terms)) if len(terms) > 1 else top
+        text = MARK + word
+        size, starts, exp, log = len(text), self.starts, math.exp, math.log
+        terms: list[list[float]] = [[] for _ in range(size + 1)]
+        reach = [0.0] * (size + 1)
+        for at in range(size):
+            here = reach[at]
+            for end in range(at + 1, size + 1):
+                if (p := starts.get(text[at:end])) is None:
+                    break
+                if p < 0:
+                    terms[end].append(here + p)
+            if (spelt := self.spelt.get(text[at])) is None:
+                spelt = self.spelt[text[at]] = sum(self.bytes[b] for b in text[at].encode("utf-8", "replace"))
+            ways = terms[at + 1]
+            ways.append(here + spelt)
+            top = max(ways)
+            reach[at + 1] = top + log(sum([exp(t - top) for t in ways])) if len(ways) > 1 else top
         return reach[-1]
 
 
