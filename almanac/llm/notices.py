@@ -9,8 +9,10 @@ allowing k edits is cut into k + 1 pieces, one of which must occur unchanged
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -97,15 +99,20 @@ def scan(body: bytes, notices: list[Notice]) -> tuple:
     split = body.translate(_TO_WORDS).split()
     words = b" " + b" ".join(split) + b" "
 
+    starts_of_words: list[int] = []
+
     def number(at: int) -> int:
-        return words.count(b" ", 0, at) - 1
+        if not starts_of_words:  # only texts that hold something need them
+            starts_of_words.extend(accumulate((len(w) + 1 for w in split), initial=1))
+        return bisect(starts_of_words, at) - 1
 
     base = [(number(at), label) for phrase, label in PHRASES.items() for at in places(words, phrase.encode())]
     found = sorted((edits / len(n.text), a, b, edits, n.label) for n in notices for a, b, edits in n.find(words))
     spans, taken = [], []
     for share, a, b, edits, label in found:  # of overlapping notices, the one with the fewest edits
-        if all(b <= x or y <= a for x, y in taken):
-            taken.append((a, b))
+        i = bisect(taken, (a, b))
+        if (i == 0 or taken[i - 1][1] <= a) and (i == len(taken) or b <= taken[i][0]):
+            taken.insert(i, (a, b))
             spans.append((label, max(0, number(a + 1)), max(0, number(b - 1)), edits, 1 - share))
     starts = [at for at, _ in base]
     base_labels = {label for _, label in base}
