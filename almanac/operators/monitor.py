@@ -12,7 +12,7 @@ series: the same split the store's reporting has always used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -328,22 +328,29 @@ def series_health(log: DataFrame) -> DataFrame:
     """Per real series over the whole log: successes, errors, retries, last success and error,
     and the errors logged since its last success (all of them if it never succeeded).
 
-    Two grouped aggregates with map-side combining; the second joins the
-    per-series last success back to the log on ``series_id``, where AQE
-    splits a hot series' partition instead of handing it to one task.
+    Counts are first taken per series and day, so that a series holding a
+    large part of the log is spread over its days; only errors on the day of
+    the last success are compared with it one by one.
     """
-    rows = log.filter(_is_series(F.col("series_id")))
-    firsts = rows.groupBy("series_id").agg(
-        F.count_if(F.col("status") == "SUCCESS").cast("bigint").alias("successes"),
-        F.count_if(F.col("status") == "ERROR").cast("bigint").alias("errors"),
-        F.count_if(F.col("action") == "RETRY").cast("bigint").alias("retries"),
+    rows = log.filter(_is_series(F.col("series_id"))).withColumn("day", F.col("timestamp").cast("date"))
+    days = rows.groupBy("series_id", "day").agg(
+        F.count_if(F.col("status") == "SUCCESS").alias("successes"),
+        F.count_if(F.col("status") == "ERROR").alias("errors"),
+        F.count_if(F.col("action") == "RETRY").alias("retries"),
         F.max(F.when(F.col("status") == "SUCCESS", F.col("timestamp"))).alias("last_success"),
         F.max(F.when(F.col("status") == "ERROR", F.col("timestamp"))).alias("last_error"))
-    since = (rows.filter(F.col("status") == "ERROR").select("series_id", "timestamp")
-             .join(firsts.select("series_id", "last_success"), "series_id")
-             .filter(F.col("last_success").isNull() | (F.col("timestamp") > F.col("last_success")))
-             .groupBy("series_id").agg(F.count(F.lit(1)).cast("bigint").alias("errors_since_success")))
-    return (firsts.join(since, "series_id", "left")
+    latest = F.max("last_success").over(Window.partitionBy("series_id"))
+    totals = (days.withColumn("latest", latest).groupBy("series_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("successes", "errors", "retries")],
+        F.max("last_success").alias("last_success"), F.max("last_error").alias("last_error"),
+        F.sum(F.when(F.col("latest").isNull() | (F.col("day") > F.col("latest").cast("date")), F.col("errors"))
+              .otherwise(0)).alias("on_later_days")))
+    same_day = (rows.filter(F.col("status") == "ERROR").select("series_id", "day", "timestamp")
+                .join(totals.select("series_id", F.col("last_success").cast("date").alias("day"), "last_success"),
+                      ["series_id", "day"])
+                .filter(F.col("timestamp") > F.col("last_success"))
+                .groupBy("series_id").agg(F.count("*").alias("on_same_day")))
+    since = F.col("on_later_days") + F.coalesce(F.col("on_same_day"), F.lit(0))
+    return (totals.join(same_day, "series_id", "left")
             .select("series_id", "successes", "errors", "retries", "last_success", "last_error",
-                    F.coalesce(F.col("errors_since_success"), F.lit(0)).cast("bigint")
-                    .alias("errors_since_success")))
+                    since.cast("bigint").alias("errors_since_success")))

@@ -19,12 +19,16 @@ micro-batch then:
 
 Every step starts from the stored tables and the staged pages, so replays and
 restarts are idempotent, and after the last batch the tables equal the batch
-refresh.  Work per batch grows with the pages it brings, not with the run.
+refresh.  Staged pages are kept by series bucket, so a batch reads only those
+of the buckets it touches; the stored values are scanned once per batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,7 +58,8 @@ STATE_SCHEMA = T.StructType([
     T.StructField("bucket", T.IntegerType()),
 ])
 OBS_SCHEMA = T.StructType(SERIES_VALUES_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-STAGED_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("epoch", T.IntegerType())])
+STAGED_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("epoch", T.IntegerType()),
+                                                     T.StructField("bucket", T.IntegerType())])
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -64,10 +69,13 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
+def _series_of_page() -> Column:
+    return (F.when(F.col("kind") == "csv", series_id_of_csv(F.col("url")))
+            .when(F.col("kind") == "series", last_segment(F.col("url"))))
+
+
 def _mentioned_ids(landed: DataFrame) -> DataFrame:
-    sid = (F.when(F.col("kind") == "csv", series_id_of_csv(F.col("url")))
-           .when(F.col("kind") == "series", last_segment(F.col("url"))))
-    return landed.select(sid.alias("series_id")).filter(F.col("series_id").isNotNull()).distinct()
+    return landed.select(_series_of_page().alias("series_id")).filter(F.col("series_id").isNotNull()).distinct()
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
@@ -99,7 +107,18 @@ class RunState:
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
 
     def observations(self) -> DataFrame:
-        return self.spark.read.schema(OBS_SCHEMA).parquet(self.obs_path)
+        """The run's observations, without the row that marks each bucket as written."""
+        return self.spark.read.schema(OBS_SCHEMA).parquet(self.obs_path).filter(F.col("series_id").isNotNull())
+
+    def started(self) -> bool:
+        """Whether start() has finished, here or in an earlier process."""
+        try:
+            self.observations()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     # -- decisions --------------------------------------------------------------------
 
@@ -120,10 +139,6 @@ class RunState:
         obs = res.values.withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
         return state, obs
 
-    def observed_buckets(self) -> list[int]:
-        """Buckets holding run observations (at most the store's bucket count)."""
-        return [r["bucket"] for r in self.observations().select("bucket").distinct().collect()]
-
     def start(self) -> None:
         """Label the run's series and give each its outcome with no pages landed (once)."""
         meta = self.base_metadata()
@@ -138,8 +153,10 @@ class RunState:
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Stage one micro-batch and re-decide the series it mentions."""
         rows = batch.filter(F.col("run_id") == int(self.run_id))
-        (rows.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.staging))
+        (rows.withColumn("epoch", F.lit(int(epoch)))
+         .withColumn("bucket", bucket_of(_series_of_page(), self.store.buckets)).repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "bucket")
+         .parquet(self.staging))
         mentioned = (_mentioned_ids(self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
                                     .filter(F.col("epoch") == int(epoch)))
                      .join(self.labelled().select("series_id"), "series_id", "left_semi")
@@ -151,15 +168,18 @@ class RunState:
             urls = (mentioned.select(F.format_string(self.site.series_page_fmt, "series_id").alias("url"))
                     .unionByName(mentioned.select(
                         F.format_string(self.site.series_csv_fmt, "series_id").alias("url"))))
-            staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging).drop("epoch")
+            in_buckets = F.col("bucket").isin(buckets)
+            staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging).filter(in_buckets).drop("epoch", "bucket")
             pages = staged.join(urls, "url", "left_semi")
             state_m, obs_m = self._decide(mentioned.select("series_id"), pages)
-            in_buckets = F.col("bucket").isin(buckets)
             ids = mentioned.select("series_id")
             new_state = (self.state().filter(in_buckets).join(ids, "series_id", "left_anti")
                          .unionByName(state_m)).checkpoint(eager=True)
             new_obs = (self.observations().filter(in_buckets).join(ids, "series_id", "left_anti")
-                       .unionByName(obs_m)).checkpoint(eager=True)
+                       .unionByName(obs_m)
+                       # A row without a series, so that a bucket left without observations is overwritten too.
+                       .unionByName(mentioned.select("bucket").distinct(), allowMissingColumns=True)
+                       ).checkpoint(eager=True)
             _write_buckets(new_state, self.state_path)
             _write_buckets(new_obs, self.obs_path)
         self.publish(buckets)
@@ -174,8 +194,11 @@ class RunState:
                     .filter(in_buckets))
             run_obs = self.observations().filter(in_buckets).drop("bucket")
             merged = U.values_upsert(base.drop("bucket"), run_obs).withColumn(
-                "bucket", bucket_of(F.col("series_id"), self.store.buckets))
-            self.store.write_values_buckets(merged.checkpoint(eager=True))
+                "bucket", bucket_of(F.col("series_id"), self.store.buckets)).checkpoint(eager=True)
+            self.store.write_values_buckets(merged)
+            filled = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
+            for bucket in set(buckets) - filled:
+                self.store.clear_values_bucket(bucket)
         state = self.state()
         updated = state.filter(F.col("outcome") == "updated").select(
             "series_id", "title", "frequency", "units", "seasonal_adjustment", "last_updated",
@@ -202,11 +225,14 @@ def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str,
     Returns the outcome rows and the store the stream wrote.  Running it
     again on the same ``work_dir`` resumes from the checkpoint.
     """
-    store = Store(spark, f"{work_dir}/store", name=f"stream_{abs(hash(work_dir)) % 10**12}")
-    store.import_tables(tables_dir)
+    store = Store(spark, f"{work_dir}/store", name="stream_" + hashlib.sha256(work_dir.encode()).hexdigest()[:12])
     run = RunState(spark, tables_dir, store, work_dir, run_id)
-    run.start()
-    run.publish(run.observed_buckets())
+    if run.started():
+        store.reopen()
+    else:
+        store.import_tables(tables_dir)
+        run.start()
+    run.publish([])
     query = (landed_stream(spark, landed_folder, file_glob, files_per_batch)
              .writeStream.foreachBatch(run.apply)
              .option("checkpointLocation", f"{work_dir}/_checkpoints/refresh")

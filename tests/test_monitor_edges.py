@@ -100,3 +100,13 @@ def test_global_rank_matches_sorting(spark, pairs, parts):
     ranked = global_rank(df, [df.a.desc(), df.b.asc(), df.i.asc()], "r", partitions=parts).collect()
     want = {t[2]: pos + 1 for pos, t in enumerate(sorted(rows, key=lambda t: (-t[0], t[1], t[2])))}
     assert {r.i: r.r for r in ranked} == want
+
+
+def test_series_health_counts_errors_after_the_last_success(spark):
+    day = dt.datetime(2024, 12, 1)
+    rows = [(day + dt.timedelta(hours=h), sid, status) for sid, h, status in [
+        ("A", 1, "ERROR"), ("A", 5, "SUCCESS"), ("A", 5, "ERROR"), ("A", 6, "ERROR"), ("A", 30, "ERROR"), ("A", 31, "ERROR"),
+        ("B", 1, "ERROR"), ("B", 50, "ERROR"), ("C", 1, "ERROR"), ("C", 50, "SUCCESS"), ("SYSTEM", 1, "ERROR")]]
+    df = log(spark, [(i, ts, sid, "RETRY" if i == 0 else "UPDATE", status, "made-up") for i, (ts, sid, status) in enumerate(rows)])
+    got = {r.series_id: (r.successes, r.errors, r.retries, r.errors_since_success) for r in M.series_health(df).collect()}
+    assert got == {"A": (1, 5, 1, 3), "B": (0, 2, 0, 2), "C": (1, 1, 0, 0)}

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from almanac.plans import refresh_jobs
 from almanac.plans.settings import latest_run
-from almanac.sources.tables import read_table
+from almanac.sources.tables import FETCH_RUNS_SCHEMA, read_table
 from almanac.sources.workspace import new_folder
 from almanac.streaming import alerts
 from almanac.streaming.refresh import run_stream_refresh
-from tests.helpers import log
+from tests.helpers import CSV_FMT, PAGE_FMT, T0, catalog, csv_body, log, metadata, pages, series_page_spans, values
 
 
 def _sorted(df):
@@ -49,6 +49,32 @@ def test_stream_refresh_equals_batch_refresh_across_batches_and_replays(spark):
     assert _sorted(store2.log()) == _sorted(batch_store.log())
 
 
+def test_a_later_failing_attempt_takes_back_the_values_of_an_earlier_batch(spark, tmp_path):
+    page = (1, 1, PAGE_FMT % "NEW", "series", 1, T0, series_page_spans("n", [("Frequency:", "Daily")]), None)
+    good = (2, 1, CSV_FMT % "NEW", "csv", 1, T0, csv_body("NEW", ["2024-01-01,1"]), None)
+    bad = (3, 1, CSV_FMT % "NEW", "csv", 2, T0 + dt.timedelta(hours=1), "observation_date,NEW", None)
+    tables = {"landed_pages": pages(spark, [page, good, bad]), "series_values": values(spark, []), "update_log": log(spark, []),
+              "series_metadata": metadata(spark, []), "catalog_snapshot": catalog(spark, [(1, "NEW", "n", None, None)]),
+              "fetch_runs": spark.createDataFrame([(1, "refresh", T0, T0, None)], FETCH_RUNS_SCHEMA)}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    feed, work = new_folder(spark, "test_feed"), new_folder(spark, "test_stream_refresh")
+    pages(spark, [page, good]).coalesce(1).write.mode("append").parquet(feed)
+    _, store = run_stream_refresh(spark, str(tmp_path), feed, work, 1, file_glob="*.parquet")
+    assert store.values().count() == 1
+
+    # The catalog of a new process knows nothing of the store.
+    spark.sql(f"DROP DATABASE `{store.db}` CASCADE")
+    pages(spark, [bad]).coalesce(1).write.mode("append").parquet(feed)
+    outcomes, store = run_stream_refresh(spark, str(tmp_path), feed, work, 1, file_glob="*.parquet")
+    batch_store = refresh_jobs.open_store(spark, str(tmp_path))
+    res = refresh_jobs.run_refresh(spark, str(tmp_path), batch_store)
+    assert _sorted(outcomes) == _sorted(res.outcomes.select("series_id", "outcome", "points")) == [("NEW", "failed", None)]
+    assert store.values().isEmpty() and batch_store.values().isEmpty()
+    assert _sorted(store.metadata()) == _sorted(batch_store.metadata())
+    assert _sorted(store.log()) == _sorted(batch_store.log())
+
+
 def test_stream_alert_windows_match_brute_force(spark):
     base = dt.datetime(2024, 12, 30, 0, 0)
     rows = []
