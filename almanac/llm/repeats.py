@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from almanac.llm.keyset import KeyFilter
 from almanac.llm.suffix_array import suffix_array
 from almanac.llm.tables import saved
-from almanac.llm.texts import CHUNK_BYTES, RangeHash, mix, record_batch, whole_groups
+from almanac.llm.texts import RangeHash, mix, record_batch, whole_groups
 
 LENGTH = 200
 ANCHOR = 64
 #: Bytes that make one symbol of the sorted text.
 SYMBOL = 40
 REACH = LENGTH - ANCHOR
+#: Bytes cut into fragments at a time; a task holds about 100 times as much.
+PORTION_BYTES = 500_000
 
 FRAGMENTS = pa.schema([("anchor", pa.int64()), ("row_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
                        ("lead", pa.int32()), ("content", pa.int64()), ("body", pa.binary()), ("many", pa.bool_())])
@@ -42,9 +44,9 @@ def pieces(bodies: list[bytes]) -> Iterator[tuple[list[int], list[int], list[byt
     """Texts in portions of bounded size: rows, offsets and bytes; cuts overlap so that no window is lost."""
     rows, offsets, parts, size = [], [], [], 0
     for row, body in enumerate(bodies):
-        for offset in range(0, len(body) - LENGTH + 1, CHUNK_BYTES):
-            part = body[offset:offset + CHUNK_BYTES + LENGTH - 1]
-            if parts and size + len(part) > CHUNK_BYTES:
+        for offset in range(0, len(body) - LENGTH + 1, PORTION_BYTES):
+            part = body[offset:offset + PORTION_BYTES + LENGTH - 1]
+            if parts and size + len(part) > PORTION_BYTES:
                 yield rows, offsets, parts
                 rows, offsets, parts, size = [], [], [], 0
             rows.append(row)

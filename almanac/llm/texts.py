@@ -72,7 +72,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def powers(base: int, count: int) -> np.ndarray:
     """base ** 0 .. base ** (count - 1) modulo 2 ** 64; the longest table so far is kept."""
     if base not in _powers or len(_powers[base]) < count:
-        table = np.full(max(count, 2 * CHUNK_BYTES), base, np.uint64)
+        table = np.full(1 << max(count - 1, 0).bit_length(), base, np.uint64)
         table[0] = 1
         _powers[base] = np.cumprod(table, dtype=np.uint64)
     return _powers[base][:count]
