@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.dom import page_elements
 from almanac.functions.ordering import global_rank
 from almanac.functions.rows import single_row
-from almanac.operators.pages import (category_link_extract, is_blocked, next_page_extract,
+from almanac.operators.pages import (category_link_extract, is_blocked, next_page_extract, parsed_categories,
                                      series_link_extract, usable)
 from almanac.sources.workspace import new_folder
 
@@ -101,18 +100,18 @@ class CrawlGraph:
                     & ~F.coalesce(is_blocked(F.col("body")), F.lit(False))).alias("usable"))
         good = usable(cats, "category").filter(~is_blocked(F.col("body")))
         good = good.select("fetch_id", "url", "body", "kind", "fetch_error")
-        elements = page_elements(good).checkpoint(eager=True)
+        parsed = parsed_categories(good).checkpoint(eager=True)
         urls = good.select("fetch_id", F.col("url").alias("src"))
-        nxt = (next_page_extract(good, base, elements).filter(F.col("next_url").isNotNull())
+        nxt = (next_page_extract(good, base, parsed).filter(F.col("next_url").isNotNull())
                .select("fetch_id", F.lit(0).alias("link_pos"), F.col("next_url").alias("dst")))
-        subs = category_link_extract(good, base, elements).select(
+        subs = category_link_extract(good, base, parsed).select(
             "fetch_id", F.col("pos").alias("link_pos"), F.col("url").alias("dst"))
         self.edges = (nxt.unionByName(subs).join(urls, "fetch_id")
                       .select("src", "link_pos", "dst").checkpoint(eager=True))
-        self.series = (series_link_extract(good, base, elements).join(urls, "fetch_id")
+        self.series = (series_link_extract(good, base, parsed).join(urls, "fetch_id")
                        .select("src", "pos", "series_id", "name", "url")
                        .checkpoint(eager=True))
-        self.subcategory_links = category_link_extract(good, base, elements).join(urls, "fetch_id")
+        self.subcategory_links = category_link_extract(good, base, parsed).join(urls, "fetch_id")
 
 
 def category_reachability(graph: CrawlGraph, start: str) -> DataFrame:

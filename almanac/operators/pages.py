@@ -1,18 +1,19 @@
 """Extraction from landed pages: links from category pages, metadata from series pages.
 
-Rules work on the element table of ``almanac.functions.dom``.  All
-scalar fields of a series page come out of one grouped aggregate keyed by
-``fetch_id`` ("the first element such that ..." is a ``min_by`` over the
-element position), so a page's elements are shuffled once whatever the
-number of fields asked for.
+Rules work on the parsed pages of ``almanac.functions.dom``: one row per page
+with an array of its elements.  "The first element such that ..." is a filter
+over that array, so every extractor is a projection without a shuffle.
+Phrases of the raw source are looked for before a page is parsed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.dom import page_elements
+from almanac.functions.dom import parsed_pages, text_of
 
 # Body markers of an access-denied page served in place of the real one.
 BLOCKED_MARKERS = ["Access Denied", "You don't have permission to access"]
@@ -80,83 +81,73 @@ def last_segment(url: Column) -> Column:
 # Category pages
 
 
-def _anchors(elements: DataFrame, base: str) -> DataFrame:
-    return (elements.filter((F.col("tag") == "a") & F.col("href").isNotNull())
-            .withColumn("link_url", resolve_url(F.col("href"), base)))
+def parsed_categories(pages: DataFrame) -> DataFrame:
+    """Usable category pages, parsed: fetch_id, url, page_text, elements."""
+    return parsed_pages(usable(pages, "category").select("fetch_id", "url", "body"))
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    # A page's anchors are bounded by the page, so the window per fetch_id is small.
-    w = Window.partitionBy("fetch_id").orderBy("pos")
-    return df.withColumn("link_pos", F.row_number().over(w).cast("int"))
+def _links(parsed: DataFrame, base: str, href_part: str) -> DataFrame:
+    """Anchors whose href contains ``href_part``, in document order: fetch_id, page_url, links."""
+    anchors = F.filter("elements", lambda e: (e["tag"] == "a") & e["href"].contains(href_part))
+    return parsed.select("fetch_id", F.col("url").alias("page_url"), F.transform(anchors, lambda e: F.struct(
+        resolve_url(e["href"], base).alias("url"), text_of(e).alias("name"))).alias("links"))
 
 
-def series_link_extract(pages: DataFrame, base: str, elements: DataFrame | None = None) -> DataFrame:
+def series_link_extract(pages: DataFrame, base: str, parsed: DataFrame | None = None) -> DataFrame:
     """Series anchors of usable category pages as catalog rows, in document order."""
-    cats = usable(pages, "category").select("fetch_id", "url", "body")
-    elements = elements if elements is not None else page_elements(cats)
-    links = _numbered(_anchors(elements, base).filter(F.col("href").contains("/series/")))
-    return (links.join(cats.select("fetch_id", F.col("url").alias("source_category")), "fetch_id")
-            .select("fetch_id", F.col("link_pos").alias("pos"),
-                    last_segment(F.col("link_url")).alias("series_id"),
-                    F.col("text").alias("name"), F.col("link_url").alias("url"),
-                    "source_category"))
-
-
-def category_link_extract(pages: DataFrame, base: str,
-                          elements: DataFrame | None = None) -> DataFrame:
+    parsed = parsed if parsed is not None else parsed_categories(pages)
+    return (_links(parsed, base, "/series/")
+            .select("fetch_id", "page_url", F.posexplode("links").alias("at", "link"))
+            .select("fetch_id", (F.col("at") + 1).alias("pos"), last_segment(F.col("link.url")).alias("series_id"),
+                    "link.name", "link.url", F.col("page_url").alias("source_category")))
+
+
+def category_link_extract(pages: DataFrame, base: str, parsed: DataFrame | None = None) -> DataFrame:
     """Subcategory anchors of usable category pages, without the root and the page itself."""
-    cats = usable(pages, "category").select("fetch_id", "url", "body")
-    elements = elements if elements is not None else page_elements(cats)
+    parsed = parsed if parsed is not None else parsed_categories(pages)
     root = base.rstrip("/") + "/categories"
-    links = (_anchors(elements, base).filter(F.col("href").contains("/categories/"))
-             .join(cats.select("fetch_id", F.col("url").alias("page_url")), "fetch_id")
-             .filter((F.col("link_url") != root) & (F.col("link_url") != F.col("page_url"))))
-    return (_numbered(links)
-            .select("fetch_id", F.col("link_pos").alias("pos"),
-                    last_segment(F.col("link_url")).alias("id"),
-                    F.col("text").alias("name"), F.col("link_url").alias("url")))
+    others = F.filter("links", lambda link: (link["url"] != root) & (link["url"] != F.col("page_url")))
+    return (_links(parsed, base, "/categories/")
+            .select("fetch_id", F.posexplode(others).alias("at", "link"))
+            .select("fetch_id", (F.col("at") + 1).alias("pos"), last_segment(F.col("link.url")).alias("id"),
+                    "link.name", "link.url"))
 
 
-def next_page_extract(pages: DataFrame, base: str, elements: DataFrame | None = None) -> DataFrame:
+def next_page_extract(pages: DataFrame, base: str, parsed: DataFrame | None = None) -> DataFrame:
     """Each usable category page's pagination link to its next page, or NULL."""
-    cats = usable(pages, "category").select("fetch_id", "url", "body")
-    elements = elements if elements is not None else page_elements(cats)
-    lists = (elements.filter((F.col("tag") == "ul") & F.array_contains("classes", "pagination"))
-             .groupBy("fetch_id").agg(F.collect_set("pos").alias("_lists")))
-    nxt = (_anchors(elements, base).filter(F.col("text") == "Next")
-           .join(lists, "fetch_id")
-           .filter(F.arrays_overlap("ancestors", "_lists"))
-           .join(cats.select("fetch_id", F.col("url").alias("page_url")), "fetch_id")
-           .filter(F.col("link_url") != F.col("page_url"))
-           .groupBy("fetch_id").agg(F.min_by("link_url", "pos").alias("next_url")))
-    return (cats.select("fetch_id", "url").join(nxt, "fetch_id", "left")
-            .select("fetch_id", "url", "next_url"))
+    parsed = parsed if parsed is not None else parsed_categories(pages)
+    lists = F.filter("elements", lambda e: (e["tag"] == "ul") & F.array_contains(e["classes"], "pagination"))
+    nexts = F.filter("elements", lambda e: (e["tag"] == "a") & e["href"].isNotNull() & (text_of(e) == "Next")
+                     & (resolve_url(e["href"], base) != F.col("url"))
+                     & F.exists("_lists", lambda u: (u["pos"] < e["pos"]) & (e["pos"] <= u["last"])))
+    return (parsed.withColumn("_lists", lists)
+            .select("fetch_id", "url", F.get(nexts, F.lit(0))["href"].alias("_href"))
+            .select("fetch_id", "url", resolve_url(F.col("_href"), base).alias("next_url")))
 
 
 # ---------------------------------------------------------------------------
 # Series pages
 
 
-def _first(value: Column, cond: Column) -> Column:
-    """Value at the first element (smallest pos) meeting ``cond``; NULL when none does."""
-    return F.min_by(F.when(cond, F.struct(value.alias("v"))), F.when(cond, F.col("pos")))["v"]
+def _first(cond: Callable[[Column], Column]) -> Column:
+    """The first element meeting ``cond``; NULL when none does."""
+    return F.get(F.filter("elements", cond), F.lit(0))
+
 
+def _last(cond: Callable[[Column], Column]) -> Column:
+    return F.try_element_at(F.filter("elements", cond), F.lit(-1))
 
-def _last(value: Column, cond: Column) -> Column:
-    return F.max_by(F.when(cond, F.struct(value.alias("v"))), F.when(cond, F.col("pos")))["v"]
 
+def _next_sibling(element: str, cond: Callable[[Column], Column]) -> Column:
+    """The first later sibling of the element in column ``element`` that meets ``cond``."""
+    of = F.col(element)
+    return _first(lambda e: (e["parent"] == of["parent"]) & (e["pos"] > of["pos"]) & cond(e))
 
-def _with_siblings(elements: DataFrame) -> DataFrame:
-    """Add the text of the first following sibling div and of the first following value span."""
-    w = (Window.partitionBy("fetch_id", "parent").orderBy("sib")
-         .rowsBetween(1, Window.unboundedFollowing))
-    value_span = (F.col("tag") == "span") & F.array_contains("classes", "series-meta-value")
-    return (elements
-            .withColumn("next_div_text", F.first(F.when(F.col("tag") == "div", F.col("text")),
-                                                 ignorenulls=True).over(w))
-            .withColumn("next_value_text", F.first(F.when(value_span, F.col("text")),
-                                                   ignorenulls=True).over(w)))
+
+def _first_phrase(phrases: dict[str, list[str]], text: Column) -> Column:
+    """The first key one of whose phrases stands in ``text``, or NULL."""
+    return F.coalesce(*[F.when(F.greatest(*[text.contains(p) for p in found], F.lit(False)), F.lit(key))
+                        for key, found in phrases.items()])
 
 
 def _after(text: Column, marker: str) -> Column:
@@ -169,93 +160,84 @@ def _removed(text: Column, marker: str) -> Column:
     return F.trim(F.regexp_replace(F.replace(text, F.lit(marker), F.lit("")), r"\s+", " "))
 
 
-def series_page_fields(pages: DataFrame, elements: DataFrame | None = None,
-                       literal: bool = False) -> DataFrame:
-    """Every metadata field of usable series pages, one row per ``fetch_id``.
+def _adjustment(text: Column, literal: bool) -> Column:
+    """The adjustment phrase in ``text``; the longer one holds the shorter and is tested first."""
+    order = [NOT_SEASONALLY_ADJUSTED, SEASONALLY_ADJUSTED]
+    return _first_phrase({phrase: [phrase] for phrase in (order[::-1] if literal else order)}, text)
+
+
+def series_page_fields(pages: DataFrame, literal: bool = False) -> DataFrame:
+    """Every metadata field of usable series pages, one row per page.
 
     Columns: fetch_id, url, title, frequency, frequency_origin, units,
-    units_origin, seasonal_adjustment, last_updated, data_source, the five
-    label-pivot columns (``meta_*``) and web_stamp.  ``literal=True``
+    units_origin, last_updated, data_source, the five label-pivot columns
+    (``meta_*``), web_stamp and seasonal_adjustment.  ``literal=True``
     reproduces the historical test order of the adjustment phrases, which
     never yields 'Not Seasonally Adjusted'.
     """
-    ser = usable(pages, "series").select("fetch_id", "url", "body")
-    elements = elements if elements is not None else page_elements(ser)
-    el = _with_siblings(elements)
-
-    tag, own, text = F.col("tag"), F.col("own_text"), F.col("text")
-    is_title = (tag == "h1") | F.array_contains("classes", "series-title")
-    is_label = (tag == "span") & F.array_contains("classes", "series-meta-label")
-    label = F.lower(text)
-    pair_value = F.coalesce(F.col("next_value_text"), F.lit(""))
-
-    def label_column(word: str) -> Column:
-        # The first label word a label contains decides its column.
-        hit = is_label & label.contains(word)
-        for earlier, _ in META_LABEL_COLUMNS:
-            if earlier == word:
-                break
-            hit = hit & ~label.contains(earlier)
-        return hit
-
-    short = F.length(text) < KEYWORD_ELEMENT_MAX_CHARS
-    aggs = [
-        F.coalesce(_first(text, is_title), F.lit("")).alias("title"),
-        _first(F.col("next_div_text"), (tag == "div") & own.contains("Frequency:")).alias("_freq_label"),
-        _first(F.col("next_div_text"), (tag == "div") & own.contains("Units:")).alias("_units_label"),
-        _first(_removed(text, "Updated:"), (tag == "div") & own.contains("Updated:")).alias("_upd_div"),
-        _first(_after(text, "Updated:"), own.contains("Updated:")).alias("_upd_any"),
-        _first(_removed(text, "Source:"), own.contains("Source:")).alias("_source"),
-        _first(pair_value, is_label & label.contains("last updated")).alias("_stamp_label"),
-        _first(_after(text, "Last Updated:"),
-               F.array_contains("classes", "series-meta-item") & text.contains("Last Updated:"))
-        .alias("_stamp_item"),
-    ]
-    for word in FREQUENCY_KEYWORDS:
-        aggs.append(F.bool_or(short & own.contains(word)).alias(f"_kw_{word}"))
-    for word, column in META_LABEL_COLUMNS:
-        aggs.append(_last(pair_value, label_column(word)).alias(f"meta_{column}"))
-    per_page = el.groupBy("fetch_id").agg(*aggs)
-
     body = F.col("body")
-    keyword = None
-    for word in FREQUENCY_KEYWORDS:
-        hit = F.coalesce(F.col(f"_kw_{word}"), F.lit(False))
-        keyword = F.when(hit, F.lit(word)) if keyword is None else keyword.when(hit, F.lit(word))
-    pattern = None
-    for word in FREQUENCY_PATTERN_WORDS:
-        hit = F.lit(False)
-        for shape in FREQUENCY_PATTERNS:
-            hit = hit | body.contains(shape.format(word))
-        pattern = F.when(hit, F.lit(word)) if pattern is None else pattern.when(hit, F.lit(word))
-    unit_phrase = None
-    for phrase in UNIT_PHRASES:
-        unit_phrase = (F.when(body.contains(phrase), F.lit(phrase)) if unit_phrase is None
-                       else unit_phrase.when(body.contains(phrase), F.lit(phrase)))
-
-    freq_label = F.nullif(F.col("_freq_label"), F.lit(""))
-    units_label = F.nullif(F.col("_units_label"), F.lit(""))
-    joined = ser.join(per_page, "fetch_id", "left")
-    out = joined.select(
-        "fetch_id", "url", "body",
-        F.coalesce(F.col("title"), F.lit("")).alias("title"),
-        F.coalesce(freq_label, keyword, pattern, F.lit(DEFAULT_FREQUENCY)).alias("frequency"),
-        F.when(freq_label.isNotNull(), "label").when(keyword.isNotNull(), "keyword")
-        .when(pattern.isNotNull(), "pattern").otherwise("default").alias("frequency_origin"),
-        F.coalesce(units_label, unit_phrase, F.lit("")).alias("units"),
-        F.when(units_label.isNotNull(), "label").when(unit_phrase.isNotNull(), "pattern")
+    shapes = {word: [shape.format(word) for shape in FREQUENCY_PATTERNS] for word in FREQUENCY_PATTERN_WORDS}
+    parsed = parsed_pages(usable(pages, "series").select(
+        "fetch_id", "url", _first_phrase(shapes, body).alias("_pattern"),
+        _first_phrase({phrase: [phrase] for phrase in UNIT_PHRASES}, body).alias("_unit_phrase"),
+        _adjustment(body, literal).alias("_body_adjustment"), "body"))
+
+    def own_text_of(marker: str, tag: str | None = None) -> Column:
+        return _first(lambda e: (F.lit(True) if tag is None else e["tag"] == tag) & e["own_text"].contains(marker))
+
+    def is_label(word: str, but: list[str]) -> Callable[[Column], Column]:
+        def test(e: Column) -> Column:
+            label = F.lower(text_of(e))
+            hit = (e["tag"] == "span") & F.array_contains(e["classes"], "series-meta-label") & label.contains(word)
+            for other in but:
+                hit = hit & ~label.contains(other)
+            return hit
+        return test
+
+    def is_value(e: Column) -> Column:
+        return (e["tag"] == "span") & F.array_contains(e["classes"], "series-meta-value")
+
+    # The first label word a label contains decides its column; a later label overwrites.
+    words = [word for word, _ in META_LABEL_COLUMNS]
+    labels = {f"meta_{column}": _last(is_label(word, words[:i]))
+              for i, (word, column) in enumerate(META_LABEL_COLUMNS)}
+    labels["_stamp_label"] = _first(is_label("last updated", []))
+    divs = {"_frequency_label": own_text_of("Frequency:", "div"), "_units_label": own_text_of("Units:", "div")}
+    elements = {
+        "_title": _first(lambda e: (e["tag"] == "h1") | F.array_contains(e["classes"], "series-title")),
+        "_updated_div": own_text_of("Updated:", "div"),
+        "_updated_any": own_text_of("Updated:"),
+        "_source": own_text_of("Source:"),
+        "_stamp_item": _first(lambda e: F.array_contains(e["classes"], "series-meta-item")
+                              & text_of(e).contains("Last Updated:")),
+    }
+    short = F.transform(F.filter("elements", lambda e: F.when(e["last"] == e["pos"], F.length(e["own_text"]))
+                                 .otherwise(e["length"]) < KEYWORD_ELEMENT_MAX_CHARS), lambda e: e["own_text"])
+    keyword = _first_phrase({word: [word] for word in FREQUENCY_KEYWORDS}, F.array_join("_short", "\n"))
+
+    # One step finds the elements, the next their siblings, the third reads the texts.
+    found = parsed.withColumns({**labels, **divs, **elements, "_short": short})
+    beside = found.withColumns({
+        **{name: F.when(F.col(name).isNotNull(), F.struct(_next_sibling(name, is_value).alias("value"))) for name in labels},
+        **{name: _next_sibling(name, lambda e: e["tag"] == "div") for name in divs}, "_keyword": keyword})
+    texts = beside.withColumns({
+        **{name: F.when(F.col(name).isNotNull(), F.coalesce(text_of(F.col(name)["value"]), F.lit(""))) for name in labels},
+        **{name: F.nullif(text_of(F.col(name)), F.lit("")) for name in divs},
+        **{name: text_of(F.col(name)) for name in elements}})
+
+    frequency, units = F.col("_frequency_label"), F.col("_units_label")
+    return texts.select(
+        "fetch_id", "url", F.coalesce("_title", F.lit("")).alias("title"),
+        F.coalesce(frequency, "_keyword", "_pattern", F.lit(DEFAULT_FREQUENCY)).alias("frequency"),
+        F.when(frequency.isNotNull(), "label").when(F.col("_keyword").isNotNull(), "keyword")
+        .when(F.col("_pattern").isNotNull(), "pattern").otherwise("default").alias("frequency_origin"),
+        F.coalesce(units, "_unit_phrase", F.lit("")).alias("units"),
+        F.when(units.isNotNull(), "label").when(F.col("_unit_phrase").isNotNull(), "pattern")
         .otherwise("none").alias("units_origin"),
-        F.coalesce(F.col("_upd_div"), F.col("_upd_any"), F.lit("")).alias("last_updated"),
-        F.coalesce(F.col("_source"), F.lit("")).alias("data_source"),
-        *[F.col(f"meta_{c}") for _, c in META_LABEL_COLUMNS],
-        F.coalesce(F.col("_stamp_label"), F.col("_stamp_item")).alias("web_stamp"),
-        units_label.isNotNull().alias("_units_by_label"),
-    )
-    tested = F.when(F.col("_units_by_label"), F.col("units")).otherwise(F.col("body"))
-    if literal:
-        adj = (F.when(tested.contains(SEASONALLY_ADJUSTED), SEASONALLY_ADJUSTED)
-               .when(tested.contains(NOT_SEASONALLY_ADJUSTED), NOT_SEASONALLY_ADJUSTED))
-    else:
-        adj = (F.when(tested.contains(NOT_SEASONALLY_ADJUSTED), NOT_SEASONALLY_ADJUSTED)
-               .when(tested.contains(SEASONALLY_ADJUSTED), SEASONALLY_ADJUSTED))
-    return out.withColumn("seasonal_adjustment", adj).drop("_units_by_label", "body")
+        F.coalesce(_removed(F.col("_updated_div"), "Updated:"), _after(F.col("_updated_any"), "Updated:"),
+                   F.lit("")).alias("last_updated"),
+        F.coalesce(_removed(F.col("_source"), "Source:"), F.lit("")).alias("data_source"),
+        *[f"meta_{column}" for _, column in META_LABEL_COLUMNS],
+        F.coalesce("_stamp_label", _after(F.col("_stamp_item"), "Last Updated:")).alias("web_stamp"),
+        F.when(units.isNotNull(), _adjustment(units, literal)).otherwise(F.col("_body_adjustment"))
+        .alias("seasonal_adjustment"))

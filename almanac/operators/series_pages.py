@@ -1,8 +1,8 @@
 """Field extractors of series pages and the metadata row a refresh stores.
 
-Each extractor is a projection of ``series_page_fields``, which computes
-every field of a page in one pass; asking for one field costs the same
-single shuffle of the page's elements.
+Each extractor is a projection of ``series_page_fields``, which reads every
+field off a page's parsed elements without a shuffle; fields not asked for
+are not computed.
 """
 
 from __future__ import annotations

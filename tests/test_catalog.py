@@ -4,7 +4,7 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.functions.dom import parse_elements
+from almanac.functions.dom import parse_page
 from almanac.operators import catalog as C
 from almanac.plans import catalog_jobs
 from almanac.sources import csv_io
@@ -80,14 +80,14 @@ def _brute_force_walk(scanned_rows):
         if not ok:
             continue
         visited.add(url)
-        els = parse_elements(body)
-        anchors = [e for e in els if e[1] == "a" and e[3]]
-        lists = {e[0] for e in els if e[1] == "ul" and "pagination" in e[2]}
-        series += [resolve(e[3]).rsplit("/", 1)[1] for e in anchors if "/series/" in e[3]]
-        nxt = [resolve(e[3]) for e in anchors if e[8] == "Next" and set(e[6]) & lists
-               and resolve(e[3]) != url]
-        cats = [resolve(e[3]) for e in anchors if "/categories/" in e[3]
-                and resolve(e[3]) not in (ROOT, url)]
+        text, els = parse_page(body)
+        anchors = [e for e in els if e.tag == "a" and e.href]
+        lists = [e for e in els if e.tag == "ul" and "pagination" in e.classes]
+        series += [resolve(e.href).rsplit("/", 1)[1] for e in anchors if "/series/" in e.href]
+        nxt = [resolve(e.href) for e in anchors if text[e.start - 1:e.start - 1 + e.length] == "Next"
+               and any(u.pos < e.pos <= u.last for u in lists) and resolve(e.href) != url]
+        cats = [resolve(e.href) for e in anchors if "/categories/" in e.href
+                and resolve(e.href) not in (ROOT, url)]
         for link in nxt[:1] + cats:
             if link not in visited:
                 queue.append(link)

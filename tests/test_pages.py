@@ -1,4 +1,4 @@
-from almanac.functions.dom import parse_elements
+from almanac.functions.dom import parse_page
 from almanac.operators import pages as P
 from almanac.operators import series_pages as S
 from tests.helpers import BASE, pages, series_page_div, series_page_spans
@@ -24,17 +24,25 @@ def _cat(spark):
 
 
 def test_element_table_ignores_comments_and_scripts():
-    tags = [r[1] for r in parse_elements(CATEGORY)]
+    tags = [e.tag for e in parse_page(CATEGORY)[1]]
     assert "script" not in tags
-    hrefs = [r[3] for r in parse_elements(CATEGORY) if r[1] == "a"]
+    hrefs = [e.href for e in parse_page(CATEGORY)[1] if e.tag == "a"]
     assert BASE + "/series/NOPE" not in hrefs and "/series/OLD" not in hrefs
 
 
 def test_unclosed_tags_nest_sensibly():
-    rows = parse_elements("<ul><li>one<li>two</ul><p>a<p>b")
-    lis = [r for r in rows if r[1] == "li"]
-    assert [r[8] for r in lis] == ["one", "two"]
-    assert lis[0][4] == lis[1][4]  # same parent
+    text, elements = parse_page("<ul><li>one<li>two</ul><p>a<p>b")
+    lis = [e for e in elements if e.tag == "li"]
+    assert [text[e.start - 1:e.start - 1 + e.length] for e in lis] == ["one", "two"]
+    assert lis[0].parent == lis[1].parent
+
+
+def test_texts_inside_elements_are_collapsed_and_trimmed():
+    text, elements = parse_page("<div> a <b> b\n </b>\t c<i> </i><br/> </div><p>&nbsp;d</p>")
+    inside = {e.tag: text[e.start - 1:e.start - 1 + e.length] for e in elements}
+    assert inside == {"div": "a b c", "b": "b", "i": "", "br": "", "p": "d"}
+    assert {e.tag: e.own_text for e in elements}["div"] == "a c"
+    assert [(e.tag, e.last) for e in elements if e.parent == 0] == [("div", 4), ("p", 5)]
 
 
 def test_series_links(spark):
@@ -149,3 +157,10 @@ def test_blocked_flag_and_title_of_blocked_page(spark):
     assert flags == {1: True, 2: True}
     titles = {r.fetch_id: r.title for r in S.title_extract(df).collect()}
     assert titles == {1: "Access Denied", 2: ""}
+
+
+def test_fields_of_a_page_need_no_shuffle(spark, capsys):
+    df = pages(spark, [(1, BASE + "/series/A", "series", series_page_div("T", freq="Daily"), None)])
+    S.frequency_extract(df).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
