@@ -80,6 +80,39 @@ def _band(rate: Column) -> Column:
             .when(rate < M.HEALTH_ERROR_RATE, "warning").otherwise("error"))
 
 
+def _leaders_per_day(gains: DataFrame, last_day: dt.date, k: int) -> DataFrame:
+    """The ``k`` series with the largest running totals on every day: report_date, rank, series_id, total.
+
+    ``gains`` has one row (series_id, report_date, n) per series and day on
+    which its total grows.  Totals never shrink, so whoever leads when a month
+    starts keeps at least that total all month: a total that ranks behind the
+    k-th of that day cannot rank in the month and is dropped before totals
+    are spread over days.
+    """
+    by_series = Window.partitionBy("series_id").orderBy("report_date")
+    month, until = F.col("month"), F.col("until")
+    totals = gains.select(
+        "series_id", "report_date", F.sum("n").over(by_series).alias("total"),
+        F.coalesce(F.date_sub(F.lead("report_date").over(by_series), 1), F.lit(last_day)).alias("until"))
+    monthly = totals.withColumn("month", F.explode(F.sequence(
+        F.trunc("report_date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH")))).select(
+        "series_id", "total", "month", F.greatest("report_date", month).alias("since"),
+        F.least(until, F.last_day(month)).alias("until"))
+
+    def ranked(df: DataFrame, day: str) -> DataFrame:
+        w = Window.partitionBy(day).orderBy(F.col("total").desc(), F.col("series_id").asc())
+        return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+    # One row per month.
+    bar = (ranked(monthly.filter(F.col("since") == month), "month").filter(F.col("rank") == k)
+           .select("month", F.col("total").alias("bar_total"), F.col("series_id").alias("bar_series")))
+    able = monthly.join(F.broadcast(bar), "month", "left").filter(
+        F.col("bar_total").isNull() | (F.col("total") > F.col("bar_total"))
+        | ((F.col("total") == F.col("bar_total")) & (F.col("series_id") <= F.col("bar_series"))))
+    daily = able.select("series_id", "total", F.explode(F.sequence("since", "until")).alias("report_date"))
+    return ranked(daily, "report_date")
+
+
 def report_backfill(log: DataFrame, first_day: dt.date, last_day: dt.date,
                     k: int = 10) -> DataFrame:
     """Log-based report sections for every report date in ``[first_day, last_day]``.
@@ -92,9 +125,9 @@ def report_backfill(log: DataFrame, first_day: dt.date, last_day: dt.date,
     pass, combined map-side), so a hot series or a busy day is reduced
     before any shuffle.  Top lists per day use a windowed rank with a
     limit, which Spark plans as a per-partition top-k ahead of the
-    exchange.  The cumulative success ranking expands each series'
-    per-day counts over the days it exists, which is bounded by series
-    times days rather than by log rows.
+    exchange.  For the cumulative success ranking a series' total is a row
+    per month and change, and only those that can still rank in their month
+    are spread over its days (see ``_leaders_per_day``).
     """
     days = log.sparkSession.range(1).select(F.explode(F.sequence(
         F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))).alias("report_date"))
@@ -147,27 +180,10 @@ def report_backfill(log: DataFrame, first_day: dt.date, last_day: dt.date,
     top_series = top_per_day(errors.filter(F.col("series_id").isNotNull()), "series_id",
                              "top_error_series")
 
-    # Cumulative successes per series before each report date.
-    per_day = (rows.filter((F.col("status") == "SUCCESS") & real)
-               .groupBy("series_id", "day").agg(F.count(F.lit(1)).alias("n")))
-    first = per_day.groupBy("series_id").agg(F.min("day").alias("first_day"))
-    grid = first.select("series_id", F.explode(F.sequence(
-        F.date_add("first_day", 1), F.lit(last_day), F.expr("INTERVAL 1 DAY"))).alias("report_date"))
-    grid = grid.filter(F.col("report_date") >= F.lit(first_day))
-    feed = per_day.select("series_id", F.date_add("day", 1).alias("report_date"), "n")
-    series_w = (Window.partitionBy("series_id").orderBy("report_date")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cumulative = (grid.join(feed, ["series_id", "report_date"], "left")
-                  .withColumn("total", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(series_w)))
-    # Days before first_day contribute through the running sum's start.
-    early = (per_day.filter(F.date_add("day", 1) < F.lit(first_day))
-             .groupBy("series_id").agg(F.sum("n").alias("before")))
-    cumulative = (cumulative.join(early, "series_id", "left")
-                  .withColumn("total", F.col("total") + F.coalesce(F.col("before"), F.lit(0))))
-    w = Window.partitionBy("report_date").orderBy(F.col("total").desc(), F.col("series_id").asc())
-    top_updated = (cumulative.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                   .select("report_date", *_row("top_updated_series", F.col("rank"),
-                                                F.col("series_id"), F.col("total"))))
+    successes = (rows.filter((F.col("status") == "SUCCESS") & real)
+                 .groupBy("series_id", F.date_add("day", 1).alias("report_date")).agg(F.count(F.lit(1)).alias("n")))
+    top_updated = _leaders_per_day(successes, last_day, k).select(
+        "report_date", *_row("top_updated_series", F.col("rank"), F.col("series_id"), F.col("total")))
     out = scalars
     for p in (updated, top_msgs, top_series, top_updated):
         out = out.unionByName(p)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from almanac.functions.ordering import global_rank
 from almanac.operators import monitor as M
-from almanac.operators.report import daily_report, report_backfill
+from almanac.operators.report import _leaders_per_day, daily_report, report_backfill
 from tests.helpers import AS_OF, log
 
 CLOCK = dt.datetime(2025, 1, 1)
@@ -110,3 +110,23 @@ def test_series_health_counts_errors_after_the_last_success(spark):
     df = log(spark, [(i, ts, sid, "RETRY" if i == 0 else "UPDATE", status, "made-up") for i, (ts, sid, status) in enumerate(rows)])
     got = {r.series_id: (r.successes, r.errors, r.retries, r.errors_since_success) for r in M.series_health(df).collect()}
     assert got == {"A": (1, 5, 1, 3), "B": (0, 2, 0, 2), "C": (1, 1, 0, 0)}
+
+
+def test_leaders_over_months_match_a_plain_count(spark):
+    """Ties, a dominant series, silent months and late starters, ranked day by day."""
+    start, end = dt.date(2024, 1, 20), dt.date(2024, 5, 3)
+    gains = [("HOT", start + dt.timedelta(days=i), 50) for i in range(0, 90, 7)]
+    gains += [(f"T{i}", start + dt.timedelta(days=i % 4), 3) for i in range(8)]
+    gains += [("LATE", dt.date(2024, 3, 1), 3), ("LATE", dt.date(2024, 4, 30), 1), ("A", dt.date(2024, 2, 29), 3),
+              ("T7", dt.date(2024, 5, 3), 9)]
+    got = _leaders_per_day(spark.createDataFrame(gains, "series_id string, report_date date, n long"), end, 3).collect()
+    expected = set()
+    for i in range((end - start).days + 1):
+        day, totals = start + dt.timedelta(days=i), {}
+        for sid, at, n in gains:
+            if at <= day:
+                totals[sid] = totals.get(sid, 0) + n
+        for rank, (sid, n) in enumerate(sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:3], 1):
+            expected.add((day, rank, sid, n))
+    assert {(r.report_date, r["rank"], r.series_id, r.total) for r in got} == expected
+    assert len(got) == len(expected)
