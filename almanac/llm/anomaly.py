@@ -3,7 +3,7 @@
 Each text is counted once (words, symbols, repeated lines and phrases).
 Fixed rules reject the plainly bad; an isolation forest finds documents whose
 figures are unlike the others', and the score from which a document counts
-as an anomaly is calibrated on labelled rows.
+as an anomaly is the one that best parts labelled good and bad rows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from almanac.llm.texts import keyed, record_batch
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Steps of the anomaly score between which the limit is chosen.
+SCORE_STEPS = 10_000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 EXTRA = ("n_lines", "n_upper", "n_digits")
@@ -62,12 +64,13 @@ def features(c: dict[str, np.ndarray]) -> np.ndarray:
     """Size-free figures of documents, one row each.
 
     Shares that a single quoted line or number can move are taken in steps,
-    so that such documents stay with the ordinary ones.
+    so that such documents stay with the ordinary ones; mean word length is
+    taken in steps of a quarter octave.
     """
     words, chars = np.maximum(c["n_words"], 1), np.maximum(c["word_chars"], 1)
     steps = [np.floor(5 * c[part] / np.maximum(c[whole], 1)) for part, whole in (
         ("n_dup_lines", "n_lines"), ("n_repeat_words", "n_words"), ("n_upper", "word_chars"), ("n_digits", "word_chars"))]
-    return np.column_stack([np.maximum(chars / words, 10), np.log1p(np.floor(100 * c["n_symbols"] / chars)),
+    return np.column_stack([np.round(4 * np.log2(chars / words)), np.log1p(np.floor(100 * c["n_symbols"] / chars)),
                             *steps]).astype(np.float32)
 
 
@@ -78,7 +81,11 @@ def mean_path(n: np.ndarray | int) -> np.ndarray:
 
 
 class IsolationForest:
-    """Trees of random splits as flat arrays: feature, threshold, and the children's numbers."""
+    """Trees of random splits as flat arrays: feature, threshold, and the children's numbers.
+
+    Splits fall up to a quarter of the points' range outside of it, so that
+    figures beyond all those of the sample are isolated too.
+    """
 
     def __init__(self, points: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7):
         rng = np.random.default_rng(seed)
@@ -99,7 +106,8 @@ class IsolationForest:
                 path.append(depth + float(mean_path(len(rows))))
                 continue
             f = int(rng.choice(spread))
-            cut = rng.uniform(rows[:, f].min(), rows[:, f].max())
+            low, high = float(rows[:, f].min()), float(rows[:, f].max())
+            cut = rng.uniform(low - (high - low) / 4, high + (high - low) / 4)
             feature.append(f)
             threshold.append(cut)
             left.append(len(queue))
@@ -121,15 +129,32 @@ class IsolationForest:
         return 2 ** (-total / len(self.trees) / max(float(mean_path(self.sample)), 1e-9))
 
 
+def score_limit(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, keep_share: float) -> int | None:
+    """The highest score step to keep, from the numbers of good and bad documents at ascending steps.
+
+    It keeps as large a share of the good and as small a share of the bad as
+    possible, both counting alike, and lies midway to the next labelled step.
+    Without bad documents it keeps ``keep_share`` of the good; without good
+    ones there is no limit.
+    """
+    if not good.sum():
+        return None
+    kept = np.cumsum(good) / good.sum()
+    if not bad.sum():
+        return int(steps[np.searchsorted(kept, keep_share)])
+    best = int(np.argmax(kept - np.cumsum(bad) / bad.sum()))
+    return int(steps[best] + steps[best + 1] - 1) // 2 if best + 1 < len(steps) else int(steps[best])
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      fit_rows: int = 25_600, keep_share: float = 0.999) -> DataFrame:
     """doc_id, counts, base_failed, anomaly score and kept for every document.
 
     ``labels`` has doc_id and quality (1 good, 0 bad).  The forest is fitted
     on at most about ``fit_rows`` documents that pass the fixed rules, drawn
-    by a hash of their rows; everything is scored.  The threshold keeps
-    ``keep_share`` of all labelled good documents; without labelled rows only
-    the fixed rules reject.  Empty and null texts fail the fixed rules.
+    by a hash of their rows; everything is scored.  The limit is set by all
+    labelled documents, see :func:`score_limit`; without good ones only the
+    fixed rules reject.  Empty and null texts fail the fixed rules.
     """
     counts = saved(text_counts(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
@@ -149,9 +174,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     names = ["doc_id", *COUNTS, *EXTRA, "base_failed"]
     schema = ", ".join(f"{n} {'boolean' if n == 'base_failed' else 'long'}" for n in names) + ", anomaly double"
     scored = counts.select(*names).mapInArrow(run, schema)
-    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").alias("label_id")).distinct()
-    limit = (scored.where(~F.col("base_failed")).join(good, F.col("doc_id") == F.col("label_id"))
-             .agg(F.percentile_approx("anomaly", keep_share, 100_000)).first()[0])
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("label_id"), "quality").distinct()
+    steps = (scored.where(~F.col("base_failed")).join(known, F.col("doc_id") == F.col("label_id"))
+             .groupBy(F.ceil(F.col("anomaly") * SCORE_STEPS).alias("step"))
+             .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).toPandas().sort_values("step"))
+    limit = score_limit(*(steps[c].to_numpy() for c in ("step", "good", "bad")), keep_share)
     return scored.select("doc_id", *COUNTS, "base_failed",
-                         (~F.col("base_failed") & (F.col("anomaly") <= F.lit(1.0 if limit is None else limit)))
+                         (~F.col("base_failed") & (F.col("anomaly") * SCORE_STEPS <= F.lit(SCORE_STEPS if limit is None else limit)))
                          .alias("kept"), "anomaly")

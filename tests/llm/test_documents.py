@@ -48,6 +48,19 @@ def test_anomalies_and_fixed_rules(spark):
     assert anomaly.quality_verdicts(frame(spark, []), labels).collect() == []
 
 
+def test_labelled_bad_documents_go_despite_odd_good_ones(spark):
+    rng = np.random.default_rng(4)
+    text = lambda letters, end="": "\n".join(" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), letters)) + end for _ in range(10)) for _ in range(12))
+    good = [(i, text(5)) for i in range(400)]
+    odd = [(1000 + i, text(5) + "\n12 34" * 12) for i in range(3)]  # half of their lines are one line
+    bad = [(2000 + i, text(5, "$$#"[:1 + i % 3])) for i in range(40)]
+    labels = spark.createDataFrame([(i, 1) for i, _ in good + odd] + [(i, 0) for i, _ in bad[::2]], "doc_id long, quality int")
+    found = {r.doc_id: r for r in anomaly.quality_verdicts(frame(spark, good + odd + bad + [(3000, text(1))]), labels).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert not any(found[i].kept for i, _ in bad) and np.mean([found[i].kept for i, _ in good]) > 0.98
+    assert not found[3000].kept  # words of one letter
+
+
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(2)
     parts = {"aa": ["tho", "ing", "wha"], "bb": ["sch", "ung", "zü"], "cc": ["eau", "que", "é"]}
