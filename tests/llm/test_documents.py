@@ -157,3 +157,14 @@ def test_url_rules_and_mined_tokens(spark):
         8: ("pills.example.com", "/en/7", None, "block"), 9: ("good.example.com", "/en/8", None, "allow"),
         10: ("notexample.net", "/en/1", "net/", "block"), 11: ("foo.net", "", None, "allow")}
     assert len(url_rules.url_verdicts(pages, labelled.limit(0)).collect()) == len(urls)
+
+
+def test_url_rules_need_the_same_number_of_bad_pages_in_any_table(spark):
+    pages = frame(spark, [(1, "http://pills.example.com/a"), (2, "http://once.example.com/b")], "page_id long, url string")
+    bad = [(f"http://pills.example.com/{i}", True) for i in range(10)] + [("http://once.example.com/1", True)]
+    for others in (40, 8000):
+        good = [(f"http://good.example.com/{i}", False) for i in range(others)]
+        found = url_rules.url_verdicts(pages, frame(spark, bad + good, "url string, bad boolean"))
+        assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow"}
+    few = frame(spark, bad[:9], "url string, bad boolean")
+    assert {r.verdict for r in url_rules.url_verdicts(pages, few).collect()} == {"allow"}
