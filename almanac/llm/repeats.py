@@ -7,7 +7,9 @@ whose anchor occurs twice or more are sent on.  A task that receives all
 fragments of an anchor sorts what follows the anchors with a suffix array;
 neighbours' common prefixes then tell which windows agree to the right of
 their anchor, and a hash of the bytes before it tells the rest.  Of fragments
-that are equal throughout only one brings its bytes.
+that are equal throughout only one brings its bytes.  Anchors with very many
+different fragments would overfill a task; their windows are sent on one by
+one, as hashes, and meet under those instead.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SYMBOL = 40
 REACH = LENGTH - ANCHOR
 #: Bytes cut into fragments at a time; a task holds about 100 times as much.
 PORTION_BYTES = 500_000
+#: Different fragments of one anchor that a task sorts at most; those of other anchors are compared window by window.
+CROWDED = 2_000
 
 FRAGMENTS = pa.schema([("anchor", pa.int64()), ("row_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
                        ("lead", pa.int32()), ("content", pa.int64()), ("body", pa.binary()), ("many", pa.bool_())])
@@ -112,7 +116,7 @@ def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that stand twice or more, with one bringer for each of their contents; only where contents differ."""
+    """Anchors that stand twice or more, with one bringer for each of their contents where these differ, and their number."""
     for table in whole_groups(batches, "anchor"):
         anchor, key, content = (table.column(c).to_numpy() for c in ("anchor", "bringer", "content"))
         _, inverse, counts = np.unique(anchor, return_inverse=True, return_counts=True)
@@ -121,7 +125,8 @@ def repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         one = hit[one]
         _, group, kinds = np.unique(anchor[one], return_inverse=True, return_counts=True)
         differ = kinds[group] > 1
-        yield pa.RecordBatch.from_arrays([pa.array(anchor[one]), pa.array(key[one], mask=~differ)], names=["anchor", "bringer"])
+        yield pa.RecordBatch.from_arrays([pa.array(anchor[one]), pa.array(key[one], mask=~differ), pa.array(kinds[group])],
+                                         names=["anchor", "bringer", "kinds"])
 
 
 def merged(starts: np.ndarray, stops: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -133,8 +138,25 @@ def merged(starts: np.ndarray, stops: np.ndarray, rows: np.ndarray) -> tuple[np.
     return starts[first], stops[np.append(first[1:], len(starts)) - 1], rows[first]
 
 
-def repeated_fragments(wanted, bringers, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments with a wanted anchor, those of ``bringers`` with their bytes.
+def single_windows(hashes, split: np.ndarray, part: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray,
+                   anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fragments, in order, with those to ``split`` replaced by their windows.
+
+    A window is filed under the hash of its bytes, and its anchor position is
+    the one before it, which no fragment has.
+    """
+    counts = np.where(split, last - first + 1, 1)
+    source = np.repeat(np.arange(len(counts)), counts)
+    split = split[source]
+    part, first, last, at, anchor = (x[source] for x in (part, first, last, at, anchor))
+    first = first + np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts)
+    last, at = np.where(split, first, last), np.where(split, first - 1, at)
+    anchor[split] = hashes(first[split], first[split] + LENGTH).view(np.int64)
+    return part, first, last, at, anchor
+
+
+def repeated_fragments(wanted, bringers, crowded, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fragments with a wanted anchor, those of ``bringers`` with their bytes, and single windows of ``crowded`` anchors.
 
     Fragments that the same portion holds twice are repeated as a whole: their
     spans are given without bytes, and one copy, of no row, stands for them.
@@ -145,6 +167,7 @@ def repeated_fragments(wanted, bringers, batches: Iterator[pa.RecordBatch]) -> I
             hashes, part, first, last, at, anchor = fragments(parts)
             hit = np.flatnonzero(wanted(anchor))
             part, first, last, at, anchor = (x[hit] for x in (part, first, last, at, anchor))
+            part, first, last, at, anchor = single_windows(hashes, crowded(anchor), part, first, last, at, anchor)
             begin = np.cumsum([0, *map(len, parts)])[part]
             shift = np.array(offsets, np.int64)[part] - begin
             row = keys[np.array(rows)[part]] if len(part) else np.zeros(0, np.int64)
@@ -225,7 +248,7 @@ def spans_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         source[same[brought]] = brought
         first, last = np.full(len(one), LENGTH), np.full(len(one), -1)
         _, inverse, kinds = np.unique(anchor[one], return_inverse=True, return_counts=True)
-        several = np.flatnonzero(kinds[inverse] > 1)
+        several = np.flatnonzero((kinds[inverse] > 1) & (lead[one] >= 0))  # a single window is repeated as a whole or not at all
         if len(several):
             first[several], last[several] = repeated_windows(
                 table.column("body").take(source[several]).to_pylist(), lead[one[several]])
@@ -240,11 +263,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row_key, start, stop): byte spans covered by repeated strings, possibly overlapping, of keyed texts."""
     texts = texts.select("row_key", "body")
     repeated = saved(texts.mapInArrow(anchors, "anchor long, bringer long, content long").repartition("anchor")
-                     .sortWithinPartitions("anchor").mapInArrow(repeated_anchors, "anchor long, bringer long"), "repeated_anchors")
+                     .sortWithinPartitions("anchor").mapInArrow(repeated_anchors, "anchor long, bringer long, kinds long"), "repeated_anchors")
     context = texts.sparkSession.sparkContext
     wanted = context.broadcast(KeyFilter(repeated, "anchor"))
-    bringers = context.broadcast(KeyFilter(repeated.where("bringer is not null"), "bringer"))
-    found = texts.mapInArrow(lambda batches: repeated_fragments(wanted.value, bringers.value, batches), FRAGMENTS_SCHEMA)
+    bringers = context.broadcast(KeyFilter(repeated.where((F.col("kinds") <= CROWDED) & F.col("bringer").isNotNull()), "bringer"))
+    crowded = context.broadcast(KeyFilter(repeated.where(F.col("kinds") > CROWDED), "anchor"))
+    found = texts.mapInArrow(lambda batches: repeated_fragments(wanted.value, bringers.value, crowded.value, batches), FRAGMENTS_SCHEMA)
     return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         spans_of_groups, "row_key long, start long, stop long")
 

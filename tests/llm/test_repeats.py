@@ -3,10 +3,13 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from almanac.llm import repeats
 from almanac.llm.repeats import LENGTH, without_repeats
 from almanac.llm.suffix_array import suffix_array
 
@@ -45,7 +48,9 @@ def words(rng, n):
     return " ".join("".join(rng.choice("abcdeéßñ") for _ in range(rng.randint(1, 9))) for _ in range(n))
 
 
-def test_every_repeated_string_goes(spark):
+@pytest.mark.parametrize("crowded", [1, 4, repeats.CROWDED])
+def test_every_repeated_string_goes(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     rng = random.Random(3)
     passage, short = words(rng, 80), words(rng, 20)
     texts = [words(rng, 60) + passage + words(rng, 70), words(rng, 5) + passage, passage, passage[:230], "x" + passage[3:-4] + "y",
@@ -57,6 +62,22 @@ def test_every_repeated_string_goes(spark):
     assert sorted(map(tuple, got), key=repr) == expected(rows)
 
 
+def test_fragments_of_a_crowded_anchor_are_spread():
+    rng = random.Random(5)
+    passage = words(rng, 80)
+    bodies = [(passage + words(rng, 60)).encode() for _ in range(300)]
+    every, none = (lambda keys: np.ones(len(keys), bool)), (lambda keys: np.zeros(len(keys), bool))
+
+    def largest_group(crowded):
+        """Rows under the most frequent key when every text comes in a batch of its own."""
+        batches = (pa.RecordBatch.from_pydict({"row_key": [i], "body": [b]}) for i, b in enumerate(bodies))
+        found = pa.Table.from_batches(repeats.repeated_fragments(every, every, crowded, batches))
+        differ = found.group_by("anchor").aggregate([("content", "count_distinct")])
+        return max(differ.column("content_count_distinct").to_pylist())
+
+    assert largest_group(none) > 200 and largest_group(every) == 1
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     df = spark.createDataFrame([(1, "k" * 300, "s", 5), (2, None, None, None)], "doc_id long, text string, source string, n_bytes int")
     rows = {r.doc_id: r for r in without_repeats(df).collect()}
