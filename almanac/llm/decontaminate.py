@@ -35,9 +35,9 @@ class ItemIndex:
         self.factors = (powers(0xD1342543DE82EF95, HASHES + 1)[1:] | np.uint64(1))
         self.classes = []
         sizes = np.array([len(s) for s in sets])
-        size = 8
+        size = 1
         while (sizes > size // 2).any():
-            members = np.flatnonzero((sizes <= size) & (sizes > size // 2 * (size > 8)))
+            members = np.flatnonzero((sizes <= size) & (sizes > size // 2))
             if len(members):
                 tables = []
                 for factor in self.factors:

@@ -114,6 +114,14 @@ def test_items_inside_long_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [*((i, i) for i in range(6)), (21, 92)]
 
 
+def test_items_of_one_shingle_are_never_missed(spark):
+    rng = np.random.default_rng(6)
+    words = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
+    docs = [(i, f"{words(40)} the shortest item of all {words(40)}") for i in range(1500)]
+    items = frame(spark, [(1, "the shortest item of all")], "item_id long, text string")
+    assert decontaminate.contained_items(frame(spark, docs), items).count() == len(docs)
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_flat_token_files(spark, tmp_path, block):
     lengths = [3, 0, 0, 7, 1, 12, 0, 5]
