@@ -187,13 +187,12 @@ def health_band(summary: DataFrame) -> DataFrame:
     """Band an error summary row: success below 5%, warning below 20%, else error.
 
     The band is judged on the unrounded rate; the percentage text is the
-    rate times 100 rounded half to even to two decimals.
+    rate times 100 with two decimals, the double's exact value rounded half to even.
     """
     rate = F.col("error_rate")
     band = (F.when(rate < HEALTH_WARNING_RATE, "success")
             .when(rate < HEALTH_ERROR_RATE, "warning").otherwise("error"))
-    pct = F.bround(rate * 100.0, 2)
-    percent = F.concat(F.format_string("%.2f", pct), F.lit("%"))
+    percent = F.concat(F.format_number(rate * 100.0, 2), F.lit("%"))
     return summary.select("error_rate", band.alias("band"), percent.alias("percent"))
 
 

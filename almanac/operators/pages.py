@@ -106,7 +106,7 @@ def category_link_extract(pages: DataFrame, base: str, parsed: DataFrame | None
     """Subcategory anchors of usable category pages, without the root and the page itself."""
     parsed = parsed if parsed is not None else parsed_categories(pages)
     root = base.rstrip("/") + "/categories"
-    others = F.filter("links", lambda link: (link["url"] != root) & (link["url"] != F.col("page_url")))
+    others = F.filter("links", lambda link: ~link["url"].isin(root, root + "/") & (link["url"] != F.col("page_url")))
     return (_links(parsed, base, "/categories/")
             .select("fetch_id", F.posexplode(others).alias("at", "link"))
             .select("fetch_id", (F.col("at") + 1).alias("pos"), last_segment(F.col("link.url")).alias("id"),
@@ -156,8 +156,8 @@ def _after(text: Column, marker: str) -> Column:
 
 
 def _removed(text: Column, marker: str) -> Column:
-    """Text with every ``marker`` removed, white space collapsed and trimmed."""
-    return F.trim(F.regexp_replace(F.replace(text, F.lit(marker), F.lit("")), r"\s+", " "))
+    """Text with every ``marker`` removed and its ends trimmed; white space inside stays as that leaves it."""
+    return F.trim(F.replace(text, F.lit(marker), F.lit("")))
 
 
 def _adjustment(text: Column, literal: bool) -> Column:
@@ -234,7 +234,7 @@ def series_page_fields(pages: DataFrame, literal: bool = False) -> DataFrame:
         F.coalesce(units, "_unit_phrase", F.lit("")).alias("units"),
         F.when(units.isNotNull(), "label").when(F.col("_unit_phrase").isNotNull(), "pattern")
         .otherwise("none").alias("units_origin"),
-        F.coalesce(_removed(F.col("_updated_div"), "Updated:"), _after(F.col("_updated_any"), "Updated:"),
+        F.coalesce(F.nullif(_removed(F.col("_updated_div"), "Updated:"), F.lit("")), _after(F.col("_updated_any"), "Updated:"),
                    F.lit("")).alias("last_updated"),
         F.coalesce(_removed(F.col("_source"), "Source:"), F.lit("")).alias("data_source"),
         *[f"meta_{column}" for _, column in META_LABEL_COLUMNS],

@@ -58,7 +58,7 @@ CATEGORY_LINK_EXTRACT_SQL = f"""
 WITH {_ANCHORS}
 SELECT fetch_id, CAST(row_number() OVER (PARTITION BY fetch_id ORDER BY i) AS INTEGER) AS pos,
        string_split(link, '/')[-1] AS id, name, link AS url
-FROM r WHERE contains(href, '/categories/') AND link <> 'https://stats.example/categories'
+FROM r WHERE contains(href, '/categories/') AND rtrim(link, '/') <> 'https://stats.example/categories'
   AND link <> page_url
 """
 
@@ -162,7 +162,7 @@ pr AS (SELECT *, {_RESOLVE} AS link, {_text('inner_html')} AS name FROM pe),
 nxt AS (SELECT page_url, arg_min(link, i) AS link FROM pr
         WHERE name = 'Next' AND link <> page_url GROUP BY page_url),
 targets AS (SELECT link FROM r WHERE contains(href, '/categories/')
-              AND link <> 'https://stats.example/categories' AND link <> page_url
+              AND rtrim(link, '/') <> 'https://stats.example/categories' AND link <> page_url
             UNION SELECT link FROM nxt)
 SELECT DISTINCT link AS url FROM targets WHERE link NOT IN (SELECT url FROM done)
 """

@@ -5,7 +5,7 @@ from tests.helpers import BASE, pages, series_page_div, series_page_spans
 
 CATEGORY = (
     '<html><head><script>var x = "<a href=\\"/series/NOPE\\">x</a>";</script></head><body>'
-    '<a href="https://stats.example/categories">All</a><a href="/categories/1">Up</a>'
+    '<a href="https://stats.example/categories">All</a><a href="/categories/">Root</a><a href="/categories/1">Up</a>'
     '<h1><a href="/categories/5">Self</a></h1>'
     '<!-- <a href="/series/OLD">old</a> -->'
     '<ul class="series"><li><a href="/series/A?x=1">First &amp; best</a></li>'
@@ -146,7 +146,18 @@ def test_stamp_from_meta_item(spark):
     body = series_page_spans("T", [("Frequency:", "Monthly")], item="Last Updated: Dec 22, 2024")
     r = _fields(spark, [body])[1]
     assert r.web_stamp == "Dec 22, 2024"
-    assert r.last_updated == "Last Dec 22, 2024"
+    assert r.last_updated == "Last  Dec 22, 2024"
+
+
+def test_removing_a_marker_keeps_the_white_space_it_leaves(spark):
+    r = _fields(spark, ["<div>Last Updated: Dec 5, 2024</div><p>Data Source: Bureau</p>"])[1]
+    assert r.last_updated == "Last  Dec 5, 2024"
+    assert r.data_source == "Data  Bureau"
+
+
+def test_an_empty_updated_div_gives_way_to_the_next_rule(spark):
+    rows = _fields(spark, ["<span>Updated: Jan 1</span><div>Updated:</div>", "<div>Updated:</div>"])
+    assert [rows[i].last_updated for i in (1, 2)] == ["Jan 1", ""]
 
 
 def test_blocked_flag_and_title_of_blocked_page(spark):

@@ -54,4 +54,4 @@ def test_no_row_at_a_time_python(spark, tables_dir, job):
 
 def test_page_parse_is_the_only_python_step(spark, tables_dir):
     plan = plan_of(refresh_jobs.title_extract(spark, tables_dir))
-    assert sum(1 for line in plan.splitlines() if re.match(r"\(\d+\) MapInPandas", line)) == 1
+    assert sum(1 for line in plan.splitlines() if re.match(r"\(\d+\) MapInArrow", line)) == 1
