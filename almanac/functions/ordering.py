@@ -65,3 +65,13 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """
     head = df.orderBy(*order).limit(int(k))
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def sorted_pieces(df: DataFrame, order: list[Column], name: str = "_piece") -> DataFrame:
+    """Number the pieces that a table falls into when it is sorted over all tasks.
+
+    Pieces ascend with ``order``.  A group of any size spreads over several
+    pieces, so a running figure over the group is computed piece by piece,
+    with one small row per group and piece carrying it on.
+    """
+    return _checkpointed(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))

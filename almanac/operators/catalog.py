@@ -208,3 +208,46 @@ def progress_snapshots(graph: CrawlGraph, walk: DataFrame, catalog: DataFrame,
     tag = (F.ceil(F.col("page_no") / F.lit(every)) * F.lit(every)).cast("bigint")
     return (catalog.join(ordered.select("source_category", "page_no"), "source_category")
             .withColumn("visited_pages", tag).drop("page_no"))
+
+
+def fully_read(graph: CrawlGraph, walk: DataFrame) -> DataFrame:
+    """Whether the crawl read a page and every further page that ``Next`` links lead to: url, read.
+
+    Each round joins a page's stretch of the chain with the stretch that
+    follows it, so stretches double and a chain of n pages takes log2(n)
+    rounds.  A circle of links has no end; it is read once stretches exceed
+    the number of pages.
+    """
+    nexts = graph.edges.filter(F.col("link_pos") == 0).select(F.col("src").alias("url"), F.col("dst").alias("further"))
+    stretches = (walk.select("url", F.col("processed").alias("read")).join(nexts, "url", "left")
+                 .checkpoint(eager=True))
+    length, pages = 1, stretches.count()
+    while length <= pages and not stretches.filter(F.col("read") & F.col("further").isNotNull()).isEmpty():
+        following = stretches.select(F.col("url").alias("further"), F.col("read").alias("_read"), F.col("further").alias("_further"))
+        read = F.col("read") & (F.col("further").isNull() | F.coalesce("_read", F.lit(False)))
+        stretches = (stretches.join(following, "further", "left")
+                     .select("url", read.alias("read"), F.when(read, F.col("_further")).alias("further"))
+                     .checkpoint(eager=True))
+        length *= 2
+    return stretches.select("url", "read")
+
+
+def catalog_changes(saved: DataFrame, crawled: DataFrame, pages_read: DataFrame) -> DataFrame:
+    """Each series of the saved or the crawled catalog as added, listed, removed or unseen.
+
+    A saved series that the crawl lacks is ``removed`` only if every category
+    it was saved under was fully read; otherwise the crawl cannot tell.  Name,
+    url and source_category are the crawl's where it has the series.
+    """
+    columns = ["name", "url", "source_category"]
+    under = (saved.filter(_non_empty(F.col("series_id"))).select("series_id", "source_category").distinct()
+             .join(pages_read.withColumnRenamed("url", "source_category"), "source_category", "left")
+             .groupBy("series_id").agg(F.min(F.coalesce("read", F.lit(False))).alias("read")))
+    old = (catalog_dedup(saved).join(under, "series_id")
+           .select("series_id", "read", F.struct(*columns).alias("old")))
+    new = crawled.select("series_id", F.struct(*columns).alias("new"))
+    status = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNotNull(), "listed")
+              .when(F.col("read"), "removed").otherwise("unseen"))
+    row = F.coalesce("new", "old")
+    return (old.join(new, "series_id", "full")
+            .select("series_id", status.alias("status"), *[row[c].alias(c) for c in columns]))

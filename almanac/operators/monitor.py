@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almanac.functions.ordering import global_rank, top_k
+from almanac.functions.ordering import global_rank, sorted_pieces, top_k
 from almanac.functions.rows import single_row
 from almanac.functions.timeutil import TimeLike, cutoff, to_datetime, ts_lit
 
@@ -353,3 +353,65 @@ def series_health(log: DataFrame) -> DataFrame:
     return (totals.join(same_day, "series_id", "left")
             .select("series_id", "successes", "errors", "retries", "last_success", "last_error",
                     since.cast("bigint").alias("errors_since_success")))
+
+
+def failure_episodes(log: DataFrame) -> DataFrame:
+    """How long each series' failures last: one row per run of ERROR rows up to the next SUCCESS row.
+
+    Rows count in the order of (timestamp, id); SYSTEM and NULL series are
+    left out.  ``recovered_at`` is NULL while an episode lasts.  The log is cut
+    into sorted pieces, and an episode is numbered within its piece plus what
+    earlier pieces of its series hold, so a series with most of the log is
+    spread over tasks.
+    """
+    failed, place = F.col("status") == "ERROR", F.struct("timestamp", "id")
+    rows = log.filter(_is_series(F.col("series_id")) & F.col("status").isin("ERROR", "SUCCESS")).select(
+        "series_id", "timestamp", "id", "action", failed.alias("failed"))
+    piece = ["_piece", "series_id"]
+    within = Window.partitionBy(*piece).orderBy("timestamp", "id")
+    # NULL on a piece's first row, which only the piece before it can judge.
+    begins = F.col("failed") & ~F.lag("failed").over(within)
+    rows = sorted_pieces(rows, [F.col("series_id"), F.col("timestamp"), F.col("id")]).withColumn("begins", begins)
+    pieces = rows.groupBy(*piece).agg(F.count_if("begins").alias("inside"), F.min_by("failed", place).alias("first"),
+                                      F.max_by("failed", place).alias("last"))
+    earlier = Window.partitionBy("series_id").orderBy("_piece")
+    pieces = pieces.withColumn("opens", (F.col("first") & ~F.lag("last", 1, False).over(earlier)).cast("bigint"))
+    opened = F.sum(F.col("inside") + F.col("opens")).over(earlier) - F.col("inside")
+    running = F.count_if("begins").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = (rows.withColumn("_running", running).join(pieces.select(*piece, opened.alias("_opened")), piece)
+                .withColumn("episode", F.col("_opened") + F.col("_running")))
+    errors = F.when(F.col("failed"), F.col("timestamp"))
+    return (numbered.filter(F.col("episode") > 0).groupBy("series_id", "episode").agg(
+        F.min(errors).alias("started_at"), F.max(errors).alias("last_error_at"), F.count(errors).alias("errors"),
+        F.count_if(F.col("failed") & (F.col("action") == "RETRY")).alias("retries"),
+        F.min(F.when(~F.col("failed"), F.col("timestamp"))).alias("recovered_at")))
+
+
+# The message of a successful update; the number is the points it stored.
+STORED_POINTS_PATTERN = r"^Updated with ([0-9]+) data points\z"
+
+
+def data_integrity_audit(metadata: DataFrame, values: DataFrame, log: DataFrame) -> DataFrame:
+    """Series whose stored data disagree: no_metadata, no_values or points_lost; one row per fault.
+
+    points_lost means that the log says a single update stored more points than
+    the series now has.  Each table is counted per series before the three are
+    brought together in one grouping, so no series' rows meet in one task.
+    """
+    def part(rows: DataFrame, known: Column, points: Column, logged: Column) -> DataFrame:
+        return rows.select("series_id", known.alias("known"), points.cast("bigint").alias("points"),
+                           logged.cast("bigint").alias("logged_points"))
+
+    none = F.lit(None)
+    logged = log.filter(_is_series(F.col("series_id")) & (F.col("action") == "UPDATE") & (F.col("status") == "SUCCESS"))
+    logged = logged.withColumn("n", F.regexp_extract("message", STORED_POINTS_PATTERN, 1).try_cast("bigint"))
+    series = (part(metadata, F.lit(True), none, none)
+              .unionByName(part(values.groupBy("series_id").count(), F.lit(False), F.col("count"), none))
+              .unionByName(part(logged.groupBy("series_id").agg(F.max("n").alias("n")), F.lit(False), none, F.col("n")))
+              .groupBy("series_id").agg(F.max("known").alias("known"), F.coalesce(F.max("points"), F.lit(0)).alias("points"),
+                                        F.max("logged_points").alias("logged_points")))
+    points, claimed = F.col("points"), F.col("logged_points")
+    faults = {"no_metadata": ~F.col("known") & ((points > 0) | claimed.isNotNull()),
+              "no_values": F.col("known") & (points == 0), "points_lost": claimed > points}
+    found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in faults.items()]))
+    return series.select("series_id", F.explode(found).alias("fault"), "points", "logged_points")

@@ -299,3 +299,37 @@ rows AS (
 SELECT report_date, section, CAST(rank AS INTEGER) AS rank, label, CAST(value AS DOUBLE) AS value
 FROM rows WHERE report_date BETWEEN DATE '2021-01-02' AND DATE '2025-01-01'
 """
+
+FAILURE_EPISODES_SQL = """
+WITH r AS (SELECT series_id, timestamp, id, action, status = 'ERROR' AS failed FROM update_log
+           WHERE series_id IS NOT NULL AND series_id <> 'SYSTEM' AND status IN ('ERROR', 'SUCCESS')),
+p AS (SELECT *, lag(failed, 1, false) OVER (PARTITION BY series_id ORDER BY timestamp, id) AS before FROM r),
+n AS (SELECT *, sum(CASE WHEN failed AND NOT before THEN 1 ELSE 0 END)
+                OVER (PARTITION BY series_id ORDER BY timestamp, id) AS episode FROM p)
+SELECT series_id, CAST(episode AS BIGINT) AS episode, min(timestamp) FILTER (failed) AS started_at,
+       max(timestamp) FILTER (failed) AS last_error_at, count(*) FILTER (failed) AS errors,
+       count(*) FILTER (failed AND action = 'RETRY') AS retries, min(timestamp) FILTER (NOT failed) AS recovered_at
+FROM n WHERE episode > 0 GROUP BY series_id, episode
+"""
+
+DATA_INTEGRITY_AUDIT_SQL = """
+WITH v AS (SELECT series_id, count(*) AS points FROM series_values GROUP BY series_id),
+l AS (SELECT series_id, max(TRY_CAST(regexp_extract(message, '([0-9]+)', 1) AS BIGINT)) AS logged_points FROM update_log
+      WHERE series_id IS NOT NULL AND series_id <> 'SYSTEM' AND action = 'UPDATE' AND status = 'SUCCESS'
+        AND regexp_full_match(message, 'Updated with [0-9]+ data points') GROUP BY series_id),
+s AS (SELECT series_id, m.series_id IS NOT NULL AS known, COALESCE(v.points, 0) AS points, l.logged_points
+      FROM v FULL JOIN l USING (series_id) FULL JOIN series_metadata m USING (series_id))
+SELECT series_id, 'no_metadata' AS fault, points, logged_points FROM s
+WHERE NOT known AND (points > 0 OR logged_points IS NOT NULL)
+UNION ALL SELECT series_id, 'no_values', points, logged_points FROM s WHERE known AND points = 0
+UNION ALL SELECT series_id, 'points_lost', points, logged_points FROM s WHERE logged_points > points
+"""
+
+MONTHLY_PANEL_SQL = """
+WITH p AS (SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS observations, avg(value) AS value
+           FROM series_values WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL)
+SELECT p.series_id, p.month, m.title, m.frequency, m.units, p.observations, p.value,
+       p.value / NULLIF(b.value, 0) AS year_ratio
+FROM p LEFT JOIN p b ON b.series_id = p.series_id AND b.month = p.month - INTERVAL 1 YEAR
+LEFT JOIN series_metadata m ON m.series_id = p.series_id
+"""

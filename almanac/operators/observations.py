@@ -7,10 +7,11 @@ row per ``(series_id, date)``, groups rows, with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.pages import is_blocked, usable
+from almanac.sources.landed import landed_page_scan
 
 # Entities decoded in a payload, in this order, before tags are stripped.
 PAYLOAD_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"), ("&quot;", '"'), ("&apos;", "'")]
@@ -136,24 +137,24 @@ def series_id_of_csv(url: Column) -> Column:
     return F.regexp_extract(url, r"[?&]id=([^&#]*)", 1)
 
 
-def run_payloads(scanned: DataFrame) -> DataFrame:
-    """Usable, non-blocked CSV pages of a scanned run, parsed: one row per payload."""
+def run_payloads(scanned: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Usable, non-blocked CSV pages of a scanned run, parsed: one row per payload, with the columns ``also``."""
     pages = usable(scanned, "csv").filter(~is_blocked(F.col("body")))
-    return parse_payloads(pages.select("fetch_id", series_id_of_csv(F.col("url")).alias("series_id"),
+    return parse_payloads(pages.select("fetch_id", *also, series_id_of_csv(F.col("url")).alias("series_id"),
                                        unwrap_payload(F.col("body")).alias("payload")))
 
 
-def observation_lines(parsed: DataFrame) -> DataFrame:
+def observation_lines(parsed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Every data line of the parsed payloads with its date, value and keep flag."""
-    return coerce_lines(explode_lines(parsed, ["fetch_id", "series_id"]))
+    return coerce_lines(explode_lines(parsed, ["fetch_id", *also, "series_id"]))
 
 
-def observations_from_lines(lines: DataFrame) -> DataFrame:
-    """Stored-shape observations: one per (series_id, date), the last line of a date wins."""
+def observations_from_lines(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Stored-shape observations: one per (series_id, date) and ``also``, the last line of a date wins."""
     good = lines.filter(F.col("_kept") & F.col("date").isNotNull())
-    return (good.groupBy("series_id", "date")
+    return (good.groupBy(*also, "series_id", "date")
             .agg(F.max_by("value", F.struct("fetch_id", "line_no")).alias("value"))
-            .select("series_id", "date", "value"))
+            .select(*also, "series_id", "date", "value"))
 
 
 def observation_extract(scanned: DataFrame) -> DataFrame:
@@ -184,3 +185,24 @@ def observation_delta(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         ~F.col("value").eqNullSafe(F.col("old_value")), "changed")
     return (joined.withColumn("change", change).filter(F.col("change").isNotNull())
             .select("series_id", "date", "value", "old_value", "change"))
+
+
+def observation_revisions(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every version of each observation: the stored value, then what each run's downloads changed.
+
+    A value equal to the version before it (NULL equals NULL, NaN counts as
+    NULL) is no new version; a return to an earlier value is one.  ``run_id``
+    is the run that first showed a version, NULL for the stored value.  The
+    windows hold one observation each, so at most one row per run.
+    """
+    run = ("run_id",)
+    shown = observations_from_lines(observation_lines(run_payloads(landed_page_scan(pages, each_run=True), run), run), run)
+    first = stored.dropDuplicates(["series_id", "date"]).withColumn("run_id", F.lit(None).cast("bigint"))
+    rows = shown.unionByName(first.select(*shown.columns)).withColumn(
+        "value", F.when(~F.isnan("value"), F.col("value")))
+    order = Window.partitionBy("series_id", "date").orderBy(F.col("run_id").asc_nulls_first())
+    before = F.lag(F.struct("value")).over(order)
+    versions = (rows.withColumn("_before", before)
+                .filter(F.col("_before").isNull() | ~F.col("value").eqNullSafe(F.col("_before.value"))))
+    return versions.select("series_id", "date", F.row_number().over(order).alias("version"), "value", "run_id",
+                           F.lead(F.lit(True)).over(order).isNull().alias("latest"))

@@ -129,3 +129,30 @@ WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.series_id = s.series_id AND i
 UNION ALL
 SELECT series_id, date, value FROM incoming
 """
+
+_EACH_RUN_CSV = """(SELECT fetch_id, url, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, url ORDER BY (fetch_error IS NULL) DESC, fetched_at DESC,
+                               fetch_id DESC) AS rn
+  FROM landed_pages) s
+WHERE rn = 1 AND kind = 'csv' AND body IS NOT NULL AND fetch_error IS NULL
+  AND NOT contains(body, 'Access Denied')
+  AND NOT contains(body, 'You don''t have permission to access'))"""
+
+OBSERVATION_REVISIONS_SQL = f"""
+WITH {_lines(_EACH_RUN_CSV)},
+o AS (SELECT p.run_id, regexp_extract(v.url, '[?&]id=([^&#]*)', 1) AS series_id, v.date, v.value,
+             v.fetch_id, v.line_no
+      FROM v JOIN landed_pages p ON p.fetch_id = v.fetch_id WHERE v.kept AND v.date IS NOT NULL),
+r AS (SELECT series_id, date, run_id, CASE WHEN NOT isnan(value) THEN value END AS value FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, series_id, date
+                                     ORDER BY fetch_id DESC, line_no DESC) AS rn FROM o) q WHERE rn = 1
+      UNION ALL
+      SELECT DISTINCT series_id, date, CAST(NULL AS BIGINT), CASE WHEN NOT isnan(value) THEN value END
+      FROM series_values),
+n AS (SELECT *, row_number() OVER w AS k, lag(value) OVER w AS old FROM r
+      WINDOW w AS (PARTITION BY series_id, date ORDER BY run_id NULLS FIRST)),
+m AS (SELECT * FROM n WHERE k = 1 OR value IS DISTINCT FROM old)
+SELECT series_id, date, CAST(row_number() OVER (PARTITION BY series_id, date ORDER BY k) AS INTEGER) AS version,
+       value, run_id, k = max(k) OVER (PARTITION BY series_id, date) AS latest
+FROM m
+"""

@@ -121,6 +121,14 @@ def catalog_build(spark, tables_dir, out_dir: str | None = None):
     return catalog
 
 
+def catalog_changes(spark, tables_dir):
+    """The saved catalog against the latest crawl: series added, listed, removed or unseen."""
+    graph = crawl_graph(spark, tables_dir)
+    walk = C.category_reachability(graph, SETTINGS.site.root)
+    return C.catalog_changes(_t(spark, tables_dir, "catalog_snapshot"), C.catalog_from_walk(graph, walk),
+                             C.fully_read(graph, walk))
+
+
 # -- harvest ---------------------------------------------------------------------
 
 def _catalog_ids(spark, tables_dir, skip: int = 0, limit: int = 0) -> DataFrame:

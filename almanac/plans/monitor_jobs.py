@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import monitor as M
+from almanac.operators import panel
 from almanac.plans.settings import STORE_CLOCK
 from almanac.sources.tables import read_table, store_tables, stored_table, table_or_none
 
@@ -149,3 +150,19 @@ def daily_report_backfill(spark: SparkSession, tables_dir: str,
 def series_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-series success and error history over the whole log, with errors since the last success."""
     return M.series_health(_log(spark, tables_dir))
+
+
+def failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each series' failures lasted and how many failed retries they took, over the whole log."""
+    return M.failure_episodes(_log(spark, tables_dir))
+
+
+def data_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series lacking metadata or values, or holding fewer points than the log says were stored."""
+    return M.data_integrity_audit(*[read_table(spark, tables_dir, name)
+                                    for name in ("series_metadata", "series_values", "update_log")])
+
+
+def monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored series by month, with its change over a year."""
+    return panel.monthly_panel(read_table(spark, tables_dir, "series_values"), read_table(spark, tables_dir, "series_metadata"))

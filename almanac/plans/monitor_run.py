@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almanac.operators import monitor as M
 from almanac.operators.report import daily_report
 from almanac.plans import refresh_jobs as RJ
-from almanac.plans.settings import STORE_CLOCK, latest_run
+from almanac.plans.settings import STORE_CLOCK
 from almanac.sources.tables import store_tables
 from almanac.sources.workspace import new_folder
 
@@ -27,10 +27,9 @@ def monitor_full_run(spark: SparkSession, tables_dir: str,
     audit = spark.read.parquet(f"{out}/audit")
     store = RJ.open_store(spark, tables_dir, f"{out}/store")
 
-    res = RJ.retry_result(spark, tables_dir, store.log())
-    RJ.apply_retry(store, res, f"retry-{latest_run(spark, tables_dir, 'retry')}")
+    RJ.run_retry(spark, tables_dir, store)
 
-    log = store.log(with_partitions=True)
+    log = store.log()
     report = daily_report(store.metadata(), store.values(), log, STORE_CLOCK, audit=audit)
     report.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(f"{out}/report")
     alert = M.error_alert(log, STORE_CLOCK, threshold).checkpoint(eager=True)

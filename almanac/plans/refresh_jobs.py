@@ -1,21 +1,20 @@
 """Refresh, retry and extraction jobs over a folder of tables: each takes (spark, tables_dir).
 
-Jobs that change the store first load the folder's tables into a store
-under the session's shared checkpoint folder (a one-time migration into
-the bucketed, versioned layout) and then apply the run there, so the given
-folder is only ever read.
+Jobs that change the store take one, or else open a new one under the session's
+shared checkpoint folder.  It reads the folder's tables in place and writes
+only what the run changes, so the given folder is only ever read.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.timeutil import TimeLike, ts_lit
 from almanac.operators import ingest as I
 from almanac.operators import monitor as M
 from almanac.operators import observations as O
@@ -23,9 +22,9 @@ from almanac.operators import refresh as R
 from almanac.operators import series_pages as S
 from almanac.operators import upsert as U
 from almanac.operators.pages import blocked_page_flag as _blocked_page_flag
-from almanac.plans.settings import RunSettings, latest_run
+from almanac.plans.settings import STORE_CLOCK, RunSettings, latest_run
 from almanac.sources.landed import landed_page_scan as _landed_page_scan
-from almanac.sources.store import Store, bucket_of
+from almanac.sources.store import Store
 from almanac.sources.tables import read_table
 from almanac.sources.workspace import new_folder
 
@@ -36,8 +35,8 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _scan(spark: SparkSession, tables_dir: str, kind: str = "refresh") -> DataFrame:
-    run_id = latest_run(spark, tables_dir, kind)
+def _scan(spark: SparkSession, tables_dir: str, kind: str = "refresh", run_id: int | None = None) -> DataFrame:
+    run_id = run_id if run_id is not None else latest_run(spark, tables_dir, kind)
     return _landed_page_scan(_t(spark, tables_dir, "landed_pages"), run_id)
 
 
@@ -134,6 +133,11 @@ def observation_delta(spark, tables_dir):
                                _t(spark, tables_dir, "series_values"))
 
 
+def observation_revisions(spark, tables_dir):
+    """Every published version of each observation: the stored value, then what each run's downloads showed."""
+    return O.observation_revisions(_t(spark, tables_dir, "series_values"), _t(spark, tables_dir, "landed_pages"))
+
+
 # -- refresh selection -----------------------------------------------------------
 
 def frequency_filter(spark, tables_dir):
@@ -196,25 +200,17 @@ def latest_date(spark, tables_dir):
 
 # -- runs ------------------------------------------------------------------------
 
-@dataclass
-class RefreshInputs:
-    labelled: DataFrame
-    run: I.RunPages
-
-
-def _refresh_inputs(spark, tables_dir, metadata: DataFrame, limit: int = 0,
-                    scanned: DataFrame | None = None) -> RefreshInputs:
+def _labelled(spark, tables_dir, metadata: DataFrame, as_of: TimeLike = STORE_CLOCK, limit: int = 0) -> DataFrame:
+    """The ids a refresh considers, labelled new, unchecked, not_due or due."""
     ids = R.considered_ids(metadata, _t(spark, tables_dir, "catalog_snapshot"), limit)
-    labelled = R.due_check(ids, metadata, SETTINGS.as_of)
-    pages = scanned if scanned is not None else _scan(spark, tables_dir)
-    return RefreshInputs(labelled=labelled, run=I.RunPages.parse(pages))
+    return R.due_check(ids, metadata, as_of)
 
 
 def change_detect(spark, tables_dir):
     """Update decision of every series the latest refresh run checks."""
     meta = _t(spark, tables_dir, "series_metadata")
-    inp = _refresh_inputs(spark, tables_dir, meta)
-    return I.change_detect(inp.labelled, meta, inp.run, SETTINGS.site.series_page_fmt)
+    return I.change_detect(_labelled(spark, tables_dir, meta), meta, I.RunPages.parse(_scan(spark, tables_dir)),
+                           SETTINGS.site.series_page_fmt)
 
 
 def series_assemble(spark, tables_dir):
@@ -227,46 +223,35 @@ def series_assemble(spark, tables_dir):
                              site.series_csv_fmt, SETTINGS.publisher)
 
 
-def refresh_result(spark, tables_dir, metadata: DataFrame | None = None,
-                   limit: int = 0, scanned: DataFrame | None = None) -> I.RunResult:
-    """Outcomes and stored rows of the latest refresh run over the given tables.
-
-    ``scanned`` replaces the run's landed-page scan, e.g. with the pages a
-    stream has delivered so far.
-    """
+def refresh_result(spark, tables_dir, metadata: DataFrame | None = None, limit: int = 0,
+                   run_id: int | None = None, as_of: TimeLike = STORE_CLOCK) -> I.RunResult:
+    """What a refresh run (default: the latest) decides and stores, given the stored metadata."""
     meta = metadata if metadata is not None else _t(spark, tables_dir, "series_metadata")
-    inp = _refresh_inputs(spark, tables_dir, meta, limit, scanned)
     site = SETTINGS.site
-    res = I.refresh_run(inp.labelled, meta, inp.run, SETTINGS.as_of, site.series_page_fmt,
-                        site.series_csv_fmt, SETTINGS.publisher)
-    return I.RunResult(outcomes=res.outcomes.checkpoint(eager=True),
-                       values=res.values.checkpoint(eager=True),
-                       metadata=res.metadata.checkpoint(eager=True), touched=res.touched)
+    pages = I.RunPages.parse(_scan(spark, tables_dir, "refresh", run_id))
+    return I.refresh_run(_labelled(spark, tables_dir, meta, as_of, limit), meta, pages, as_of,
+                         site.series_page_fmt, site.series_csv_fmt, SETTINGS.publisher)
 
 
 def retry_result(spark, tables_dir, log: DataFrame | None = None, days: int = 1,
-                 max_retries: int = M.DEFAULT_MAX_RETRIES) -> I.RunResult:
-    """Outcomes and stored rows of the latest retry run over the given tables.
+                 max_retries: int = M.DEFAULT_MAX_RETRIES, run_id: int | None = None,
+                 as_of: TimeLike = STORE_CLOCK) -> I.RunResult:
+    """What a retry run (default: the latest) decides and stores, given the log.
 
     Series that failed in the last ``days`` are retried if they were retried
     fewer than ``max_retries`` times.
     """
     log = log if log is not None else _t(spark, tables_dir, "update_log")
-    eligible = M.retry_eligible(log, SETTINGS.as_of, days, max_retries).select("series_id")
+    eligible = M.retry_eligible(log, as_of, days, max_retries).select("series_id")
     site = SETTINGS.site
-    res = I.retry_run(eligible, I.RunPages.parse(_scan(spark, tables_dir, "retry")),
-                      SETTINGS.as_of, site.series_page_fmt, site.series_csv_fmt, SETTINGS.publisher)
-    return I.RunResult(outcomes=res.outcomes.checkpoint(eager=True),
-                       values=res.values.checkpoint(eager=True),
-                       metadata=res.metadata.checkpoint(eager=True), touched=res.touched)
+    return I.retry_run(eligible, I.RunPages.parse(_scan(spark, tables_dir, "retry", run_id)), as_of,
+                       site.series_page_fmt, site.series_csv_fmt, SETTINGS.publisher)
 
 
 def last_checked_touch(spark, tables_dir):
     """Stored metadata with last_checked set on series found unchanged."""
     meta = _t(spark, tables_dir, "series_metadata")
-    inp = _refresh_inputs(spark, tables_dir, meta)
-    unchanged = I.change_detect(inp.labelled, meta, inp.run, SETTINGS.site.series_page_fmt) \
-        .filter(F.col("decision") == "unchanged")
+    unchanged = change_detect(spark, tables_dir).filter(F.col("decision") == "unchanged")
     return U.last_checked_touch(meta, unchanged, SETTINGS.as_of)
 
 
@@ -278,178 +263,170 @@ def run_outcome_counts(spark, tables_dir):
 
 # -- store writes ------------------------------------------------------------------
 
-def open_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> Store:
-    """A fresh store holding a copy of the folder's store tables."""
-    return Store(spark, root or new_folder(spark, "store")).import_tables(tables_dir)
+def open_store(spark: SparkSession, tables_dir: str | None = None, root: str | None = None) -> Store:
+    """The store under ``root``; a new one starts from the folder's tables, which are read in place."""
+    store = Store(spark, root or new_folder(spark, "store"))
+    store.init_tables(tables_dir)
+    return store
 
 
-def apply_values(store: Store, incoming: DataFrame) -> None:
-    """Upsert observations, rewriting only the buckets they touch.
-
-    The touched bucket numbers are at most the store's bucket count, so
-    they are collected and become a static partition filter: the scan of
-    the stored values opens only those buckets' files.
-    """
-    inc = incoming.withColumn("bucket", bucket_of(F.col("series_id"), store.buckets)).checkpoint(eager=True)
-    touched = [r["bucket"] for r in inc.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = store.values(with_bucket=True).filter(F.col("bucket").isin(touched))
-    merged = U.values_upsert(stored, inc).withColumn(
-        "bucket", bucket_of(F.col("series_id"), store.buckets))
-    store.write_values_buckets(merged.checkpoint(eager=True))
-
-
-def refresh_log_rows(res: I.RunResult, spark: SparkSession, with_run_row: bool = True) -> DataFrame:
+def refresh_log_rows(outcomes: DataFrame, as_of: TimeLike = STORE_CLOCK, with_run_row: bool = True) -> DataFrame:
     """The rows (without ids) a refresh appends to the log."""
-    rows = U.update_log_rows(res.outcomes, SETTINGS.as_of)
+    rows = U.update_log_rows(outcomes, as_of)
     if with_run_row:
-        rows = rows.unionByName(U.run_log_row(I.outcome_counts(res.outcomes, None, spark), SETTINGS.as_of))
+        rows = rows.unionByName(U.run_log_row(I.outcome_counts(outcomes, None, outcomes.sparkSession), as_of))
     return rows
 
 
-def retry_log_rows(res: I.RunResult) -> DataFrame:
+def retry_log_rows(outcomes: DataFrame, as_of: TimeLike = STORE_CLOCK) -> DataFrame:
     """The RETRY and UPDATE rows (without ids) a retry appends to the log."""
-    success = res.outcomes.filter(F.col("outcome") == "success").withColumn("outcome", F.lit("updated"))
-    return U.retry_log_rows(res.outcomes, SETTINGS.as_of).unionByName(U.update_log_rows(success, SETTINGS.as_of))
+    success = outcomes.filter(F.col("outcome") == "success").withColumn("outcome", F.lit("updated"))
+    return U.retry_log_rows(outcomes, as_of).unionByName(U.update_log_rows(success, as_of))
 
 
 LOG_ORDER = ["action", "series_id"]
 
 
-def write_run(store: Store, res: I.RunResult, rows: DataFrame, batch: str) -> DataFrame:
-    """Write a run to the store: values, then metadata, then its log rows, which are returned."""
-    apply_values(store, res.values)
-    meta = U.metadata_upsert(store.metadata(), res.metadata)
-    store.replace_metadata(U.last_checked_touch(meta, res.touched, SETTINGS.as_of))
-    store.write_log_batch(rows, batch)
-    return rows
-
-
-def apply_refresh(store: Store, res: I.RunResult, batch: str, with_run_row: bool = True) -> DataFrame:
-    """Write a refresh to the store. Returns its log rows."""
-    rows = store.next_log_ids(refresh_log_rows(res, store.spark, with_run_row), batch, LOG_ORDER)
-    return write_run(store, res, rows.checkpoint(eager=True), batch)
-
-
-def apply_retry(store: Store, res: I.RunResult, batch: str) -> DataFrame:
-    """Write a retry to the store. Returns its log rows."""
-    return write_run(store, res, store.next_log_ids(retry_log_rows(res), batch, LOG_ORDER).checkpoint(eager=True), batch)
+def commit_run(store: Store, batch: str, res: I.RunResult, log_rows: Callable[[DataFrame], DataFrame],
+               as_of: TimeLike = STORE_CLOCK) -> None:
+    """Write what a run changed and commit it: outcomes, changed observations, metadata rows, log rows.
 
-
-def decided_run(store: Store, batch: str, decide: Callable[[], I.RunResult],
-                log_rows: Callable[[I.RunResult], DataFrame]) -> tuple[I.RunResult, DataFrame]:
-    """What a run decided and the rows it logs, saved before the run first writes to the store.
-
-    The first call decides and saves; later calls for the same batch, after a
-    stop or as a repetition, read what was saved.  So they write the same
-    rows again instead of judging series by tables the run has already
-    changed.
+    Outcomes are written first, so that the log states exactly what was
+    decided.  Observations that the store already holds with the same value
+    are not written again.
     """
-    spark, folder = store.spark, f"{store.root}/runs/{batch}"
-    try:
-        saved = spark.read.schema("attempt string").parquet(f"{folder}/decided").first()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        saved = None
-    if saved is None:
-        attempt = f"{folder}/{uuid.uuid4().hex}"
-        res = decide()
-        rows = store.next_log_ids(log_rows(res), batch, LOG_ORDER)
-        parts = {"outcomes": res.outcomes, "values": res.values, "metadata": res.metadata,
-                 "touched": res.touched.select("series_id"), "log": rows}
-        for name, df in parts.items():
-            df.write.parquet(f"{attempt}/{name}")
-        store.reserve_log_ids(spark.read.parquet(f"{attempt}/log"), batch)
-        spark.createDataFrame([(attempt,)], "attempt string").write.mode("overwrite").parquet(f"{folder}/decided")
-    else:
-        attempt = saved["attempt"]
-    part = {name: spark.read.parquet(f"{attempt}/{name}") for name in ("outcomes", "values", "metadata", "touched", "log")}
-    return I.RunResult(**{k: v for k, v in part.items() if k != "log"}), part["log"]
-
-
-def run_refresh(spark: SparkSession, tables_dir: str, store: Store, limit: int = 0) -> I.RunResult:
-    """Apply the latest refresh run to ``store``; repeating or restarting it leaves the same tables.
-
-    A run that stops as a whole logs one ERROR run row with the whole error,
-    in a partition of its own, then re-raises.  A limited run bypasses the
-    run rows, as a manual partial run should.
+    folder = store.changes_folder(batch)
+    store.write("outcomes", res.outcomes, f"{folder}/outcomes")
+    outcomes = store.read("outcomes", [f"{folder}/outcomes"])
+    touched = (store.metadata().join(res.touched.select("series_id"), "series_id", "left_semi")
+               .withColumn("last_checked", ts_lit(as_of)))
+    stored_ids = outcomes.filter(F.col("points").isNotNull()).select("series_id")
+    tables = {"series_values": O.observation_delta(res.values, store.values(stored_ids)),
+              "series_metadata": res.metadata.unionByName(touched),
+              "update_log": store.with_log_ids(log_rows(outcomes), batch, LOG_ORDER)}
+    for name, rows in tables.items():
+        store.write(name, rows, f"{folder}/{name}")
+    store.commit(batch, {name: [f"{folder}/{name}"] for name in ("outcomes", *tables)})
+
+
+def run_refresh(spark: SparkSession, tables_dir: str, store: Store, limit: int = 0,
+                run_id: int | None = None, as_of: TimeLike = STORE_CLOCK) -> str:
+    """Apply a refresh run (default: the latest) to ``store``; return its batch name.
+
+    A run that is committed already is left as it is, so repeating or
+    restarting it leaves the same tables.  A run that stops as a whole logs
+    one ERROR run row with the whole error, then re-raises.  A limited run
+    bypasses the run rows, as a manual partial run should.
     """
     limited = bool(limit and limit > 0)
-    batch = f"refresh-{latest_run(spark, tables_dir, 'refresh')}" + (f"-first-{limit}" if limited else "")
+    run_id = run_id if run_id is not None else latest_run(spark, tables_dir, "refresh")
+    batch = f"refresh-{run_id}" + (f"-first-{limit}" if limited else "")
+    if store.committed(batch):
+        return batch
     try:
-        res, rows = decided_run(store, batch, lambda: refresh_result(spark, tables_dir, store.metadata(), limit),
-                                lambda res: refresh_log_rows(res, spark, with_run_row=not limited))
-        write_run(store, res, rows, batch)
+        res = refresh_result(spark, tables_dir, store.metadata(), limit, run_id, as_of)
+        commit_run(store, batch, res, lambda outcomes: refresh_log_rows(outcomes, as_of, not limited), as_of)
     except Exception as err:
         if not limited:
             failure = f"{batch}-failure-{uuid.uuid4().hex}"
-            row = U.run_failure_row(str(err) or type(err).__name__, SETTINGS.as_of, spark)
-            store.write_log_batch(store.next_log_ids(row, failure, LOG_ORDER), failure)
+            row = U.run_failure_row(str(err) or type(err).__name__, as_of, spark)
+            store.commit_rows(failure, {"update_log": store.with_log_ids(row, failure, LOG_ORDER)})
         raise
-    return res
+    return batch
 
 
-def daily_refresh(spark, tables_dir, limit: int = 0):
-    """Run the latest refresh run against a store copy; return one outcome row per series."""
-    res = run_refresh(spark, tables_dir, open_store(spark, tables_dir), limit)
-    return res.outcomes.select("series_id", "outcome", "points")
+def run_retry(spark: SparkSession, tables_dir: str, store: Store, days: int = 1,
+              max_retries: int = M.DEFAULT_MAX_RETRIES, run_id: int | None = None,
+              as_of: TimeLike = STORE_CLOCK) -> str:
+    """Apply a retry run (default: the latest) to ``store``; return its batch name, which holds its parameters."""
+    run_id = run_id if run_id is not None else latest_run(spark, tables_dir, "retry")
+    batch = f"retry-{run_id}-days-{days}-retries-{max_retries}"
+    if not store.committed(batch):
+        res = retry_result(spark, tables_dir, store.log(), days, max_retries, run_id, as_of)
+        commit_run(store, batch, res, lambda outcomes: retry_log_rows(outcomes, as_of), as_of)
+    return batch
 
 
-def retry_run(spark, tables_dir, days: int = 1, max_retries: int = M.DEFAULT_MAX_RETRIES):
-    """Run the latest retry run against a store copy; return one outcome row per series."""
-    store = open_store(spark, tables_dir)
-    batch = f"retry-{latest_run(spark, tables_dir, 'retry')}"
-    res, rows = decided_run(store, batch, lambda: retry_result(spark, tables_dir, store.log(), days, max_retries), retry_log_rows)
-    write_run(store, res, rows, batch)
-    return res.outcomes.select("series_id", "outcome", "points")
+def daily_refresh(spark, tables_dir, limit: int = 0, store: Store | None = None, run_id: int | None = None,
+                  as_of: TimeLike = STORE_CLOCK):
+    """Run a refresh on a store (default: a new one over the folder's tables); return one outcome row per series."""
+    store = store or open_store(spark, tables_dir)
+    return store.outcomes(run_refresh(spark, tables_dir, store, limit, run_id, as_of)).drop("reason")
+
+
+def retry_run(spark, tables_dir, days: int = 1, max_retries: int = M.DEFAULT_MAX_RETRIES, store: Store | None = None,
+              run_id: int | None = None, as_of: TimeLike = STORE_CLOCK):
+    """Run a retry on a store (default: a new one over the folder's tables); return one outcome row per series."""
+    store = store or open_store(spark, tables_dir)
+    return store.outcomes(run_retry(spark, tables_dir, store, days, max_retries, run_id, as_of)).drop("reason")
+
+
+HISTORY_SCHEMA = "run_id bigint, kind string, started_at timestamp_ntz, series_id string, outcome string, points bigint"
+
+
+def refresh_history(spark, tables_dir, root: str | None = None):
+    """Replay every finished refresh and retry run, oldest first, on one lasting store; return all outcomes.
+
+    The store starts empty and each run works on what the runs before it left,
+    with the run's own start as its clock.  Runs are committed one by one:
+    called again on the same ``root``, after a stop or when new runs have
+    landed, it goes on with the first run that is missing.  The driver keeps a
+    list of the runs, never their rows.
+    """
+    store = open_store(spark, root=root)
+    runs = (_t(spark, tables_dir, "fetch_runs")
+            .filter(F.col("kind").isin("refresh", "retry") & F.col("finished_at").isNotNull())
+            .orderBy("started_at", "run_id").collect())
+    history = []
+    for run in runs:
+        apply = run_refresh if run["kind"] == "refresh" else run_retry
+        batch = apply(spark, tables_dir, store, run_id=run["run_id"], as_of=run["started_at"])
+        history.append(store.outcomes(batch).select(
+            F.lit(run["run_id"]).alias("run_id"), F.lit(run["kind"]).alias("kind"),
+            ts_lit(run["started_at"]).alias("started_at"), "series_id", "outcome", "points"))
+    if not history:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    out = store.changes_folder("history")
+    reduce(DataFrame.unionByName, history).write.parquet(out)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(out)
+
+
+def _appended(store: Store, batch: str, action: str) -> DataFrame:
+    rows = store.read("update_log", store.committed(batch).files["update_log"])
+    return rows.filter(F.col("action") == action)
 
 
 def update_log_append(spark, tables_dir):
     """UPDATE rows the latest refresh run appends to the log."""
     store = open_store(spark, tables_dir)
-    res = refresh_result(spark, tables_dir, store.metadata())
-    run_id = latest_run(spark, tables_dir, "refresh")
-    rows = apply_refresh(store, res, f"refresh-{run_id}")
-    return rows.filter(F.col("action") == "UPDATE").select(*U.LOG_COLUMNS)
+    return _appended(store, run_refresh(spark, tables_dir, store), "UPDATE")
 
 
 def run_log_append(spark, tables_dir):
     """The run-level row the latest refresh run appends to the log."""
     store = open_store(spark, tables_dir)
-    res = refresh_result(spark, tables_dir, store.metadata())
-    run_id = latest_run(spark, tables_dir, "refresh")
-    rows = apply_refresh(store, res, f"refresh-{run_id}")
-    return rows.filter(F.col("action") == "DAILY_UPDATE").select(*U.LOG_COLUMNS)
+    return _appended(store, run_refresh(spark, tables_dir, store), "DAILY_UPDATE")
 
 
 def retry_log_append(spark, tables_dir):
     """RETRY rows the latest retry run appends to the log."""
     store = open_store(spark, tables_dir)
-    res = retry_result(spark, tables_dir, store.log())
-    run_id = latest_run(spark, tables_dir, "retry")
-    rows = apply_retry(store, res, f"retry-{run_id}")
-    return rows.filter(F.col("action") == "RETRY").select(*U.LOG_COLUMNS)
+    return _appended(store, run_retry(spark, tables_dir, store), "RETRY")
 
 
 def metadata_upsert(spark, tables_dir):
     """The full metadata table after upserting the latest refresh run's page rows."""
-    store = Store(spark, new_folder(spark, "store"))
-    store.init_tables()
-    store.replace_metadata(_t(spark, tables_dir, "series_metadata"))
-    incoming = S.record_defaults(_scan(spark, tables_dir), SETTINGS.as_of, SETTINGS.publisher)
-    store.replace_metadata(U.metadata_upsert(store.metadata(), incoming).checkpoint(eager=True))
+    store = open_store(spark, tables_dir)
+    store.commit_rows("pages", {"series_metadata": S.record_defaults(_scan(spark, tables_dir), SETTINGS.as_of, SETTINGS.publisher)})
     return store.metadata()
 
 
 def values_upsert(spark, tables_dir):
     """The full values table after upserting the latest refresh run's observations."""
-    store = Store(spark, new_folder(spark, "store"))
-    store.init_tables()
-    vals = _t(spark, tables_dir, "series_values").dropDuplicates(["series_id", "date"])
-    store.write_values_buckets(vals.withColumn("bucket", bucket_of(F.col("series_id"), store.buckets)))
-    apply_values(store, O.observation_extract(_scan(spark, tables_dir)))
+    store = open_store(spark, tables_dir)
+    incoming = O.observation_extract(_scan(spark, tables_dir)).checkpoint(eager=True)
+    changed = O.observation_delta(incoming, store.values(incoming.select("series_id").distinct()))
+    store.commit_rows("payloads", {"series_values": changed})
     return store.values()
 
 

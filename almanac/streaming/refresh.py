@@ -1,65 +1,44 @@
 """The daily refresh applied to landed pages as they arrive.
 
-State lives in tables, not in Spark's state store.  When the stream starts,
-the run's considered series are labelled from the stored tables and every
-one gets a provisional outcome as if none of its pages had landed.  Each
-micro-batch then:
-
-1. lands its rows in a staging table (its own partition, replaced on a
-   replay);
-2. takes the series its rows mention and re-decides only those, from their
-   page and CSV among everything staged so far (so a page and a CSV landing
-   in different batches are decided together, and a later attempt replaces
-   an earlier one exactly as the batch scan chooses);
-3. replaces those series' rows in the run-state and run-observation tables,
-   which are partitioned by the same hash bucket as the values table;
-4. rebuilds only the touched value buckets from the stored rows plus the
-   run's observations, writes a new metadata version, and rewrites the run's
-   log partition from the run state.
-
-Every step starts from the stored tables and the staged pages, so replays and
-restarts are idempotent, and after the last batch the tables equal the batch
-refresh.  Staged pages are kept by series bucket, so a batch reads only those
-of the buckets it touches; the stored values are scanned once per batch.
+State lives in the store's own files.  When the stream starts, every series the
+run considers gets a provisional outcome, as if none of its pages had landed.
+Each micro-batch then:
+
+1. lands its rows in a staging table (its own partition, replaced on a replay),
+   kept by hash bucket of the series;
+2. takes the series its rows mention and decides them again, from their page and
+   CSV among everything staged so far (so a page and a CSV landing in different
+   batches are decided together, and a later attempt replaces an earlier one
+   exactly as the batch scan chooses);
+3. writes the run's outcomes, observations and metadata rows of the touched
+   buckets anew, and its log rows, and commits them in place of the run's
+   earlier commit.
+
+A batch reads neither the stored observations nor any untouched bucket: readers
+merge the run's changes with what was stored before.  Replays and restarts are
+idempotent, and after the last batch the tables equal those of the batch refresh.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almanac.functions.timeutil import ts_lit
+from almanac.functions.timeutil import TimeLike, ts_lit
 from almanac.operators import ingest as I
 from almanac.operators import refresh as R
-from almanac.operators import upsert as U
 from almanac.operators.observations import series_id_of_csv
 from almanac.operators.pages import last_segment
 from almanac.plans import refresh_jobs as RJ
+from almanac.plans.settings import STORE_CLOCK
 from almanac.sources.landed import landed_page_scan
-from almanac.sources.store import Store, bucket_of
-from almanac.sources.tables import LANDED_PAGES_SCHEMA, SERIES_VALUES_SCHEMA, read_table
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("series_id", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("points", T.LongType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("touched", T.BooleanType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("frequency", T.StringType()),
-    T.StructField("units", T.StringType()),
-    T.StructField("seasonal_adjustment", T.StringType()),
-    T.StructField("last_updated", T.StringType()),
-    T.StructField("data_source", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-OBS_SCHEMA = T.StructType(SERIES_VALUES_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+from almanac.sources.store import DEFAULT_BUCKETS, SCHEMAS, Store, bucket_of
+from almanac.sources.tables import LANDED_PAGES_SCHEMA, read_table
+
 STAGED_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("epoch", T.IntegerType()),
-                                                     T.StructField("bucket", T.IntegerType())])
+                                                           T.StructField("bucket", T.IntegerType())])
+RUN_TABLES = ("outcomes", "series_values", "series_metadata")
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -74,147 +53,85 @@ def _series_of_page() -> Column:
             .when(F.col("kind") == "series", last_segment(F.col("url"))))
 
 
-def _mentioned_ids(landed: DataFrame) -> DataFrame:
-    return landed.select(_series_of_page().alias("series_id")).filter(F.col("series_id").isNotNull()).distinct()
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-class RunState:
-    """Per-series decisions and observations of one streamed run, under ``work_dir``."""
+class StreamedRun:
+    """One refresh run whose pages arrive in micro-batches; its changes are one commit of ``store``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, store: Store, work_dir: str,
-                 run_id: int):
-        self.spark, self.tables_dir, self.store, self.run_id = spark, tables_dir, store, run_id
+    def __init__(self, spark: SparkSession, tables_dir: str, store: Store, work_dir: str, run_id: int,
+                 as_of: TimeLike = STORE_CLOCK, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.tables_dir, self.store = spark, tables_dir, store
+        self.run_id, self.as_of, self.buckets = int(run_id), as_of, buckets
         self.staging = f"{work_dir}/staged_pages"
-        self.state_path = f"{work_dir}/run_state"
-        self.obs_path = f"{work_dir}/run_observations"
-        self.labelled_path = f"{work_dir}/labelled"
+        self.batch = f"refresh-{run_id}"
         self.site = RJ.SETTINGS.site
 
-    # -- inputs ---------------------------------------------------------------------
-
-    def base_metadata(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "series_metadata")
-
-    def labelled(self) -> DataFrame:
-        return self.spark.read.parquet(self.labelled_path)
-
-    def state(self) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-
-    def observations(self) -> DataFrame:
-        """The run's observations, without the row that marks each bucket as written."""
-        return self.spark.read.schema(OBS_SCHEMA).parquet(self.obs_path).filter(F.col("series_id").isNotNull())
-
-    def started(self) -> bool:
-        """Whether start() has finished, here or in an earlier process."""
-        try:
-            self.observations()
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True
-
-    # -- decisions --------------------------------------------------------------------
+    def _bucket(self, series_id: Column) -> Column:
+        return bucket_of(series_id, self.buckets)
 
-    def _decide(self, ids: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """State rows and observations of ``ids`` given their landed pages."""
-        meta = self.base_metadata()
-        labelled = self.labelled().join(ids, "series_id", "left_semi")
+    def _decided(self, pages: DataFrame, ids: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The run's changes for ``ids`` (default: all it considers), given their landed pages."""
+        meta = self.store.before(self.batch).metadata()
+        considered = R.considered_ids(meta, read_table(self.spark, self.tables_dir, "catalog_snapshot"))
+        if ids is not None:
+            considered = considered.join(ids, "series_id", "left_semi")
         run = I.RunPages.parse(landed_page_scan(pages, self.run_id))
-        res = I.refresh_run(labelled, meta, run, RJ.SETTINGS.as_of, self.site.series_page_fmt,
-                            self.site.series_csv_fmt, RJ.SETTINGS.publisher)
-        touched = res.touched.select("series_id", F.lit(True).alias("touched"))
-        fields = res.metadata.select("series_id", "title", "frequency", "units",
-                                     "seasonal_adjustment", "last_updated", "data_source")
-        state = (res.outcomes.join(touched, "series_id", "left").join(fields, "series_id", "left")
-                 .withColumn("touched", F.coalesce(F.col("touched"), F.lit(False)))
-                 .withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
-                 .select(*[f.name for f in STATE_SCHEMA.fields]))
-        obs = res.values.withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
-        return state, obs
+        res = I.refresh_run(R.due_check(considered, meta, self.as_of), meta, run, self.as_of,
+                            self.site.series_page_fmt, self.site.series_csv_fmt, RJ.SETTINGS.publisher)
+        touched = meta.join(res.touched, "series_id", "left_semi").withColumn("last_checked", ts_lit(self.as_of))
+        return {"outcomes": res.outcomes, "series_values": res.values,
+                "series_metadata": res.metadata.unionByName(touched)}
+
+    def _commit(self, changed: dict[str, DataFrame], buckets: set[int]) -> None:
+        """Replace the run's files of ``buckets`` and its log rows, keeping its other files."""
+        earlier = self.store.committed(self.batch)
+        folder = self.store.changes_folder(self.batch)
+        files = {}
+        for name, rows in changed.items():
+            path, columns = f"{folder}/{name}", [f.name for f in SCHEMAS[name].fields]
+            # Rebalancing lets a large bucket be written by several tasks.
+            (rows.select(*columns, self._bucket(F.col("series_id")).alias("bucket")).hint("rebalance", "bucket")
+             .write.partitionBy("bucket").parquet(path))
+            schema = T.StructType(SCHEMAS[name].fields + [T.StructField("bucket", T.IntegerType())])
+            # Bucket numbers are bounded by the bucket count.
+            filled = self.spark.read.schema(schema).parquet(path).select("bucket").distinct().collect()
+            kept = [] if earlier is None else [f for f in earlier.files.get(name, [])
+                                               if int(f.rsplit("=", 1)[1]) not in buckets]
+            files[name] = kept + [f"{path}/bucket={r['bucket']}" for r in filled]
+        if files["outcomes"]:
+            outcomes = self.store.read("outcomes", files["outcomes"])
+        else:
+            outcomes = self.spark.createDataFrame([], SCHEMAS["outcomes"])
+        log = self.store.with_log_ids(RJ.refresh_log_rows(outcomes, self.as_of), self.batch, RJ.LOG_ORDER)
+        self.store.write("update_log", log, f"{folder}/update_log")
+        self.store.commit(self.batch, files | {"update_log": [f"{folder}/update_log"]})
 
     def start(self) -> None:
-        """Label the run's series and give each its outcome with no pages landed (once)."""
-        meta = self.base_metadata()
-        ids = R.considered_ids(meta, read_table(self.spark, self.tables_dir, "catalog_snapshot"))
-        R.due_check(ids, meta, RJ.SETTINGS.as_of).write.mode("ignore").parquet(self.labelled_path)
-        no_pages = self.spark.createDataFrame([], LANDED_PAGES_SCHEMA)
-        state, _ = self._decide(self.labelled().select("series_id"), no_pages)
-        state.write.mode("ignore").partitionBy("bucket").parquet(self.state_path)
-        self.spark.createDataFrame([], OBS_SCHEMA).write.mode("ignore").partitionBy("bucket") \
-            .parquet(self.obs_path)
+        """Give every considered series its outcome with no pages landed, once."""
+        if self.store.committed(self.batch) is None:
+            no_pages = self.spark.createDataFrame([], LANDED_PAGES_SCHEMA)
+            self._commit(self._decided(no_pages), set(range(self.buckets)))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        """Stage one micro-batch and re-decide the series it mentions."""
-        rows = batch.filter(F.col("run_id") == int(self.run_id))
-        (rows.withColumn("epoch", F.lit(int(epoch)))
-         .withColumn("bucket", bucket_of(_series_of_page(), self.store.buckets)).repartition("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "bucket")
-         .parquet(self.staging))
-        mentioned = (_mentioned_ids(self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
-                                    .filter(F.col("epoch") == int(epoch)))
-                     .join(self.labelled().select("series_id"), "series_id", "left_semi")
-                     .withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
-                     .checkpoint(eager=True))
-        # Bucket numbers are bounded by the store's bucket count.
-        buckets = [r["bucket"] for r in mentioned.select("bucket").distinct().collect()]
-        if buckets:
-            urls = (mentioned.select(F.format_string(self.site.series_page_fmt, "series_id").alias("url"))
-                    .unionByName(mentioned.select(
-                        F.format_string(self.site.series_csv_fmt, "series_id").alias("url"))))
-            in_buckets = F.col("bucket").isin(buckets)
-            staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging).filter(in_buckets).drop("epoch", "bucket")
-            pages = staged.join(urls, "url", "left_semi")
-            state_m, obs_m = self._decide(mentioned.select("series_id"), pages)
-            ids = mentioned.select("series_id")
-            new_state = (self.state().filter(in_buckets).join(ids, "series_id", "left_anti")
-                         .unionByName(state_m)).checkpoint(eager=True)
-            new_obs = (self.observations().filter(in_buckets).join(ids, "series_id", "left_anti")
-                       .unionByName(obs_m)
-                       # A row without a series, so that a bucket left without observations is overwritten too.
-                       .unionByName(mentioned.select("bucket").distinct(), allowMissingColumns=True)
-                       ).checkpoint(eager=True)
-            _write_buckets(new_state, self.state_path)
-            _write_buckets(new_obs, self.obs_path)
-        self.publish(buckets)
-
-    def publish(self, buckets: list[int]) -> None:
-        """Write values (touched buckets), metadata and the run's log from the run state."""
-        if buckets:
-            in_buckets = F.col("bucket").isin(buckets)
-            base = (read_table(self.spark, self.tables_dir, "series_values")
-                    .dropDuplicates(["series_id", "date"])
-                    .withColumn("bucket", bucket_of(F.col("series_id"), self.store.buckets))
-                    .filter(in_buckets))
-            run_obs = self.observations().filter(in_buckets).drop("bucket")
-            merged = U.values_upsert(base.drop("bucket"), run_obs).withColumn(
-                "bucket", bucket_of(F.col("series_id"), self.store.buckets)).checkpoint(eager=True)
-            self.store.write_values_buckets(merged)
-            filled = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
-            for bucket in set(buckets) - filled:
-                self.store.clear_values_bucket(bucket)
-        state = self.state()
-        updated = state.filter(F.col("outcome") == "updated").select(
-            "series_id", "title", "frequency", "units", "seasonal_adjustment", "last_updated",
-            ts_lit(RJ.SETTINGS.as_of).alias("last_checked"),
-            F.lit(RJ.SETTINGS.publisher).alias("source"), "data_source",
-            F.lit(None).cast("string").alias("notes"))
-        meta = U.last_checked_touch(U.metadata_upsert(self.base_metadata(), updated),
-                                    state.filter(F.col("touched")).select("series_id"),
-                                    RJ.SETTINGS.as_of)
-        self.store.replace_metadata(meta.checkpoint(eager=True))
-        outcomes = state.select("series_id", "outcome", "points", "reason")
-        rows = U.update_log_rows(outcomes, RJ.SETTINGS.as_of).unionByName(
-            U.run_log_row(I.outcome_counts(outcomes, None, self.spark), RJ.SETTINGS.as_of))
-        batch = f"refresh-{self.run_id}"
-        rows = self.store.next_log_ids(rows, batch, ["action", "series_id"]).checkpoint(eager=True)
-        self.store.write_log_batch(rows, batch)
+        """Stage one micro-batch and decide the series it mentions again."""
+        rows = batch.filter(F.col("run_id") == self.run_id)
+        (rows.withColumn("epoch", F.lit(int(epoch))).withColumn("bucket", self._bucket(_series_of_page()))
+         .hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch", "bucket").parquet(self.staging))
+        staged = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
+        ids = (staged.filter(F.col("epoch") == int(epoch)).select(_series_of_page().alias("series_id"), "bucket")
+               .filter(F.col("series_id").isNotNull()).distinct().checkpoint(eager=True))
+        buckets = {r["bucket"] for r in ids.select("bucket").distinct().collect()}
+        if not buckets:
+            return
+        pages = (staged.filter(F.col("bucket").isin(*buckets)).withColumn("series_id", _series_of_page())
+                 .join(ids, ["series_id", "bucket"], "left_semi").select(*LANDED_PAGES_SCHEMA.names))
+        changed = self._decided(pages, ids.select("series_id"))
+        earlier = self.store.committed(self.batch).files
+        for name in RUN_TABLES:
+            kept = [f for f in earlier[name] if int(f.rsplit("=", 1)[1]) in buckets]
+            if kept:
+                changed[name] = changed[name].unionByName(
+                    self.store.read(name, kept).join(ids.select("series_id"), "series_id", "left_anti"))
+        self._commit(changed, buckets)
 
 
 def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
@@ -225,20 +142,15 @@ def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str,
     Returns the outcome rows and the store the stream wrote.  Running it
     again on the same ``work_dir`` resumes from the checkpoint.
     """
-    store = Store(spark, f"{work_dir}/store", name="stream_" + hashlib.sha256(work_dir.encode()).hexdigest()[:12])
-    run = RunState(spark, tables_dir, store, work_dir, run_id)
-    if run.started():
-        store.reopen()
-    else:
-        store.import_tables(tables_dir)
-        run.start()
-    run.publish([])
+    store = RJ.open_store(spark, tables_dir, f"{work_dir}/store")
+    run = StreamedRun(spark, tables_dir, store, work_dir, run_id)
+    run.start()
     query = (landed_stream(spark, landed_folder, file_glob, files_per_batch)
              .writeStream.foreachBatch(run.apply)
              .option("checkpointLocation", f"{work_dir}/_checkpoints/refresh")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return run.state().select("series_id", "outcome", "points"), store
+    return store.outcomes(run.batch).drop("reason"), store
 
 
 def stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,

@@ -1,18 +1,15 @@
 import datetime as dt
-import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from almanac.operators import upsert as U
 from almanac.plans import monitor_jobs as MJ
-from almanac.plans import refresh_jobs
 from almanac.plans import refresh_jobs as RJ
-from almanac.sources.store import Store, bucket_of
-from almanac.sources.tables import read_table
+from almanac.sources.store import Store
+from almanac.sources.tables import FETCH_RUNS_SCHEMA, read_table
 from almanac.sources.workspace import new_folder
-from tests.helpers import AS_OF, log, metadata, values
+from tests.helpers import AS_OF, CSV_FMT, PAGE_FMT, catalog, csv_body, log, metadata, pages, series_page_spans, values
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
 
@@ -46,104 +43,138 @@ def test_last_checked_touch(spark):
     assert out == {"A": dt.datetime(2025, 1, 1), "B": dt.datetime(2024, 1, 1)}
 
 
-def _files(root, bucket):
-    return {p: os.path.getmtime(p) for p in glob.glob(f"{root}/series_values/bucket={bucket}/*.parquet")}
+def _tables(store):
+    failed = "message NOT LIKE 'Daily update failed%'"
+    return [sorted(map(tuple, df.collect()), key=repr) for df in (store.values(), store.metadata(), store.log().where(failed))]
 
 
-def test_store_rewrites_only_touched_buckets(spark):
-    store = Store(spark, new_folder(spark, "test_store"), buckets=8)
+def _new_store(spark, **tables):
+    store = Store(spark, new_folder(spark, "test_store"))
     store.init_tables()
-    rows = values(spark, [(f"S{i}", D1, float(i)) for i in range(40)])
-    store.write_values_buckets(rows.withColumn("bucket", bucket_of(F.col("series_id"), 8)))
-    b_of = {r.series_id: r.b for r in rows.select("series_id", bucket_of(F.col("series_id"), 8).alias("b")).collect()}
-    target = b_of["S1"]
-    other = next(b for s, b in b_of.items() if b != target)
-    before = _files(store.root, other)
-    refresh_jobs.apply_values(store, values(spark, [("S1", D1, None), ("S1", D2, 7.0)]))
-    assert _files(store.root, other) == before
-    got = {(r.series_id, r.date): r.value for r in store.values().collect()}
-    assert got[("S1", D1)] is None and got[("S1", D2)] == 7.0 and got[("S2", D1)] == 2.0
-    assert store.values().groupBy("series_id", "date").count().filter("count > 1").count() == 0
-
-
-def test_log_batch_rerun_adds_no_duplicates(spark):
-    store = Store(spark, new_folder(spark, "test_log"))
-    store.init_tables()
-    base = log(spark, [(10, dt.datetime(2024, 12, 30), "A", "UPDATE", "SUCCESS", "ok")])
-    store.write_log_batch(base, "import")
+    if tables:
+        store.commit_rows("given", tables)
+    return store
+
+
+def test_the_newest_row_of_a_key_counts_until_and_after_compaction(spark):
+    store = _new_store(spark, series_values=values(spark, [("A", D1, 1.0), ("A", D2, 2.0), ("B", D1, 5.0)]),
+                       series_metadata=metadata(spark, [("A", "Daily", None, "s1")]),
+                       update_log=log(spark, [(7, dt.datetime(2024, 1, 1), "A", "UPDATE", "SUCCESS", "ok")]))
+    store.commit_rows("second", {"series_values": values(spark, [("A", D2, None)])})
+    store.commit_rows("third", {"series_values": values(spark, [("A", D2, 4.0), ("C", D3, 3.0)]),
+                                "series_metadata": metadata(spark, [("A", "Weekly", None, "s2")]),
+                                "update_log": log(spark, [(8, dt.datetime(2024, 1, 2), "A", "UPDATE", "SUCCESS", "ok")])})
+    want = _tables(store)
+    assert want[0] == [("A", D1, 1.0), ("A", D2, 4.0), ("B", D1, 5.0), ("C", D3, 3.0)]
+    assert [r[2] for r in want[1]] == ["Weekly"] and [r[0] for r in want[2]] == [7, 8]
+    store.compact()
+    store.compact()
+    assert _tables(store) == _tables(Store(spark, store.root)) == want
+    assert len(store._parts("series_values")) == 1 and store.max_log_id() == 8
+    with pytest.raises(ValueError):
+        store.commit_rows("third", {"series_values": values(spark, [])})
+    store.commit_rows("fourth", {"series_values": values(spark, [("B", D1, 6.0)])})
+    assert ("B", D1, 6.0) in _tables(store)[0]
+
+
+def test_a_commit_of_the_same_batch_replaces_the_earlier_one(spark):
+    store = _new_store(spark)
     new = spark.createDataFrame([(dt.datetime(2025, 1, 1), "B", "UPDATE", "ERROR", "made-up error")],
                                 "timestamp timestamp_ntz, series_id string, action string, status string, message string")
+    store.commit_rows("old", {"update_log": log(spark, [(10, dt.datetime(2024, 12, 30), "A", "UPDATE", "SUCCESS", "ok")])})
     for _ in range(2):
-        rows = store.next_log_ids(new, "run-1", ["action", "series_id"])
-        store.write_log_batch(rows, "run-1")
-    got = sorted((r.id, r.series_id) for r in store.log().collect())
-    assert got == [(10, "A"), (11, "B")]
+        store.commit_rows("run-1", {"update_log": store.with_log_ids(new, "run-1", ["action", "series_id"])})
+    assert sorted((r.id, r.series_id) for r in store.log().collect()) == [(10, "A"), (11, "B")]
 
 
 def test_table_init_is_repeatable(spark):
     store = Store(spark, new_folder(spark, "test_init"))
     first = sorted(store.init_tables().collect())
-    store.write_log_batch(log(spark, [(1, dt.datetime(2024, 1, 1), "A", "UPDATE", "SUCCESS", "ok")]),
-                          "import")
+    store.commit_rows("one", {"update_log": log(spark, [(1, dt.datetime(2024, 1, 1), "A", "UPDATE", "SUCCESS", "ok")])})
     assert sorted(store.init_tables().collect()) == first
     assert store.log().count() == 1
     assert ("update_log", "timestamp", 2, "timestamp_ntz") in [tuple(r) for r in first]
 
 
-def test_a_failed_run_logs_one_error_row(spark, tables_dir):
+def test_a_refresh_writes_only_what_it_changes(spark, small_dir):
+    store = RJ.open_store(spark, small_dir)
+    before = store.values().collect()
+    files = store.committed(RJ.run_refresh(spark, small_dir, store)).files
+    written = {(r.series_id, r.date): r.value for r in store.read("series_values", files["series_values"]).collect()}
+    stored = {(r.series_id, r.date): r.value for r in before}
+    assert written and all(key not in stored or stored[key] != value for key, value in written.items())
+    old_ids = {r.id for r in read_table(spark, small_dir, "update_log").select("id").collect()}
+    assert not old_ids & {r.id for r in store.read("update_log", files["update_log"]).collect()}
+    checked = store.read("series_metadata", files["series_metadata"]).select("last_checked").distinct().collect()
+    assert [r[0] for r in checked] == [dt.datetime(2025, 1, 1)]
 
 
-    store = RJ.open_store(spark, tables_dir)
+def test_a_failed_run_logs_one_error_row(spark, small_dir, monkeypatch):
+    store = RJ.open_store(spark, small_dir)
     before = store.log().count()
 
     def broken(*args, **kwargs):
         raise RuntimeError("made-up failure for the test")
 
-    original = RJ.refresh_result
-    RJ.refresh_result = broken
-    try:
-        with pytest.raises(RuntimeError):
-            RJ.run_refresh(spark, tables_dir, store)
-    finally:
-        RJ.refresh_result = original
-    rows = store.log(with_partitions=True).filter(F.col("batch") != "import").collect()
-    assert len(rows) == 1
-    assert (rows[0].series_id, rows[0].action, rows[0].status) == ("SYSTEM", "DAILY_UPDATE", "ERROR")
-    assert rows[0].message.startswith("Daily update failed: ")
+    monkeypatch.setattr(RJ, "refresh_result", broken)
+    with pytest.raises(RuntimeError):
+        RJ.run_refresh(spark, small_dir, store)
+    row = store.log().orderBy(F.desc("id")).first()
+    assert (row.series_id, row.action, row.status) == ("SYSTEM", "DAILY_UPDATE", "ERROR")
+    assert row.message == "Daily update failed: made-up failure for the test"
     assert store.log().count() == before + 1
 
 
-def _tables(store):
-    failed = "message NOT LIKE 'Daily update failed%'"
-    return [sorted(map(tuple, df.collect()), key=repr) for df in (store.values(), store.metadata(), store.log().where(failed))]
-
-
-def test_a_repeated_or_restarted_refresh_leaves_the_same_tables(spark, small_dir, monkeypatch):
-    whole = RJ.open_store(spark, small_dir)
-    RJ.run_refresh(spark, small_dir, whole)
-    want = _tables(whole)
-    RJ.run_refresh(spark, small_dir, whole)
-    assert _tables(whole) == want
-
-    stopped = RJ.open_store(spark, small_dir)
-    for step in ("write_values_buckets", "replace_metadata", "write_log_batch"):
-        write, calls = getattr(Store, step), []
-
-        def stop_after(self, *args, write=write, calls=calls):
-            write(self, *args)
-            calls.append(1)
-            if len(calls) == 1:
-                raise RuntimeError("stopped\nhere")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Store, step, stop_after)
-            with pytest.raises(RuntimeError):
-                RJ.run_refresh(spark, small_dir, stopped)
-    RJ.run_refresh(spark, small_dir, stopped)
-    assert _tables(stopped) == want
-    failures = stopped.log().where("message LIKE 'Daily update failed: stopped%'")
-    assert [r.message for r in failures.collect()] == ["Daily update failed: stopped\nhere"] * 3
-    assert stopped.log().groupBy("id").count().where("count > 1").isEmpty()
+def _history_tables(spark, folder):
+    """Two refreshes a day apart with a retry between them, and a stopped run, over pages made up for the test."""
+    day = [dt.datetime(2024, 12, 1 + i, 1) for i in range(4)]
+
+    def series(n, run, sid, stamp, lines, error=None):
+        page = series_page_spans(sid, [("Frequency:", "Daily"), ("Last Updated:", stamp)])
+        at = day[0] + dt.timedelta(minutes=n)
+        return [(n, run, PAGE_FMT % sid, "series", 1, at, page, None),
+                (n + 1, run, CSV_FMT % sid, "csv", 1, at, None if error else csv_body(sid, lines), error)]
+
+    landed = [*series(1, 10, "A", "s1", ["2024-01-01,1"]), *series(3, 10, "B", "s1", [], "HTTP 503"),
+              *series(5, 20, "B", "s1", ["2024-01-01,5", "2024-01-02,NA"]),
+              *series(7, 25, "A", "s9", ["2024-01-01,99"]),
+              *series(9, 30, "A", "s1", ["2024-01-01,7"]), *series(11, 30, "B", "s2", ["2024-01-01,6"])]
+    runs = [(10, "refresh", day[0], day[0], None), (20, "retry", day[0] + dt.timedelta(hours=5), day[1], None),
+            (25, "refresh", day[2], None, "stopped"), (30, "refresh", day[3], day[3], None), (5, "crawl", day[0], day[0], None)]
+    tables = {"landed_pages": pages(spark, landed), "fetch_runs": spark.createDataFrame(runs, FETCH_RUNS_SCHEMA),
+              "catalog_snapshot": catalog(spark, [(1, "A", "a", "u", "c"), (2, "B", "b", "u", "c")])}
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_history_goes_on_after_a_stop_and_ends_the_same(spark, tmp_path, monkeypatch):
+    _history_tables(spark, tmp_path)
+    want = [(10, "A", "updated", 1), (10, "B", "failed", None), (20, "B", "success", 2),
+            (30, "A", "unchanged", None), (30, "B", "updated", 1)]
+    whole, stopped = new_folder(spark, "history"), new_folder(spark, "history")
+
+    def rows(root):
+        got = RJ.refresh_history(spark, str(tmp_path), root)
+        return sorted((r.run_id, r.series_id, r.outcome, r.points) for r in got.collect())
+
+    assert rows(whole) == want
+    tables = _tables(Store(spark, whole))
+    assert tables[0] == [("A", D1, 1.0), ("B", D1, 6.0), ("B", dt.date(2024, 1, 2), None)]
+    assert {r[0]: r[6] for r in tables[1]} == {"A": dt.datetime(2024, 12, 4, 1), "B": dt.datetime(2024, 12, 4, 1)}
+
+    commit, calls = Store.commit, []
+
+    def stop_before_the_retry(self, batch, files, whole=False):
+        calls.append(batch)
+        if batch.startswith("retry") and calls.count(batch) == 1:
+            raise RuntimeError("stopped")
+        return commit(self, batch, files, whole)
+
+    monkeypatch.setattr(Store, "commit", stop_before_the_retry)
+    with pytest.raises(RuntimeError):
+        rows(stopped)
+    assert rows(stopped) == want and _tables(Store(spark, stopped)) == tables
+    assert sum(batch.startswith("refresh-10") for batch in calls) == 1
 
 
 def test_missing_tables_and_columns_show_in_audit_and_report(spark, small_dir, tmp_path):

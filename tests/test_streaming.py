@@ -36,9 +36,7 @@ def test_stream_refresh_equals_batch_refresh_across_batches_and_replays(spark):
     outcomes = _sorted(outcomes)
 
     batch_store = refresh_jobs.open_store(spark, folder)
-    res = refresh_jobs.refresh_result(spark, folder, batch_store.metadata())
-    refresh_jobs.apply_refresh(batch_store, res, f"refresh-{run_id}")
-    assert outcomes == _sorted(res.outcomes.select("series_id", "outcome", "points"))
+    assert outcomes == _sorted(refresh_jobs.daily_refresh(spark, folder, store=batch_store))
     assert _sorted(store.values()) == _sorted(batch_store.values())
     assert _sorted(store.metadata()) == _sorted(batch_store.metadata())
     assert _sorted(store.log()) == _sorted(batch_store.log())
@@ -63,13 +61,11 @@ def test_a_later_failing_attempt_takes_back_the_values_of_an_earlier_batch(spark
     _, store = run_stream_refresh(spark, str(tmp_path), feed, work, 1, file_glob="*.parquet")
     assert store.values().count() == 1
 
-    # The catalog of a new process knows nothing of the store.
-    spark.sql(f"DROP DATABASE `{store.db}` CASCADE")
     pages(spark, [bad]).coalesce(1).write.mode("append").parquet(feed)
     outcomes, store = run_stream_refresh(spark, str(tmp_path), feed, work, 1, file_glob="*.parquet")
     batch_store = refresh_jobs.open_store(spark, str(tmp_path))
-    res = refresh_jobs.run_refresh(spark, str(tmp_path), batch_store)
-    assert _sorted(outcomes) == _sorted(res.outcomes.select("series_id", "outcome", "points")) == [("NEW", "failed", None)]
+    refreshed = refresh_jobs.daily_refresh(spark, str(tmp_path), store=batch_store)
+    assert _sorted(outcomes) == _sorted(refreshed) == [("NEW", "failed", None)]
     assert store.values().isEmpty() and batch_store.values().isEmpty()
     assert _sorted(store.metadata()) == _sorted(batch_store.metadata())
     assert _sorted(store.log()) == _sorted(batch_store.log())
