@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import anomaly, decontaminate, language_id, lattice_lm, notices, repeats, shingle_join, source_mix, url_rules
+from almanac.llm import (anomaly, decontaminate, language_id, lattice_lm, notices, phrases, repeats, shingle_join, source_mix,
+                         token_alignment, url_rules, vantage)
 from almanac.llm.texts import bucket
 
 
@@ -71,3 +72,21 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document when all strings of 200 bytes that occur twice are removed."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vantage.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer split every document, aligned."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))

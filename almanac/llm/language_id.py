@@ -101,19 +101,21 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          docs_per_lang: int = 600, windows_per_doc: int = 4, languages: int = 200) -> ByteNetwork | None:
-    """Fit on about ``docs_per_lang`` documents of each of the ``languages`` most frequent languages.
-
-    The sample is drawn by a hash of each row, and up to ``windows_per_doc``
-    windows spread over the whole of a drawn text are used, so the driver
-    holds at most docs_per_lang * windows_per_doc * languages windows.
-    None when no labelled text has a letter.
+          docs_per_lang: int = 600, windows_per_doc: int = 4, docs_in_all: int = 120_000,
+          least_per_lang: int = 20) -> ByteNetwork | None:
+    """Fit on about ``docs_per_lang`` documents of every language that a labelled text has.
+
+    With many languages each gives fewer documents, so that all together give
+    about ``docs_in_all``, but none gives less than ``least_per_lang`` if it has
+    them.  The sample is drawn by a hash of each row, and up to
+    ``windows_per_doc`` windows spread over the whole of a drawn text are used;
+    that bounds what the driver holds.  None when no labelled text has a letter.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col)
-              .limit(languages).collect()}
+    counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().orderBy(lang_col).collect()}
     if not counts:
         return None
+    docs_per_lang = min(docs_per_lang, max(least_per_lang, docs_in_all // len(counts)))
     shares = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, docs_per_lang / n))])
     row = F.pmod(F.xxhash64(F.lit("draw"), id_col, text_col), F.lit(1_000_000)) / 1_000_000
     drawn = known.where(row < shares[F.col(lang_col)]).select(F.col(text_col).cast("binary").alias("body"),
