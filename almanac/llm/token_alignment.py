@@ -119,9 +119,10 @@ class Aligner:
         """Both tokenizers' ids; None where a tokenizer does not keep the text's bytes."""
         if not text:
             return None
-        a, b, body = self.encode_a.encode_ordinary(" " + text), self.encode_b.encode(text), b" " + text.encode()
-        kept = b"".join(map(self.bytes_a.__getitem__, a)) == body == b"".join(map(self.bytes_b.__getitem__, b))
-        return (a, b) if kept else None
+        # Byte-level tokens keep every byte; pieces may not.
+        b = self.encode_b.encode(text)
+        kept = b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode()
+        return (self.encode_a.encode_ordinary(" " + text), b) if kept else None
 
     def __call__(self, texts: list[str | None]) -> tuple[dict[str, np.ndarray], list[str], list[np.ndarray], list[np.ndarray]]:
         """Counts, digest of the groups, linked pairs of ids (ascending, as differences) and their numbers, per text."""
@@ -154,7 +155,9 @@ class Aligner:
         line = written[written != 0].tobytes()
 
         # Every stretch between neighbouring ends of either tokenizer is the overlap of one pair of tokens.
-        stretches = np.union1d(ends_a, ends_b)
+        alone = np.ones(len(b), bool)
+        alone[upto_b - 1] = False
+        stretches = np.sort(np.concatenate((ends_a, ends_b[alone])), kind="stable")
         linked = a[np.searchsorted(ends_a, stretches)] * len(self.bytes_b) + b[np.searchsorted(ends_b, stretches)]
         link_stop = np.searchsorted(stretches, ends_a[stop_a - 1]) + 1
         for name, values in zip(COUNTS, (n_a, n_b, np.diff(group_stop, prepend=0), np.diff(link_stop, prepend=0)), strict=True):
