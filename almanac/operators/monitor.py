@@ -415,3 +415,33 @@ def data_integrity_audit(metadata: DataFrame, values: DataFrame, log: DataFrame)
               "no_values": F.col("known") & (points == 0), "points_lost": claimed > points}
     found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in faults.items()]))
     return series.select("series_id", F.explode(found).alias("fault"), "points", "logged_points")
+
+
+def error_cause(message: Column) -> Column:
+    """What an error message says, without its retry prefix, further lines and anything with a digit."""
+    first_line = F.split(F.regexp_replace(F.coalesce(message, F.lit("")), "^Retry failed: ", ""), "[\n\r]", 2)[0]
+    return F.trim(F.regexp_replace(first_line, "[^ ]*[0-9][^ ]*", "#"))
+
+
+def error_causes(log: DataFrame) -> DataFrame:
+    """All errors by cause, and how many cleared at the series' next attempt.
+
+    The next attempt is all rows of the series at its next later timestamp; one
+    success among them clears the error, none repeats it.  Moments of a series
+    are followed across sorted pieces, so no series has to fit in one task.
+    """
+    rows = log.filter(_is_series(F.col("series_id")))
+    moments = rows.groupBy("series_id", "timestamp").agg(F.max(F.col("status") == "SUCCESS").alias("good"))
+    pieces = sorted_pieces(moments, [F.col("series_id"), F.col("timestamp")])
+    firsts = pieces.groupBy("series_id", "_piece").agg(F.min_by("good", "timestamp").alias("first"))
+    later = F.lead("first").over(Window.partitionBy("series_id").orderBy("_piece"))
+    within = Window.partitionBy("_piece", "series_id").orderBy("timestamp")
+    followed = (pieces.withColumn("next", F.lead("good").over(within))
+                .join(firsts.select("series_id", "_piece", later.alias("later")), ["_piece", "series_id"])
+                .select("series_id", "timestamp", F.coalesce("next", "later").alias("next")))
+    errors = (rows.filter(F.col("status") == "ERROR").groupBy("series_id", "timestamp", error_cause(F.col("message")).alias("cause"))
+              .agg(F.count(F.lit(1)).alias("n")).join(followed, ["series_id", "timestamp"]))
+    return errors.groupBy("cause").agg(
+        F.sum("n").alias("errors"), F.countDistinct("series_id").alias("series"), F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"), F.sum(F.when(F.col("next"), F.col("n")).otherwise(0)).alias("cleared"),
+        F.sum(F.when(~F.col("next"), F.col("n")).otherwise(0)).alias("repeated"))

@@ -333,3 +333,34 @@ SELECT p.series_id, p.month, m.title, m.frequency, m.units, p.observations, p.va
 FROM p LEFT JOIN p b ON b.series_id = p.series_id AND b.month = p.month - INTERVAL 1 YEAR
 LEFT JOIN series_metadata m ON m.series_id = p.series_id
 """
+
+ERROR_CAUSES_SQL = """
+WITH r AS (SELECT * FROM update_log WHERE series_id IS NOT NULL AND series_id <> 'SYSTEM'),
+m AS (SELECT series_id, timestamp, bool_or(status = 'SUCCESS') AS good FROM r GROUP BY series_id, timestamp),
+f AS (SELECT series_id, timestamp, lead(good) OVER (PARTITION BY series_id ORDER BY timestamp) AS next FROM m),
+e AS (SELECT r.series_id, r.timestamp, f.next, trim(regexp_replace(regexp_extract(regexp_replace(COALESCE(message, ''),
+                 '^Retry failed: ', ''), '^[^\n\r]*'), '[^ ]*[0-9][^ ]*', '#', 'g'), ' ') AS cause
+      FROM r JOIN f USING (series_id, timestamp) WHERE status = 'ERROR')
+SELECT cause, count(*) AS errors, count(DISTINCT series_id) AS series, min(timestamp) AS first_at,
+       max(timestamp) AS last_at, count_if(next) AS cleared, count_if(NOT next) AS repeated
+FROM e GROUP BY cause
+"""
+
+OBSERVATION_GAPS_SQL = """
+WITH s AS (SELECT series_id, CASE WHEN f LIKE '%biweekly%' THEN 'month' WHEN f LIKE '%daily%' OR f LIKE '%weekly%' THEN 'week'
+                                  WHEN f LIKE '%monthly%' THEN 'month' WHEN f LIKE '%quarterly%' THEN 'quarter'
+                                  WHEN f LIKE '%semiannual%' THEN 'half' WHEN f LIKE '%annual%' THEN 'year' END AS unit
+           FROM (SELECT series_id, lower(frequency) AS f FROM series_metadata) q),
+v AS (SELECT series_id, unit, value IS NOT NULL AND NOT isnan(value) AS there, CAST(CASE unit
+               WHEN 'half' THEN make_date(year(date), CASE WHEN month(date) < 7 THEN 1 ELSE 7 END, 1)
+               ELSE date_trunc(unit, date) END AS DATE) AS first_day
+      FROM series_values JOIN s USING (series_id) WHERE unit IS NOT NULL),
+p AS (SELECT series_id, unit, first_day, lag(first_day) OVER (PARTITION BY series_id ORDER BY first_day) AS before
+      FROM (SELECT DISTINCT series_id, unit, first_day FROM v WHERE there) q),
+g AS (SELECT *, CASE unit WHEN 'week' THEN INTERVAL 7 DAY WHEN 'month' THEN INTERVAL 1 MONTH WHEN 'quarter' THEN INTERVAL 3 MONTH
+                          WHEN 'half' THEN INTERVAL 6 MONTH ELSE INTERVAL 1 YEAR END AS step FROM p WHERE before IS NOT NULL)
+SELECT series_id, CAST(before + step AS DATE) AS gap_start, first_day - 1 AS gap_end,
+       CAST(len(generate_series(CAST(before + step AS TIMESTAMP), CAST(first_day - 1 AS TIMESTAMP), step)) AS BIGINT) AS periods,
+       (SELECT count(*) FROM v WHERE v.series_id = g.series_id AND v.first_day > g.before AND v.first_day < g.first_day) AS empty_rows
+FROM g WHERE before + step < first_day
+"""

@@ -34,19 +34,22 @@ def _stack(df: DataFrame, entries: list[tuple[str, str, Column]]) -> DataFrame:
 
 
 def daily_report(metadata: DataFrame | None, values: DataFrame | None, log: DataFrame,
-                 as_of: TimeLike, k: int = 10, audit: DataFrame | None = None) -> DataFrame:
+                 as_of: TimeLike, k: int = 10, audit: DataFrame | None = None, recount: bool = False) -> DataFrame:
     """Report rows for ``as_of``: integrity, error figures, updated series, health, lists, mix.
 
     ``audit`` is the integrity audit to report; by default the given tables are audited.
+    Table sizes are the audit's, unless ``recount`` says that the tables have changed since.
     """
     spark = log.sparkSession
     report_date = F.lit(to_datetime(as_of).date())
     if audit is None:
         audit = M.table_integrity_audit(spark, {"series_metadata": metadata, "series_values": values,
                                                 "update_log": log})
-    ok = audit.agg(F.min(F.col("tables_ok").cast("int")).alias("ok"))
-    counts = M.table_counts(metadata, values, spark)
-    integrity = single_row([ok, counts])
+    sizes = {"metadata_rows": "series_metadata", "values_rows": "series_values"}
+    integrity = audit.agg(F.min(F.col("tables_ok").cast("int")).alias("ok"), *[
+        F.max(F.when(F.col("table_name") == table, F.col("row_count"))).alias(name) for name, table in sizes.items()])
+    if recount:
+        integrity = single_row([integrity.select("ok"), M.table_counts(metadata, values, spark)])
     parts = [_stack(integrity, [("integrity", "tables_ok", F.col("ok")),
                                 ("integrity", "metadata_rows", F.col("metadata_rows")),
                                 ("integrity", "values_rows", F.col("values_rows"))])]

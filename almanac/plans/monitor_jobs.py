@@ -166,3 +166,13 @@ def data_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored series by month, with its change over a year."""
     return panel.monthly_panel(read_table(spark, tables_dir, "series_values"), read_table(spark, tables_dir, "series_metadata"))
+
+
+def error_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All logged errors by cause, with how many cleared at the next attempt."""
+    return M.error_causes(_log(spark, tables_dir))
+
+
+def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches inside each stored series where values are missing."""
+    return panel.observation_gaps(read_table(spark, tables_dir, "series_values"), read_table(spark, tables_dir, "series_metadata"))

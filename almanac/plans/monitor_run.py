@@ -30,7 +30,7 @@ def monitor_full_run(spark: SparkSession, tables_dir: str,
     RJ.run_retry(spark, tables_dir, store)
 
     log = store.log()
-    report = daily_report(store.metadata(), store.values(), log, STORE_CLOCK, audit=audit)
+    report = daily_report(store.metadata(), store.values(), log, STORE_CLOCK, audit=audit, recount=True)
     report.repartition("report_date").write.mode("errorifexists").partitionBy("report_date").parquet(f"{out}/report")
     alert = M.error_alert(log, STORE_CLOCK, threshold).checkpoint(eager=True)
     if not alert.isEmpty():

@@ -1,11 +1,12 @@
 import pytest
 
 from almanac.operators import catalog_sql as C
+from almanac.operators import monitor_sql as M
 from almanac.operators import observations_sql as O
 from almanac.operators import pages_sql as P
 from almanac.operators import refresh_run_sql as RR
 from almanac.operators import refresh_sql as R
-from almanac.plans import catalog_jobs, refresh_jobs
+from almanac.plans import catalog_jobs, monitor_jobs, refresh_jobs
 from tests.oracle import assert_matches_sql, duck
 
 CASES = [
@@ -31,7 +32,13 @@ CASES = [
     (refresh_jobs.observation_extract, O.OBSERVATION_EXTRACT_SQL),
     (refresh_jobs.observation_rejects, O.OBSERVATION_REJECTS_SQL),
     (refresh_jobs.observation_delta, O.OBSERVATION_DELTA_SQL),
+    (refresh_jobs.observation_revisions, O.OBSERVATION_REVISIONS_SQL),
     (refresh_jobs.values_upsert, O.VALUES_UPSERT_SQL),
+    (monitor_jobs.failure_episodes, M.FAILURE_EPISODES_SQL),
+    (monitor_jobs.data_integrity_audit, M.DATA_INTEGRITY_AUDIT_SQL),
+    (monitor_jobs.monthly_panel, M.MONTHLY_PANEL_SQL),
+    (monitor_jobs.observation_gaps, M.OBSERVATION_GAPS_SQL),
+    (monitor_jobs.error_causes, M.ERROR_CAUSES_SQL),
     (catalog_jobs.series_link_extract, P.SERIES_LINK_EXTRACT_SQL),
     (catalog_jobs.category_link_extract, P.CATEGORY_LINK_EXTRACT_SQL),
     (catalog_jobs.next_page_extract, P.NEXT_PAGE_EXTRACT_SQL),
@@ -68,7 +75,6 @@ def test_table_integrity_with_missing_table(spark, tables_dir, tmp_path):
     import shutil
     for t in ("series_metadata", "update_log"):
         shutil.copy(f"{tables_dir}/{t}.parquet", tmp_path / f"{t}.parquet")
-    from almanac.plans import monitor_jobs
     rows = {r.table_name: r for r in monitor_jobs.table_integrity_audit(spark, str(tmp_path)).collect()}
     assert rows["series_values"].present is False and rows["series_values"].row_count == 0
     assert rows["series_values"].missing_columns == []

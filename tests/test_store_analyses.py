@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from almanac.operators import catalog as C
 from almanac.operators import monitor as M
 from almanac.operators import observations as O
-from almanac.operators.panel import monthly_panel
+from almanac.operators.panel import monthly_panel, observation_gaps
+from almanac.plans.initial_load import load_result
 from almanac.sources.landed import landed_page_scan
-from tests.helpers import BASE, CSV_FMT, T0, catalog, csv_body, log, metadata, pages, values
+from tests.helpers import BASE, CSV_FMT, PAGE_FMT, T0, catalog, csv_body, log, metadata, pages, series_page_div, values
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
@@ -106,3 +107,47 @@ def test_a_failed_third_page_leaves_its_series_unseen(spark):
         "KEPT": ("listed", "KEPT"), "NEW": ("added", "NEW"), "OTHER": ("added", "OTHER"), "GONE": ("removed", "gone"),
         "LATE": ("unseen", "late"), "BOTH": ("unseen", "both"), "AWAY": ("unseen", "away")}
     assert changes.where(F.col("series_id") == "GONE").first().source_category == root + "/3"
+
+
+def test_gaps_follow_the_calendar_of_each_frequency(spark):
+    meta = metadata(spark, [("DAY", "Daily, 7-Day", None, None), ("HALF", "Semiannual", None, None), ("TWO", "BIWEEKLY", None, None),
+                            ("OTHER", "5 Year", None, None)])
+    def on(series, *days):
+        return [(series, dt.date.fromisoformat(day), value) for day, value in days]
+
+    stored = values(spark, [*on("DAY", ("1969-12-22", 1.0), ("1970-01-05", 1.0), ("1970-01-11", None), ("1970-01-12", None), ("1970-01-20", math.nan),
+                                ("1970-01-26", 2.0), ("1970-03-01", None)),
+                            *on("HALF", ("2020-06-30", 1.0), ("2022-01-01", 1.0)), *on("TWO", ("2020-11-30", 1.0), ("2021-02-01", 1.0)),
+                            *on("OTHER", ("2000-01-01", 1.0), ("2020-01-01", 1.0)), *on("ALONE", ("2000-01-01", 1.0), ("2020-01-01", 1.0))])
+    got = sorted((r.series_id, str(r.gap_start), str(r.gap_end), r.periods, r.empty_rows) for r in observation_gaps(stored, meta).collect())
+    assert got == [("DAY", "1969-12-29", "1970-01-04", 1, 0), ("DAY", "1970-01-12", "1970-01-25", 2, 2),
+                   ("HALF", "2020-07-01", "2021-12-31", 3, 0), ("TWO", "2020-12-01", "2021-01-31", 2, 0)]
+
+
+def test_causes_lose_their_numbers_and_clear_at_the_next_moment(spark):
+    def at(i, minute, status, message, series="A"):
+        return (i, T0 + dt.timedelta(minutes=minute), series, "UPDATE", status, message)
+
+    rows = [at(1, 0, "ERROR", "HTTP 503 after 3s\n  at x1"), at(2, 1, "ERROR", "Retry failed: HTTP 429 after 9s"), at(3, 1, "ERROR", None),
+            at(4, 2, "ERROR", "HTTP 500 after 1s"), at(5, 2, "SUCCESS", "ok"), at(6, 3, "ERROR", "timeout "), at(7, 0, "ERROR", "timeout", "B"),
+            at(8, 5, "SUCCESS", "ok", "B"), at(9, 9, "ERROR", "timeout", "SYSTEM"), at(10, 9, "ERROR", "timeout", None)]
+    got = {r.cause: (r.errors, r.series, r.cleared, r.repeated) for r in M.error_causes(log(spark, rows).repartition(4)).collect()}
+    assert got == {"HTTP # after #": (3, 1, 1, 2), "": (1, 1, 1, 0), "timeout": (2, 2, 1, 0)}
+
+
+def test_first_load_takes_the_newest_usable_pages(spark):
+    def page(i, url, kind, body, error=None):
+        return (i, i, url, kind, 1, T0 + dt.timedelta(minutes=i), body, error)
+
+    good, rare = series_page_div("t", freq="Monthly"), series_page_div("t", freq="Annual")
+    landed = pages(spark, [page(1, PAGE_FMT % "A", "series", good), page(2, PAGE_FMT % "A", "series", None, "timeout"),
+                           page(3, CSV_FMT % "A", "csv", csv_body("A", ["2024-01-01,1"])), page(4, CSV_FMT % "A", "csv", csv_body("A", ["2024-01-01,2", "x,3"])),
+                           page(5, CSV_FMT % "A", "csv", "Access Denied"), page(6, PAGE_FMT % "RARE", "series", rare),
+                           page(7, PAGE_FMT % "BARE", "series", good), page(8, CSV_FMT % "BARE", "csv", "observation_date,BARE"),
+                           page(9, PAGE_FMT % "GONE", "series", None, "timeout"), page(10, PAGE_FMT % "a", "series", good)])
+    ids = spark.createDataFrame([(s,) for s in ("A", "a", "RARE", "BARE", "GONE")], "series_id string")
+    result = load_result(ids, landed)
+    assert {r.series_id: (r.outcome, r.points) for r in result.outcomes.collect()} == {
+        "A": ("loaded", 1), "a": ("no_data", None), "RARE": ("filtered", None), "BARE": ("no_data", None), "GONE": ("no_page", None)}
+    assert [tuple(r) for r in result.values.collect()] == [("A", D1, 2.0)]
+    assert [r.series_id for r in result.metadata.collect()] == ["A"]
