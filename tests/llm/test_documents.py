@@ -74,6 +74,12 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.train(docs.limit(0)) is None
 
 
+def test_every_labelled_language_is_learnt(spark):
+    rows = [(i, f"word{i} text", f"l{i:03}") for i in range(230)]
+    network = language_id.train(frame(spark, rows, "doc_id long, text string, lang string"))
+    assert network.classes == [lang for _, _, lang in rows]
+
+
 def segmentations(word, pieces):
     """Total probability of all ways to cut a word, by recursion."""
     if not word:
