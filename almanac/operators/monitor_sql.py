@@ -364,3 +364,24 @@ SELECT series_id, CAST(before + step AS DATE) AS gap_start, first_day - 1 AS gap
        (SELECT count(*) FROM v WHERE v.series_id = g.series_id AND v.first_day > g.before AND v.first_day < g.first_day) AS empty_rows
 FROM g WHERE before + step < first_day
 """
+
+SIMILAR_SERIES_SQL = f"""
+WITH panel AS ({MONTHLY_PANEL_SQL}),
+r AS (SELECT series_id, month, round(year_ratio, 6) AS x FROM panel WHERE isfinite(year_ratio)),
+c AS (SELECT a.series_id, b.series_id AS partner_id, count(*) AS months, round(corr(a.x, b.x), 6) AS correlation
+      FROM r a JOIN r b ON a.month = b.month AND a.series_id <> b.series_id GROUP BY ALL
+      HAVING count(*) >= 36 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x)),
+n AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY correlation DESC, partner_id) AS rank FROM c)
+SELECT series_id, rank, partner_id, months, correlation FROM n WHERE rank <= 10
+"""
+
+FETCH_PACING_SQL = """
+WITH p AS (SELECT kind, fetch_error IS NOT NULL OR body IS NULL AS failed,
+                  contains(body, 'Access Denied') OR contains(body, 'You don''t have permission to access') AS denied,
+                  count(*) OVER (PARTITION BY run_id ORDER BY fetched_at
+                                 RANGE BETWEEN INTERVAL '59.999999 seconds' PRECEDING AND CURRENT ROW) AS pace
+           FROM landed_pages)
+SELECT kind, pace, count(*) AS fetches, count_if(failed) AS failed, count_if(NOT failed AND denied) AS blocked,
+       count_if(NOT failed AND NOT denied) AS loaded
+FROM p GROUP BY kind, pace
+"""

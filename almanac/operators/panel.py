@@ -12,13 +12,13 @@ EXPECTED_PERIODS = [("biweekly", 1), ("daily", 0), ("weekly", 0), ("monthly", 1)
 A_MONDAY = "1970-01-05"
 
 
-def monthly_panel(values: DataFrame, metadata: DataFrame) -> DataFrame:
-    """One row per series and month that holds a value, with the mean and its ratio to a year earlier.
+def yearly_changes(values: DataFrame) -> DataFrame:
+    """series_id, month, observations, value, year_ratio for every series and month that holds a value.
 
-    NULL and NaN are no values and months are not filled, so a quarterly series
-    has one row per quarter.  ``year_ratio`` is NULL when the month a year
-    earlier has no row or a mean of 0.  Observations are averaged per task
-    before the shuffle; the year before is found among the series' months.
+    ``value`` is the month's mean and ``year_ratio`` that mean over the one a year
+    earlier, NULL when the month a year earlier has no row or a mean of 0.
+    Observations are averaged per task before the shuffle; the year before is
+    found among the series' months.
     """
     month = F.trunc("date", "month").alias("month")
     months = (values.filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("series_id", month)
@@ -26,7 +26,16 @@ def monthly_panel(values: DataFrame, metadata: DataFrame) -> DataFrame:
     number = F.year("month") * 12 + F.month("month")
     year_before = Window.partitionBy("series_id").orderBy(number).rangeBetween(-12, -12)
     ratio = F.col("value") / F.nullif(F.first("value").over(year_before), F.lit(0.0))
-    return (months.withColumn("year_ratio", ratio)
+    return months.withColumn("year_ratio", ratio)
+
+
+def monthly_panel(values: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The yearly changes of every series with its title, frequency and units.
+
+    NULL and NaN are no values and months are not filled, so a quarterly series
+    has one row per quarter.
+    """
+    return (yearly_changes(values)
             .join(metadata.select("series_id", "title", "frequency", "units"), "series_id", "left")
             .select("series_id", "month", "title", "frequency", "units", "observations", "value", "year_ratio"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import catalog as C
+from almanac.operators import coverage
 from almanac.operators import harvest as H
 from almanac.operators import pages as P
 from almanac.plans.settings import RunSettings, latest_run, runs_of_kind
@@ -129,6 +130,13 @@ def catalog_changes(spark, tables_dir):
                              C.fully_read(graph, walk))
 
 
+def catalog_coverage(spark, tables_dir):
+    """Listed, stored and unread per category of the latest crawl, with everything below it."""
+    graph = crawl_graph(spark, tables_dir)
+    walk = C.category_reachability(graph, SETTINGS.site.root)
+    return coverage.catalog_coverage(graph, walk, _t(spark, tables_dir, "series_metadata"), _t(spark, tables_dir, "series_values"))
+
+
 # -- harvest ---------------------------------------------------------------------
 
 def _catalog_ids(spark, tables_dir, skip: int = 0, limit: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import monitor as M
-from almanac.operators import panel
+from almanac.operators import pacing, panel, similarity
 from almanac.plans.settings import STORE_CLOCK
 from almanac.sources.tables import read_table, store_tables, stored_table, table_or_none
 
@@ -176,3 +176,13 @@ def error_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches inside each stored series where values are missing."""
     return panel.observation_gaps(read_table(spark, tables_dir, "series_values"), read_table(spark, tables_dir, "series_metadata"))
+
+
+def similar_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stored series whose yearly changes are closest to each series' own."""
+    return similarity.similar_series(panel.yearly_changes(read_table(spark, tables_dir, "series_values")))
+
+
+def fetch_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often fetches failed or were blocked at each request rate, over all runs."""
+    return pacing.fetch_pacing(read_table(spark, tables_dir, "landed_pages"))

@@ -39,6 +39,8 @@ CASES = [
     (monitor_jobs.monthly_panel, M.MONTHLY_PANEL_SQL),
     (monitor_jobs.observation_gaps, M.OBSERVATION_GAPS_SQL),
     (monitor_jobs.error_causes, M.ERROR_CAUSES_SQL),
+    (monitor_jobs.similar_series, M.SIMILAR_SERIES_SQL),
+    (monitor_jobs.fetch_pacing, M.FETCH_PACING_SQL),
     (catalog_jobs.series_link_extract, P.SERIES_LINK_EXTRACT_SQL),
     (catalog_jobs.category_link_extract, P.CATEGORY_LINK_EXTRACT_SQL),
     (catalog_jobs.next_page_extract, P.NEXT_PAGE_EXTRACT_SQL),
