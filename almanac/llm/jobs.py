@@ -53,9 +53,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each document is read when sources are flattened as far as four passes allow."""
+    """How often and where each document is read when sources are flattened as far as four passes allow."""
     mixed = source_mix.mix_sources(_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "source", F.col("mix_passes").alias("passes"))
+    return mixed.select("doc_id", "source", F.col("mix_passes").alias("passes"), F.col("mix_places").alias("places"))
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

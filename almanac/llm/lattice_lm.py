@@ -12,15 +12,16 @@ where no word is frequent enough to be a hot key.
 from __future__ import annotations
 
 import math
-import os
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from almanac.llm.tables import saved
 from almanac.llm.texts import keyed, record_batch
@@ -35,11 +36,10 @@ END = "</s>"
 
 PARTS = pa.schema([("text_no", pa.int64()), ("doc_id", pa.int64()), ("word", pa.binary()), ("n", pa.int64()),
                    ("known", pa.int64()), ("by_count", pa.float64()), ("by_lattice", pa.float64())])
-PARTS_SCHEMA = "text_no long, doc_id long, word binary, n long, known long, by_count double, by_lattice double"
 
 
-def load(vocabulary: str) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.abspath(vocabulary))
+def load(vocabulary: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
 
 
 class Lattice:
@@ -49,6 +49,7 @@ class Lattice:
         self.pieces = pieces
         #: Every beginning of a piece; 0 where it is no piece itself.
         self.starts = {piece[:i]: 0.0 for piece in pieces for i in range(1, len(piece))} | pieces
+        self.longest = max(map(len, pieces))
         self.bytes = [pieces[f"<0x{b:02X}>"] for b in range(256)]
         self.spelt: dict[str, float] = {}
 
@@ -68,26 +69,28 @@ class Lattice:
     def word(self, word: str) -> float:
         """Natural log of the word's probability over all its segmentations.
 
-        Characters that no piece holds are spelt with the byte pieces.
+        Characters that no piece holds are spelt with the byte pieces.  Only as
+        many positions are kept as the longest piece has characters.
         """
         text = MARK + word
         size, starts, exp, log = len(text), self.starts, math.exp, math.log
-        terms: list[list[float]] = [[] for _ in range(size + 1)]
-        reach = [0.0] * (size + 1)
+        ring = min(size, self.longest) + 1
+        terms: list[list[float]] = [[] for _ in range(ring)]
+        here = 0.0
         for at in range(size):
-            here = reach[at]
             for end in range(at + 1, size + 1):
                 if (p := starts.get(text[at:end])) is None:
                     break
                 if p < 0:
-                    terms[end].append(here + p)
+                    terms[end % ring].append(here + p)
             if (spelt := self.spelt.get(text[at])) is None:
                 spelt = self.spelt[text[at]] = sum(self.bytes[b] for b in text[at].encode("utf-8", "replace"))
-            ways = terms[at + 1]
+            ways = terms[(at + 1) % ring]
             ways.append(here + spelt)
             top = max(ways)
-            reach[at + 1] = top + log(sum([exp(t - top) for t in ways])) if len(ways) > 1 else top
-        return reach[-1]
+            here = top + log(sum([exp(t - top) for t in ways])) if len(ways) > 1 else top
+            ways.clear()
+        return here
 
 
 def word_table(docs: DataFrame, learn: Column, text_col: str) -> DataFrame:
@@ -112,10 +115,14 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, id_col: str = "
 
     ``learn`` marks the training documents, ``vocabulary`` is the path of a
     subword model file.  Tokens are lower-case words and one end per text;
-    a null or empty text is its end alone.  Both scores are log10
+    a null or empty text is its end alone.  Ids may have any simple type.  Both scores are log10
     probabilities; the base score counts whole words with add-one smoothing.
     """
     spark = docs.sparkSession
+    # Tasks get the file's bytes, as the path may exist on the driver only.
+    file = spark.sparkContext.broadcast(Path(vocabulary).read_bytes())
+    id_type = docs.schema[id_col].dataType
+    schema = PARTS.set(1, pa.field("doc_id", to_arrow_type(id_type)))
     words = saved(word_table(docs, learn, text_col), "word_counts")
     ends = docs.where(learn).count()
     size = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
@@ -123,7 +130,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, id_col: str = "
     base = math.log10(total + distinct + 1)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load(vocabulary)
+        model = load(file.value)
         for batch in batches:
             found = Counter()
             texts = [w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()]
@@ -134,7 +141,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, id_col: str = "
                                              names=["piece", "n"])
 
     used = words.where("c > 0").mapInArrow(uses, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect()
-    lattice = Lattice.of(load(vocabulary), dict(map(tuple, used)), ends)
+    lattice = Lattice.of(load(file.value), dict(map(tuple, used)), ends)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,12 +174,12 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, id_col: str = "
                         rows.append((number, None, word, times, 0, 0.0, 0.0))
                 rows.append((number, doc_id, None, n, known, by_count, by_lattice))
             for i in range(0, len(rows), ROWS_PER_BATCH):
-                yield record_batch(PARTS, *zip(*rows[i:i + ROWS_PER_BATCH], strict=True))
+                yield record_batch(schema, *zip(*rows[i:i + ROWS_PER_BATCH], strict=True))
 
-    parts = saved(keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(score, PARTS_SCHEMA), "text_parts")
+    parts = saved(keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(score, from_arrow_schema(schema)), "text_parts")
     sums = ("n", "known", "by_count", "by_lattice")
     rare = parts.where("word is not null").select("text_no", "word", "n").join(weighed, "word").select(
-        "text_no", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n"),
+        "text_no", F.lit(None).cast(id_type).alias("doc_id"), F.lit(0).cast("long").alias("n"),
         F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("known"),
         (F.col("n") * (F.log10(F.col("c") + 1) - base)).alias("by_count"), (F.col("n") * F.col("lp")).alias("by_lattice"))
     whole = parts.where("word is null").select("text_no", "doc_id", *sums)

@@ -5,14 +5,16 @@ sources alike) and 1 (as they are) and normalised.  The exponent is bisected
 to meet a target entropy, or to flatten as far as a limit on repetition
 allows.  The weights then become a selection of documents: each source is cut
 into blocks, every pass over the source takes them in a new random order, and
-the last, unfinished pass ends in the block where the budget is spent.
+the last, unfinished pass ends in the block where the budget is spent.  Every
+reading has a place from 0 to about 1: sorted by it, the sources are mixed at
+their weights from the first document to the last.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.tables import saved
@@ -52,7 +54,10 @@ def find_exponent(sources: DataFrame, entropy: float | None = None, most_passes:
 
 def mix_sources(docs: DataFrame, entropy: float | None = None, most_passes: float = 4.0, budget: int | None = None,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
-    """``docs`` with ``mix_passes``: how often each document is read; those never read are left out.
+    """``docs`` with ``mix_passes``, how often each document is read, and ``mix_places``, where; those never read are left out.
+
+    ``mix_places`` has the place of every reading in ascending order; documents
+    of one block share theirs.
 
     ``budget`` is the number of tokens (words) to select; without it the least
     repeated source is read exactly once, so that every document stays.  A
@@ -81,7 +86,12 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, most_passes: floa
 
     blocks = (sized.join(planned, "mix_source").groupBy("mix_source", F.pmod("cell", "mix_blocks").alias("mix_block"))
               .agg(F.sum("n").alias("n"), F.first("tokens").alias("tokens"), F.first("passes").alias("passes")))
-    order = Window.partitionBy("mix_source").orderBy(F.xxhash64("mix_block", F.floor("passes"), F.lit(seed)), "mix_block")
+
+    def draw(turn: Column) -> Column:
+        """A block's random number in one pass; a pass takes its blocks in this order."""
+        return F.xxhash64("mix_block", turn, F.lit(seed))
+
+    order = Window.partitionBy("mix_source").orderBy(draw(F.floor("passes")), "mix_block")
     before = F.sum("n").over(order) - F.col("n")
     left = (F.col("passes") - F.floor("passes")) * F.col("tokens") - before
     blocks = saved(blocks.select("mix_source", "mix_block", F.floor("passes").alias("mix_whole"),
@@ -89,9 +99,11 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, most_passes: floa
 
     row = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
     placed = (docs.withColumn("mix_source", F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")))
-              .join(planned.select("mix_source", "mix_blocks"), "mix_source")
+              .join(planned.select("mix_source", "mix_blocks", "passes"), "mix_source")
               .withColumn("mix_block", F.pmod(F.pmod(row, F.lit(1_000_003)), "mix_blocks"))
               .join(blocks, ["mix_source", "mix_block"]))
     drawn = F.pmod(F.xxhash64(row, F.lit("last pass")), F.lit(1_000_000)) / 1_000_000 < F.col("mix_part")
+    places = F.transform(F.sequence(F.lit(0).cast("long"), F.col("mix_passes") - 1),
+                         lambda turn: (turn + draw(turn) / F.lit(2.0 ** 64) + 0.5) / F.col("passes"))
     return (placed.withColumn("mix_passes", F.col("mix_whole") + drawn.cast("long")).where("mix_passes > 0")
-            .select(*docs.columns, "mix_passes"))
+            .select(*docs.columns, "mix_passes", places.alias("mix_places")))

@@ -2,7 +2,9 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -94,6 +96,24 @@ def test_lattice_sums_all_segmentations():
         assert lattice_lm.Lattice(pieces).word(word) == pytest.approx(math.log(segmentations("▁" + word, pieces)))
 
 
+def test_lattice_keeps_few_positions_of_a_long_word():
+    lattice = lattice_lm.Lattice({"▁": -1.0, "ab": -2.5, "b": -1.5, **{f"<0x{b:02X}>": -6.0 for b in range(256)}})
+    tracemalloc.start()
+    score = lattice.word("ab" * 100_000)
+    assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()
+    assert score == pytest.approx(math.log(math.exp(-1.0) + math.exp(-18.0)) + 100_000 * math.log(
+        math.exp(-2.5) + math.exp(-6.0) * (math.exp(-1.5) + math.exp(-6.0))))
+
+
+def test_text_ids_and_an_empty_table_are_scored(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = frame(spark, [("x1", "a word"), ("x2", None), (None, "word")], "doc_id string, text string")
+    found = lattice_lm.score_texts(docs, vocabulary, F.lit(True)).collect()
+    assert {(r.doc_id, r.n_tokens) for r in found} == {("x1", 3), ("x2", 1), (None, 2)}
+    assert lattice_lm.score_texts(docs.limit(0), vocabulary, F.lit(True)).collect() == []
+
+
 def test_base_scores_match_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 2)  # so that most words take the way of rare ones
     rows = [*ODD, (10, "the cat The dog"), (11, "the bird"), (12, "unseen cat"), (12, "unseen cat")]
@@ -157,6 +177,27 @@ def test_mixing_flattens_within_the_limit(spark):
     assert source_mix.mix_sources(docs.limit(0)).collect() == []
 
 
+def test_a_budget_is_met_and_every_stretch_holds_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BLOCK_TOKENS", 100)
+    docs = frame(spark, [(i, "a b c d", "big" if i < 4000 else "small") for i in range(5000)], "doc_id long, text string, source string")
+    reads = [(place, r.source) for r in source_mix.mix_sources(docs, most_passes=2.0, budget=30_000).collect() for place in r.mix_places]
+    weights = {"big": 2 / 3, "small": 1 / 3}  # shares of 4 to 1, with the small source read twice as often
+    for source, weight in weights.items():
+        assert sum(s == source for _, s in reads) * 4 == pytest.approx(30_000 * weight, abs=150)
+    assert all(0 <= place <= 1.1 for place, _ in reads)
+    half = [source for _, source in sorted(reads)[:len(reads) // 2]]
+    assert half.count("small") / len(half) == pytest.approx(1 / 3, abs=0.05)
+
+
+def test_mined_rules_equal_counts_of_all_combinations(spark):
+    rng = np.random.default_rng(8)
+    rows = [([str(t) for t in sorted(rng.choice(7, rng.integers(1, 5), replace=False))], bool(rng.random() < 0.4)) for _ in range(300)]
+    counts = Counter((items, bad) for tokens, bad in rows for n in range(1, 5) for items in combinations(tokens, n))
+    expected = {items: n / (n + counts[items, False]) for (items, bad), n in counts.items() if bad and n >= 10}
+    found = url_rules.mine_rules(frame(spark, rows, "tokens array<string>, bad boolean"), 10, 0.45).collect()
+    assert {tuple(r["items"]): r.confidence for r in found} == {items: c for items, c in expected.items() if c >= 0.45}
+
+
 def test_url_rules_and_mined_tokens(spark):
     urls = ["http://A.Example.NET/en/1?x=1", "https://sub.foo.net/", "ftp://x.org/fr/", "http://example.com/de/2#a", "no scheme", None, "",
             "http://net/", "http://pills.example.com/en/7", "http://good.example.com/en/8", "http://notexample.net/en/1", "HTTP://foo.net?q"]
