@@ -21,10 +21,10 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almanac.llm.tables import saved
-from almanac.llm.texts import keyed, record_batch
+from almanac.llm.texts import keyed, record_batch, with_id_type
 
 #: Words sent to every task, at most.
 FREQUENT = 200_000
@@ -121,8 +121,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, id_col: str = "
     spark = docs.sparkSession
     # Tasks get the file's bytes, as the path may exist on the driver only.
     file = spark.sparkContext.broadcast(Path(vocabulary).read_bytes())
-    id_type = docs.schema[id_col].dataType
-    schema = PARTS.set(1, pa.field("doc_id", to_arrow_type(id_type)))
+    schema = with_id_type(PARTS, docs, id_col)
     words = saved(word_table(docs, learn, text_col), "word_counts")
     ends = docs.where(learn).count()
     size = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
@@ -179,7 +178,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, id_col: str = "
     parts = saved(keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(score, from_arrow_schema(schema)), "text_parts")
     sums = ("n", "known", "by_count", "by_lattice")
     rare = parts.where("word is not null").select("text_no", "word", "n").join(weighed, "word").select(
-        "text_no", F.lit(None).cast(id_type).alias("doc_id"), F.lit(0).cast("long").alias("n"),
+        "text_no", F.lit(None).cast(docs.schema[id_col].dataType).alias("doc_id"), F.lit(0).cast("long").alias("n"),
         F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("known"),
         (F.col("n") * (F.log10(F.col("c") + 1) - base)).alias("by_count"), (F.col("n") * F.col("lp")).alias("by_lattice"))
     whole = parts.where("word is null").select("text_no", "doc_id", *sums)

@@ -17,8 +17,9 @@ from itertools import accumulate
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from almanac.llm.texts import keyed, record_batch
+from almanac.llm.texts import keyed, record_batch, with_id_type
 
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -48,8 +49,6 @@ SCHEMA = pa.schema([
     ("spans", pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("last", pa.int64()),
                                   ("edits", pa.int64())]))),
 ])
-SPARK_SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
-                "labels string, score double, spans array<struct<label:string,first:long,last:long,edits:long>>")
 
 
 @dataclass(frozen=True)
@@ -127,16 +126,17 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: words, places of the fixed phrases, labels and notice spans.
 
     A null or empty text has no words, no labels (an empty string) and score
-    0.  Repeated rows each get their row.  ``score`` is 1 where a fixed phrase
+    0.  Repeated rows each get their row.  Ids may have any simple type.  ``score`` is 1 where a fixed phrase
     stands, else 1 less the share of edited characters of the best notice.
     """
     table = dict(NOTICES if notices is None else notices)
+    schema = with_id_type(SCHEMA, docs, id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = [Notice.of(text, label) for text, label in table.items()]
         for batch in batches:
             rows = [scan(body, ready) for body in batch.column("body").to_pylist()]
             columns = list(zip(*rows, strict=True)) or [[] for _ in SCHEMA][1:]
-            yield record_batch(SCHEMA, batch.column("doc_id").cast(pa.int64()), *columns)
+            yield record_batch(schema, batch.column("doc_id"), *columns)
 
-    return keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(run, SPARK_SCHEMA)
+    return keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(run, from_arrow_schema(schema))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 CHUNK_BYTES = 2_000_000
 SHINGLE_WORDS = 5
@@ -142,6 +143,11 @@ def record_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
         schema=schema)
 
 
+def with_id_type(schema: pa.Schema, docs: DataFrame, id_col: str) -> pa.Schema:
+    """``schema`` with its doc_id field in the type of the documents' own id."""
+    return schema.set(schema.get_field_index("doc_id"), pa.field("doc_id", to_arrow_type(docs.schema[id_col].dataType)))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Batches sorted by ``key`` as tables that never split the rows of one key."""
     held: list[pa.RecordBatch] = []

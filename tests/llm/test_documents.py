@@ -112,6 +112,7 @@ def test_text_ids_and_an_empty_table_are_scored(spark):
     found = lattice_lm.score_texts(docs, vocabulary, F.lit(True)).collect()
     assert {(r.doc_id, r.n_tokens) for r in found} == {("x1", 3), ("x2", 1), (None, 2)}
     assert lattice_lm.score_texts(docs.limit(0), vocabulary, F.lit(True)).collect() == []
+    assert {(r.doc_id, r.n_words) for r in notices.license_notices(docs).collect()} == {("x1", 2), ("x2", 0), (None, 1)}
 
 
 def test_base_scores_match_plain_counts(spark, monkeypatch):
