@@ -52,7 +52,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with ``mix_passes``, how often to read it so that small sources count for more."""
+    """Every document with how often (``mix_passes``) and where (``mix_places``) to read it, so that small sources count for more."""
     return source_mix.mix_sources(docs)
 
 

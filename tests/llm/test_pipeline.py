@@ -19,6 +19,6 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     found = {r.doc_id: r for r in result.collect()}
-    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "mix_passes"]
+    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "mix_passes", "mix_places"]
     assert set(found) == {*range(60), 102, 103} and result.count() == 62
     assert passage[5:-5] not in found[102].text and all(found[i].text == t for i, t, *_ in clean)
