@@ -64,8 +64,8 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies of every document."""
-    return shingle_join.similar_groups(_table(spark, tables_dir, "documents"))
+    """The group of near copies of every document, and with how many others it links."""
+    return shingle_join.similar_groups(_table(spark, tables_dir, "documents"), with_links=True)
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almanac.llm.components import components
 from almanac.llm.keyset import KeyFilter
+from almanac.llm.link_counts import count_links, similar
 from almanac.llm.tables import saved
-from almanac.llm.texts import keyed, mix, record_batch, shingle_sets, whole_groups
+from almanac.llm.texts import keyed, mix, record_batch, shingle_sets, whole_groups, with_id_type
 
 #: Shingles found in so many sets are sorted last, so that few sets are indexed under them.
 FREQUENT = 10
@@ -33,11 +35,6 @@ INDEX_SCHEMA = "shingle long, n int, set_key long, pos int"
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def similar(common, n_a, n_b):
-    """100 * intersection >= 80 * union."""
-    return 180 * common >= 80 * (n_a + n_b)
-
-
 def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5DEECE66D)).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
@@ -63,6 +60,7 @@ def may_be_similar(bits_a: bytes, n_a: int, bits_b: bytes, n_b: int) -> bool:
 
 def profiles(texts: DataFrame) -> DataFrame:
     """A row for each text, and rows of shingles that a batch holds twice or more with their counts in ``n``."""
+    schema = with_id_type(PROFILE, texts, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,16 +70,17 @@ def profiles(texts: DataFrame) -> DataFrame:
                 keys.append(set_key(shingles))
                 bits.append(bitmap(shingles) if len(shingles) else b"")
                 every.append(shingles)
-            yield record_batch(PROFILE, batch.column("row_key"), batch.column("doc_id").cast(pa.int64()), sizes, keys, bits,
+            yield record_batch(schema, batch.column("row_key"), batch.column("doc_id"), sizes, keys, bits,
                                pa.nulls(len(keys), pa.int64()))
             every = np.sort(np.concatenate(every)) if every else np.zeros(0, np.uint64)
             starts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, int)
             counts = np.diff(np.append(starts, len(every)))
             often = counts > 1
             none = pa.nulls(int(often.sum()), pa.int64())
-            yield record_batch(PROFILE, none, none, counts[often], none, pa.nulls(len(none), pa.binary()), every[starts[often]].view(np.int64))
+            yield record_batch(schema, none, none.cast(schema.field("doc_id").type), counts[often], none,
+                               pa.nulls(len(none), pa.binary()), every[starts[often]].view(np.int64))
 
-    return texts.mapInArrow(run, "row_key long, doc_id long, n long, set_key long, bits binary, shingle long")
+    return texts.mapInArrow(run, from_arrow_schema(schema))
 
 
 def prefixes(texts: DataFrame, frequent) -> DataFrame:
@@ -181,8 +180,8 @@ def sorted_index(index: DataFrame, function, schema: str) -> DataFrame:
     return index.repartition("shingle").sortWithinPartitions("shingle", "n", "set_key").mapInArrow(function, schema)
 
 
-def links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar: first by bitmaps, then exactly by their whole sets."""
+def links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) that are similar, first by bitmaps, then exactly; and the whole sets (set_key, shingles) this took."""
     one, two = (sets.select(F.col("set_key").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
 
     def by_bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,18 +215,19 @@ def links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
                   .dropDuplicates(["set_key"]), "needed_sets")
     full = (likely.join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("one")), "a")
             .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("two")), "b"))
-    return saved(full.mapInArrow(exactly, "a long, b long"), "similar_pairs")
+    return saved(full.mapInArrow(exactly, "a long, b long"), "similar_pairs"), whole
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, n_shingles and component_id for every document.
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_links: bool = False) -> DataFrame:
+    """doc_id, n_shingles and component_id for every document, and n_links if asked for.
 
     Two documents link when their sets of distinct five-word shingles have a
     Jaccard similarity of 0.8 or more; ``component_id`` is the smallest id
-    that links lead to, the document's own included.  A text of fewer words
+    that links lead to, the document's own included, and ``n_links`` the
+    number of other documents that this one links with.  A text of fewer words
     has its whole word sequence as its one shingle; a text that is null or
     has no words has none and stays alone.  Repeated rows each get their row.
-    Sets are told apart by 64-bit keys.
+    Ids keep their type.  Sets are told apart by 64-bit keys.
     """
     spark = docs.sparkSession
     texts = keyed(docs, id_col, text_col)
@@ -236,19 +236,33 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counted = profile.where("set_key is null").groupBy("shingle").agg(F.sum("n").alias("n"))
     frequent = spark.sparkContext.broadcast(KeyFilter(counted.where(F.col("n") >= FREQUENT), "shingle"))
     sets = saved(rows.where("n > 0").groupBy("set_key").agg(
-        F.first("n").alias("n"), F.first("bits").alias("bits"), F.min("row_key").alias("row_key")), "shingle_sets")
+        F.first("n").alias("n"), F.first("bits").alias("bits"), F.min("row_key").alias("row_key"),
+        F.count("*").alias("times"), F.min("doc_id").alias("least")), "shingle_sets")
 
     index = saved(sorted_index(prefixes(texts.select("body"), frequent), shared_entries, INDEX_SCHEMA), "shingle_index")
     entries = index.groupBy("set_key").agg(F.count("*").alias("shared"))
-    near = links(sorted_index(index.join(entries, "set_key").select(*INDEX.names, "shared"), neighbours, "a long, b long"), sets, texts)
+    near, near_sets = links(sorted_index(index.join(entries, "set_key").select(*INDEX.names, "shared"), neighbours, "a long, b long"),
+                            sets, texts)
     groups = components(near)
     labelled = index.join(groups, index.set_key == groups.node, "left").select(
         *INDEX.names, F.coalesce("component", "set_key").alias("component"))
-    far = links(sorted_index(labelled, across_groups, "a long, b long"), sets, texts)
-    groups = saved(components(near.union(far)), "similar_sets")
-
-    named = rows.join(groups, rows.set_key == groups.node, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_key").alias("component"))
-    smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    far, far_sets = links(sorted_index(labelled, across_groups, "a long, b long"), sets, texts)
+    groups = components(near.union(far)).withColumnRenamed("node", "set_key")
+
+    # Tables written between the joins let Spark split the rows of a large group over tasks.
+    members = saved(groups.join(sets, "set_key").select("set_key", "component", "n", "times", "least"), "similar_sets")
+    totals = saved(members.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("n").alias("group_shingles")), "set_groups")
+    grouped = members.join(totals, "component").select("set_key", "component", "times", "component_id", "group_shingles")
+    if with_links:
+        whole = near_sets.union(far_sets.join(near_sets, "set_key", "left_anti"))
+        grouped = grouped.join(count_links(grouped.join(whole, "set_key")), "set_key")
+    else:
+        grouped = grouped.withColumn("links", F.lit(None).cast("long"))
+    answers = saved(sets.select("set_key", "times", "least").join(grouped.drop("times"), "set_key", "left").select(
+        "set_key", F.when(F.col("component").isNull(), F.col("least")).otherwise(F.col("component_id")).alias("component_id"),
+        (F.coalesce("links", "times") - 1).alias("n_links")), "set_answers")
+
+    has_words = F.col("n") > 0
+    return rows.join(answers, "set_key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        *([F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")] if with_links else []))
