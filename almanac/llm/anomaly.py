@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almanac.llm.tables import saved
-from almanac.llm.texts import keyed, record_batch
+from almanac.llm.texts import keyed, record_batch, with_id_type
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -50,14 +52,15 @@ def count(body: bytes) -> tuple[int, ...]:
 
 def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """row_key, doc_id and the counts of every text; a null text counts as empty."""
+    schema = with_id_type(SCHEMA, docs, id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [count(body) for body in batch.column("body").to_pylist()]
-            yield record_batch(SCHEMA, batch.column("row_key"), batch.column("doc_id").cast(pa.int64()),
+            yield record_batch(schema, batch.column("row_key"), batch.column("doc_id"),
                                *(list(zip(*rows, strict=True)) or [[] for _ in COUNTS + EXTRA]))
 
-    return keyed(docs, id_col, text_col).mapInArrow(run, ", ".join(f"{f.name} long" for f in SCHEMA))
+    return keyed(docs, id_col, text_col).mapInArrow(run, from_arrow_schema(schema))
 
 
 def features(c: dict[str, np.ndarray]) -> np.ndarray:
@@ -154,7 +157,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     on at most about ``fit_rows`` documents that pass the fixed rules, drawn
     by a hash of their rows; everything is scored.  The limit is set by all
     labelled documents, see :func:`score_limit`; without good ones only the
-    fixed rules reject.  Empty and null texts fail the fixed rules.
+    fixed rules reject.  Empty and null texts fail the fixed rules.  Ids keep their type.
     """
     counts = saved(text_counts(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
@@ -171,9 +174,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.score(features(c)))],
                                              names=[*batch.schema.names, "anomaly"])
 
-    names = ["doc_id", *COUNTS, *EXTRA, "base_failed"]
-    schema = ", ".join(f"{n} {'boolean' if n == 'base_failed' else 'long'}" for n in names) + ", anomaly double"
-    scored = counts.select(*names).mapInArrow(run, schema)
+    figures = counts.select("doc_id", *COUNTS, *EXTRA, "base_failed")
+    scored = figures.mapInArrow(run, T.StructType([*figures.schema, T.StructField("anomaly", T.DoubleType())]))
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("label_id"), "quality").distinct()
     steps = (scored.where(~F.col("base_failed")).join(known, F.col("doc_id") == F.col("label_id"))
              .groupBy(F.ceil(F.col("anomaly") * SCORE_STEPS).alias("step"))

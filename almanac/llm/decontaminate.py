@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from almanac.llm.texts import chunks, keyed, mix, powers, record_batch, shingle_hashes, shingle_sets
+from almanac.llm.texts import chunks, keyed, mix, powers, record_batch, shingle_hashes, shingle_sets, with_id_type
 
 #: Independent hash functions; an item contained to 0.8 is missed by all with a probability below 1e-4.
 HASHES = 32
@@ -30,7 +31,7 @@ SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("containme
 class ItemIndex:
     """Test items by size class, with the minima of their shingles under every hash function."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+    def __init__(self, ids: list, sets: list[np.ndarray]):
         self.ids, self.sets = ids, sets
         self.factors = (powers(0xD1342543DE82EF95, HASHES + 1)[1:] | np.uint64(1))
         self.classes = []
@@ -74,16 +75,18 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     blocks of bounded size, each compared with all documents.  Null and empty
     texts and items contain nothing and are found nowhere; an item of fewer
     words than a shingle is found only in documents that are that very
-    sequence.  Repeated rows each give their own rows.
+    sequence.  Repeated rows each give their own rows.  Ids keep their type.
     """
+    schema = with_id_type(SCHEMA, docs, id_col)
+    schema = schema.set(1, pa.field("item_id", to_arrow_type(items.schema["item_id"].dataType)))
     kept = items.where("item_id is not null and text is not null").select("item_id", F.col("text").cast("binary").alias("body"))
     blocks = -(-kept.count() // BLOCK)
     texts = keyed(docs, id_col, text_col).select("doc_id", "body")
-    result = texts.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
+    result = texts.sparkSession.createDataFrame([], from_arrow_schema(schema))
     for block in range(blocks):
         rows = kept.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == block).toArrow()
         sets = list(shingle_sets(rows.column("body").to_pylist()))
-        index = ItemIndex(rows.column("item_id").cast(pa.int64()).to_pylist(), sets)
+        index = ItemIndex(rows.column("item_id").to_pylist(), sets)
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -95,8 +98,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                         share = float(np.isin(own, hashes[at[text]:at[text + 1]]).mean())
                         if share >= least:
                             out.append((ids[first + text], index.ids[item], share))
-                yield record_batch(SCHEMA, *(zip(*out, strict=True) if out else ([], [], [])))
+                yield record_batch(schema, *(zip(*out, strict=True) if out else ([], [], [])))
 
-        found = texts.mapInArrow(run, "doc_id long, item_id long, containment double")
+        found = texts.mapInArrow(run, from_arrow_schema(schema))
         result = found if block == 0 else result.union(found)
     return result

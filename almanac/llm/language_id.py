@@ -14,13 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from almanac.llm.texts import keyed, record_batch
+from almanac.llm.texts import keyed, record_batch, with_id_type
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 UNDETERMINED = "und"
+PREDICTIONS = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 def has_letter(body: bytes) -> bool:
@@ -147,9 +149,9 @@ def identify(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id
 
     A text's probabilities are its windows' average, weighted by their bytes.
     A text that is null, empty or without a letter is ``und`` with score 1;
-    so is every text, with score 0, when there is no network.
+    so is every text, with score 0, when there is no network.  Ids keep their type.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
+    schema = with_id_type(PREDICTIONS, docs, id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,10 +167,9 @@ def identify(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id
                 p = weight @ network.predict(own) / weight.sum()
                 langs.append(network.classes[int(p.argmax())])
                 scores.append(float(min(p.max(), 1.0)))
-            yield record_batch(schema, batch.column("doc_id").cast(pa.int64()), langs, scores)
+            yield record_batch(schema, batch.column("doc_id"), langs, scores)
 
-    return keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    return keyed(docs, id_col, text_col).select("doc_id", "body").mapInArrow(run, from_arrow_schema(schema))
 
 
 def clean_enough(lang: Column, score: Column, least: float) -> Column:

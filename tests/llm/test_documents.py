@@ -115,6 +115,18 @@ def test_text_ids_and_an_empty_table_are_scored(spark):
     assert {(r.doc_id, r.n_words) for r in notices.license_notices(docs).collect()} == {("x1", 2), ("x2", 0), (None, 1)}
 
 
+def test_text_ids_are_kept(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    docs = frame(spark, [("x1", words), ("x2", None), (None, words)], "doc_id string, text string")
+    labels = frame(spark, [("x1", 1)], "doc_id string, quality int")
+    items = frame(spark, [("i1", " ".join(words.split()[10:30])), ("i2", "found in no document at all")], "item_id string, text string")
+    assert {r.doc_id: r.kept for r in anomaly.quality_verdicts(docs, labels).collect()} == {"x1": True, "x2": False, None: True}
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(docs, None).collect()} == dict.fromkeys(["x1", "x2", None], "und")
+    found = decontaminate.contained_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {("x1", "i1"), (None, "i1")}
+    assert decontaminate.contained_items(docs, items.limit(0)).collect() == []
+
+
 def test_base_scores_match_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 2)  # so that most words take the way of rare ones
     rows = [*ODD, (10, "the cat The dog"), (11, "the bird"), (12, "unseen cat"), (12, "unseen cat")]
