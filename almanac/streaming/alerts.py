@@ -16,21 +16,22 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.monitor import DEFAULT_ALERT_THRESHOLD
-from almanac.sources.tables import UPDATE_LOG_SCHEMA
+from almanac.sources.tables import UPDATE_LOG_SCHEMA, file_stream
 
 WINDOW = "24 hours"
 SLIDE = "1 hour"
+COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, errors bigint, total bigint, epoch int"
 
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-               files_per_batch: int = 1) -> DataFrame:
+               files_per_batch: int | None = 1) -> DataFrame:
     """The audit log as a stream of the Parquet files in ``folder`` matching ``file_glob``."""
-    return (spark.readStream.schema(UPDATE_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+    return file_stream(spark, folder, UPDATE_LOG_SCHEMA, file_glob, files_per_batch)
 
 
 @contextmanager
@@ -86,26 +87,32 @@ def running_window_counts(stream: DataFrame, out: str, checkpoint: str):
 
 
 def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The newest counts of every window written by ``running_window_counts``."""
-    rows = spark.read.parquet(out)
+    """The newest counts of every window written by ``running_window_counts``; none if no log rows came."""
+    try:
+        rows = spark.read.schema(COUNTS_SCHEMA).parquet(out)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], COUNTS_SCHEMA)
     return (rows.groupBy("window_start")
             .agg(F.max_by(F.struct("window_end", "errors", "total"), "epoch").alias("r"))
             .select("window_start", "r.window_end", "r.errors", "r.total"))
 
 
 def stream_error_alert(spark: SparkSession, log_folder: str, work_dir: str,
-                       threshold: int = DEFAULT_ALERT_THRESHOLD, file_glob: str = "*") -> DataFrame:
+                       threshold: int = DEFAULT_ALERT_THRESHOLD, file_glob: str = "*",
+                       files_per_batch: int | None = 1) -> DataFrame:
     """Run both queries to the end of the available log; return windows at the threshold."""
     with utc_session(spark):
-        return _stream_error_alert(spark, log_folder, work_dir, threshold, file_glob)
+        return _stream_error_alert(spark, log_folder, work_dir, threshold, file_glob, files_per_batch)
 
 
 def _stream_error_alert(spark: SparkSession, log_folder: str, work_dir: str, threshold: int,
-                        file_glob: str) -> DataFrame:
-    alerts = closed_window_alerts(log_stream(spark, log_folder, file_glob),
+                        file_glob: str, files_per_batch: int | None) -> DataFrame:
+    alerts = closed_window_alerts(log_stream(spark, log_folder, file_glob, files_per_batch),
                                   f"{work_dir}/closed_alerts",
                                   f"{work_dir}/_checkpoints/closed_alerts", threshold)
-    counts = running_window_counts(log_stream(spark, log_folder, file_glob),
+    counts = running_window_counts(log_stream(spark, log_folder, file_glob, files_per_batch),
                                    f"{work_dir}/window_counts",
                                    f"{work_dir}/_checkpoints/window_counts")
     alerts.awaitTermination()

@@ -34,7 +34,7 @@ from almanac.plans import refresh_jobs as RJ
 from almanac.plans.settings import STORE_CLOCK
 from almanac.sources.landed import landed_page_scan
 from almanac.sources.store import DEFAULT_BUCKETS, SCHEMAS, Store, bucket_of
-from almanac.sources.tables import LANDED_PAGES_SCHEMA, read_table
+from almanac.sources.tables import LANDED_PAGES_SCHEMA, file_stream, read_table
 
 STAGED_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("epoch", T.IntegerType()),
                                                            T.StructField("bucket", T.IntegerType())])
@@ -42,10 +42,9 @@ RUN_TABLES = ("outcomes", "series_values", "series_metadata")
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = 1) -> DataFrame:
     """Landed pages as a stream of the Parquet files in ``folder`` matching ``file_glob``."""
-    return (spark.readStream.schema(LANDED_PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+    return file_stream(spark, folder, LANDED_PAGES_SCHEMA, file_glob, files_per_batch)
 
 
 def _series_of_page() -> Column:
@@ -136,7 +135,7 @@ class StreamedRun:
 
 def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
                        run_id: int, file_glob: str = "*",
-                       files_per_batch: int = 1) -> tuple[DataFrame, Store]:
+                       files_per_batch: int | None = 1) -> tuple[DataFrame, Store]:
     """Run the refresh over the landed-pages stream until it is drained.
 
     Returns the outcome rows and the store the stream wrote.  Running it
@@ -154,7 +153,7 @@ def run_stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str,
 
 
 def stream_refresh(spark: SparkSession, tables_dir: str, landed_folder: str, work_dir: str,
-                   run_id: int, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
+                   run_id: int, file_glob: str = "*", files_per_batch: int | None = 1) -> DataFrame:
     """Run the refresh over the landed-pages stream until it is drained; return outcomes."""
     outcomes, _ = run_stream_refresh(spark, tables_dir, landed_folder, work_dir, run_id, file_glob,
                                      files_per_batch)

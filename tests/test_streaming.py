@@ -1,9 +1,10 @@
 import datetime as dt
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
-from almanac.plans import refresh_jobs
+from almanac.plans import refresh_jobs, stream_jobs
 from almanac.plans.settings import latest_run
 from almanac.sources.tables import FETCH_RUNS_SCHEMA, read_table
 from almanac.sources.workspace import new_folder
@@ -93,3 +94,25 @@ def test_stream_alert_windows_match_brute_force(spark):
         if inside and errors >= 10:
             want[start] = (errors, len(inside))
     assert got == want
+
+
+def test_stream_alert_reads_a_table_of_one_file_or_many_or_none(spark, tmp_path):
+    base = dt.datetime(2024, 12, 30, 0, 30)
+    rows = [(i, base + dt.timedelta(hours=i), "A", "UPDATE", "ERROR", "made-up") for i in range(6)]
+    log(spark, rows).repartition(3).write.parquet(f"{tmp_path}/many/update_log.parquet")
+    log(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/part")
+    os.makedirs(f"{tmp_path}/one")
+    shutil.copy(next((tmp_path / "part").glob("*.parquet")), f"{tmp_path}/one/update_log.parquet")
+    log(spark, []).write.parquet(f"{tmp_path}/none/update_log.parquet")
+    want = {dt.datetime(2024, 12, 29, 6) + dt.timedelta(hours=h): 6 for h in range(19)}
+    for name, expected in (("many", want), ("one", want), ("none", {})):
+        got = stream_jobs.stream_error_alert(spark, f"{tmp_path}/{name}", threshold=6).collect()
+        assert {r.window_start: r.errors for r in got} == expected, name
+
+
+def test_stream_refresh_reads_a_table_of_many_files(spark, small_dir, tmp_path):
+    for name in ("catalog_snapshot", "fetch_runs", "landed_pages", "series_metadata", "series_values", "update_log"):
+        read_table(spark, small_dir, name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    want = _sorted(refresh_jobs.daily_refresh(spark, small_dir))
+    assert any(r[1] == "updated" for r in want)
+    assert _sorted(stream_jobs.stream_refresh(spark, str(tmp_path))) == want
