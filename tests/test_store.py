@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from almanac.operators import ingest as I
 from almanac.operators import upsert as U
 from almanac.plans import monitor_jobs as MJ
 from almanac.plans import refresh_jobs as RJ
@@ -177,6 +178,17 @@ def test_history_goes_on_after_a_stop_and_ends_the_same(spark, tmp_path, monkeyp
     assert sum(batch.startswith("refresh-10") for batch in calls) == 1
 
 
+def test_history_parses_the_pages_of_all_missing_runs_in_one_pass(spark, tmp_path, monkeypatch):
+    _history_tables(spark, tmp_path)
+    parsed, parse = [], I.parse_payloads
+    monkeypatch.setattr(I, "parse_payloads", lambda payloads: parsed.append(1) or parse(payloads))
+    root = new_folder(spark, "history")
+    first = sorted(RJ.refresh_history(spark, str(tmp_path), root).collect())
+    assert len(parsed) == 1
+    assert sorted(RJ.refresh_history(spark, str(tmp_path), root).collect()) == first
+    assert len(parsed) == 1
+
+
 def test_missing_tables_and_columns_show_in_audit_and_report(spark, small_dir, tmp_path):
     for name in ("series_metadata", "update_log"):
         df = read_table(spark, small_dir, name)
