@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from almanac.operators import observations as O
 from almanac.sources.landed import landed_page_scan
 from tests.helpers import CSV_FMT, csv_body, pages, values
@@ -66,3 +68,10 @@ def test_delta_compares_null_as_value(spark):
                               ("E", d, 5.0)])
     got = {r.series_id: (r.old_value, r.change) for r in O.observation_delta(incoming, stored).collect()}
     assert got == {"C": (None, "changed"), "D": (2.0, "changed"), "E": (None, "new")}
+
+
+def test_only_whole_calendar_dates_parse(spark):
+    texts = ["0000-01-01", "2024-02-29", "2023-02-29", "2024-1-1", "2024-01-01\n", "2024-01-01 00:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.d for r in df.select("t", O.parse_date(F.col("t")).cast("string").alias("d")).collect()}
+    assert {t for t, d in got.items() if d is not None} == {"0000-01-01", "2024-02-29"}
